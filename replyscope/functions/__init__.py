@@ -10,6 +10,7 @@ from replyscope.functions.columns import (
     scrape_stamp,
     search_string,
     selector,
+    status_num,
     time_parts,
     utc_text,
     utc_wall_clock,
@@ -25,6 +26,7 @@ __all__ = [
     "scrape_stamp",
     "search_string",
     "selector",
+    "status_num",
     "time_parts",
     "utc_text",
     "utc_wall_clock",

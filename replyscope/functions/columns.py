@@ -23,6 +23,11 @@ def id_num(c) -> Column:
     return _col(c).try_cast("decimal(20,0)")
 
 
+def status_num() -> Column:
+    """The post id as a number; usable as a deferred ordering key."""
+    return id_num("status_id")
+
+
 def guarded_ratio(num, den, zero_over_zero=None) -> Column:
     """``num / den`` as a double without ever producing NaN or raising.
 

@@ -163,3 +163,223 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["append_log"]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, session zone UTC).
+
+_LOG_COLUMNS = ("user_id", "user", "created_at", "status_id", "favorite_count", "retweet_count", "text",
+                "reply_count", "ratio", "timestamp_scrape", "considered", "posted", "status_id_post",
+                "text_post", "timestamp_post")
+_ID = "CAST(status_id AS DECIMAL(20,0))"
+# Remaining ties go to the largest remaining column values, in log column order.
+_WINNER_ORDER = (f"ratio DESC, created_at DESC, {_ID} DESC, timestamp_scrape DESC, reply_count DESC, "
+                 "user_id DESC NULLS LAST, status_id DESC, favorite_count DESC NULLS LAST, "
+                 "retweet_count DESC NULLS LAST, text DESC NULLS LAST, considered DESC NULLS LAST, "
+                 "posted DESC NULLS LAST, status_id_post DESC NULLS LAST, text_post DESC NULLS LAST, "
+                 "timestamp_post DESC NULLS LAST")
+
+PENDING_POSTS_SQL = "SELECT * FROM score_log WHERE considered = 0 AND posted = 0"
+
+ACCOUNTS_TO_SCRAPE_SQL = 'SELECT DISTINCT "user" FROM accounts WHERE toscrape = 1'
+
+ACCOUNTS_TO_POST_SQL = """
+SELECT DISTINCT "user" FROM accounts WHERE topost = 1 AND "user" IN (SELECT "user" FROM score_log)
+"""
+
+_FRAC = """CASE WHEN {f} IS NULL THEN NULL WHEN {f} = 0 THEN CASE WHEN {x} > 0 THEN 'inf'::DOUBLE END
+  ELSE {x} / {f} END"""
+
+ATTACH_REACH_SQL = f"""
+SELECT s.status_id, s."user", i.followers_count,
+  s.favorite_count + s.retweet_count AS ratio_den, s.reply_count AS ratio_num,
+  {_FRAC.format(f='i.followers_count', x='(s.favorite_count + s.retweet_count)')} AS ratio_den_frac,
+  {_FRAC.format(f='i.followers_count', x='s.reply_count')} AS ratio_num_frac
+FROM score_log s LEFT JOIN account_info i ON s."user" = i."user"
+"""
+
+REACH_FLAGS_SQL = f"""
+SELECT status_id, "user", ratio_den_frac, ratio_num_frac,
+  CAST(ratio_den_frac >= 0.0001 AS INTEGER) AS ratio_den_exc,
+  CAST(ratio_num_frac >= 0.0001 AS INTEGER) AS ratio_num_exc
+FROM ({ATTACH_REACH_SQL})
+"""
+
+
+def _eligible_sql(min_pending: int, cooldown_hours: int) -> str:
+    return f"""
+WITH rows AS (SELECT DISTINCT * FROM score_log),
+pend AS (SELECT * FROM rows WHERE considered = 0 AND posted = 0
+         AND "user" IN (SELECT "user" FROM accounts WHERE topost = 1)),
+q AS (SELECT "user" FROM pend GROUP BY "user" HAVING count(*) >= {min_pending}
+      EXCEPT SELECT "user" FROM rows WHERE posted = 1
+        AND timestamp_post > TIMESTAMPTZ '2024-06-01 00:00:00+00' - INTERVAL {cooldown_hours} HOUR)
+SELECT p.* FROM pend p JOIN q ON p."user" = q."user" JOIN account_info i ON p."user" = i."user"
+WHERE {_FRAC.format(f='i.followers_count', x='(p.favorite_count + p.retweet_count)')} >= 0.0001
+"""
+
+
+ELIGIBLE_CANDIDATES_SQL = _eligible_sql(10, 23)
+ELIGIBLE_CANDIDATES_AS_WRITTEN_SQL = _eligible_sql(23, 0)
+
+PICK_WINNER_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM score_log WHERE considered = 0 AND posted = 0 AND ratio IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY {_WINNER_ORDER}) = 1
+"""
+
+_SAME_ROW = " AND ".join(f'p."{c}" IS NOT DISTINCT FROM w."{c}"' for c in _LOG_COLUMNS)
+
+NON_WINNERS_SQL = f"""
+WITH w AS ({PICK_WINNER_SQL}),
+p AS (SELECT * FROM score_log WHERE considered = 0 AND posted = 0)
+SELECT p.* FROM p LEFT JOIN w ON p."user" = w."user"
+WHERE w.status_id IS NULL OR NOT ({_SAME_ROW})
+"""
+
+PAST_ANNOUNCEMENTS_SQL = f"""
+WITH c AS ({PICK_WINNER_SQL}),
+a AS (SELECT DISTINCT * FROM score_log WHERE posted = 1)
+SELECT c.status_id AS candidate_status_id, a."user", a.status_id, a.ratio, a.created_at, a.timestamp_post
+FROM a JOIN c ON a."user" = c."user" WHERE a.status_id <> c.status_id
+"""
+
+LAST_POST_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM score_log WHERE text_post IS NOT NULL AND text_post <> '')
+QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY created_at DESC, {_ID} DESC,
+  timestamp_post DESC NULLS LAST) = 1
+"""
+
+HISTORY_EXTREMES_SQL = f"""
+WITH h AS (SELECT * FROM score_log WHERE posted = 1 AND ratio IS NOT NULL),
+hi AS (SELECT "user", ratio AS hi_ratio, timestamp_post AS hi_time FROM h
+       QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY ratio DESC, created_at, {_ID},
+         timestamp_post NULLS LAST) = 1),
+lo AS (SELECT "user", ratio AS lo_ratio, timestamp_post AS lo_time FROM h
+       QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY ratio, created_at, {_ID},
+         timestamp_post NULLS LAST) = 1),
+lp AS ({LAST_POST_SQL})
+SELECT hi."user", hi_ratio, hi_time, lo_ratio, lo_time, lp.ratio AS prev_ratio, lp.timestamp_post AS prev_time
+FROM hi JOIN lo ON hi."user" = lo."user" LEFT JOIN lp ON hi."user" = lp."user"
+"""
+
+
+def _message_kind_sql(winners: str, rows: str, as_written: bool = False) -> str:
+    """Kinds of the winners in the CTE ``winners`` against history in ``rows``."""
+    lo = "hi_ratio" if as_written else "lo_ratio"
+    return f"""
+w AS ({winners}),
+h AS (SELECT s.* FROM ({rows}) s JOIN w ON s."user" = w."user"
+      WHERE s.posted = 1 AND s.ratio IS NOT NULL AND s.status_id <> w.status_id),
+hi AS (SELECT "user", ratio AS hi_ratio, timestamp_post AS hi_time FROM h
+       QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY ratio DESC, created_at, {_ID},
+         timestamp_post NULLS LAST) = 1),
+lo AS (SELECT "user", ratio AS lo_ratio, timestamp_post AS lo_time FROM h
+       QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY ratio, created_at, {_ID},
+         timestamp_post NULLS LAST) = 1),
+latest AS (SELECT "user", ratio AS l_ratio, timestamp_post AS l_time FROM h
+       QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY timestamp_post DESC NULLS LAST, {_ID} DESC) = 1),
+nh AS (SELECT "user", count(*) AS n FROM h GROUP BY "user"),
+lp AS (SELECT "user", status_id AS lp_sid, ratio AS lp_ratio, timestamp_post AS lp_time
+       FROM (SELECT DISTINCT * FROM ({rows}) WHERE text_post IS NOT NULL AND text_post <> '')
+       QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY created_at DESC, {_ID} DESC,
+         timestamp_post DESC NULLS LAST) = 1),
+k0 AS (
+  SELECT w."user", w.status_id, w.ratio, hi_ratio, hi_time, {lo} AS lo_ratio, lo_time,
+    CASE WHEN lp_sid IS NULL THEN NULL WHEN lp_sid = w.status_id THEN l_ratio ELSE lp_ratio END AS prev_ratio,
+    CASE WHEN lp_sid IS NULL THEN NULL WHEN lp_sid = w.status_id THEN l_time ELSE lp_time END AS prev_time,
+    coalesce(nh.n, 0) AS n_hist
+  FROM w LEFT JOIN hi ON w."user" = hi."user" LEFT JOIN lo ON w."user" = lo."user"
+  LEFT JOIN latest ON w."user" = latest."user" LEFT JOIN nh ON w."user" = nh."user"
+  LEFT JOIN lp ON w."user" = lp."user"),
+k AS (
+  SELECT *, CASE WHEN n_hist = 0 THEN 'first' WHEN ratio < 0.25 THEN 'encourage'
+    WHEN ratio < lo_ratio THEN 'low' WHEN ratio > hi_ratio THEN 'high'
+    WHEN ratio < prev_ratio THEN 'lower' ELSE 'higher' END AS kind
+  FROM k0),
+kinds AS (
+  SELECT "user", status_id, ratio, kind,
+    CASE WHEN kind = 'low' THEN lo_ratio WHEN kind = 'high' THEN hi_ratio END AS record_ratio,
+    CASE WHEN kind = 'low' THEN lo_time WHEN kind = 'high' THEN hi_time END AS record_time,
+    prev_ratio, prev_time
+  FROM k)"""
+
+
+def _fixed(x: str, digits: int) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'NA' WHEN {x} = 'inf'::DOUBLE THEN 'Inf' "
+            f"ELSE printf('%.{digits}f', {x}) END")
+
+
+def _when(t: str) -> str:
+    return f"coalesce(strftime({t}, '%I:%M %p, %m/%d/%Y'), 'NA')"
+
+
+_HEAD = f"""'Congratulations @' || "user" || ' on your ratio of ' || {_fixed('ratio', 3)} || '!'"""
+
+_COMPOSE = f"""
+messages AS (
+  SELECT "user", status_id, ratio, kind, text_post, length(text_post) > 280 AS too_long FROM (
+    SELECT *, CASE
+      WHEN kind = 'first' THEN {_HEAD} || ' This is the first time I''ve scored you. Be aware of your ratio with future tweets! '
+      WHEN kind = 'encourage' THEN 'You''ve been doing a good job with keeping your ratio low since the last time I tweeted about you (at ' || {_when('prev_time')} || '). Keep it up! '
+      WHEN kind IN ('low', 'high') THEN {_HEAD} || ' This ratio breaks your previous all-time ' || upper(kind) || ' (' || {_fixed('record_ratio', 2)} || ' at ' || {_when('record_time')} || ')! '
+      ELSE {_HEAD} || ' This ratio is ' || upper(kind) || ' than the one (' || {_fixed('prev_ratio', 3)} || ') I tweeted about last (at ' || {_when('prev_time')} || ')! '
+    END AS text_post FROM kinds))"""
+
+MESSAGE_KIND_SQL = f"WITH {_message_kind_sql(PICK_WINNER_SQL, 'SELECT * FROM score_log')} SELECT * FROM kinds"
+COMPOSE_MESSAGE_SQL = (
+    f"WITH {_message_kind_sql(PICK_WINNER_SQL, 'SELECT * FROM score_log')}, {_COMPOSE} SELECT * FROM messages")
+COMPOSE_MESSAGE_AS_WRITTEN_SQL = (
+    f"WITH {_message_kind_sql(PICK_WINNER_SQL, 'SELECT * FROM score_log', as_written=True)}, {_COMPOSE} "
+    "SELECT * FROM messages")
+
+_ELIGIBLE_WINNERS = f"""
+SELECT * FROM ({ELIGIBLE_CANDIDATES_SQL}) WHERE ratio IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY {_WINNER_ORDER}) = 1"""
+
+ACTION_OUTBOX_SQL = f"""
+WITH {_message_kind_sql(_ELIGIBLE_WINNERS, 'SELECT DISTINCT * FROM score_log')}, {_COMPOSE}
+SELECT "user", status_id, 1 AS seq, 'favorite' AS action, NULL AS text_post FROM messages WHERE NOT too_long
+UNION ALL
+SELECT "user", status_id, 2 AS seq, 'reply' AS action, text_post FROM messages WHERE NOT too_long
+"""
+
+_SAME_ELIGIBLE = " AND ".join(f'r."{c}" IS NOT DISTINCT FROM e."{c}"' for c in _LOG_COLUMNS)
+_SAME_WINNER = " AND ".join(f'r."{c}" IS NOT DISTINCT FROM m."w_{c}"' for c in _LOG_COLUMNS)
+
+DECISION_CYCLE_SQL = f"""
+WITH {_message_kind_sql(_ELIGIBLE_WINNERS, 'SELECT DISTINCT * FROM score_log')}, {_COMPOSE},
+ok AS (
+  SELECT m.text_post AS message, {", ".join(f'w."{c}" AS "w_{c}"' for c in _LOG_COLUMNS)}
+  FROM messages m JOIN w ON m."user" = w."user"
+  WHERE NOT m.too_long
+    AND m.status_id NOT IN (SELECT status_id FROM receipts WHERE status_id_post = '-42')),
+e AS (SELECT DISTINCT e.* FROM ({ELIGIBLE_CANDIDATES_SQL}) e WHERE e."user" IN (SELECT "w_user" FROM ok)),
+rows AS (SELECT DISTINCT * FROM score_log),
+flagged AS (
+  SELECT r.*, e.status_id IS NOT NULL AS is_elig, m.message, ({_SAME_WINNER}) AS is_win
+  FROM rows r
+  LEFT JOIN e ON {_SAME_ELIGIBLE}
+  LEFT JOIN ok m ON r."user" = m."w_user")
+SELECT user_id, "user", created_at, status_id, favorite_count, retweet_count, text, reply_count, ratio,
+  timestamp_scrape,
+  CASE WHEN is_elig THEN 1 ELSE considered END AS considered,
+  CASE WHEN is_elig AND is_win THEN 1 WHEN is_elig THEN 0 ELSE posted END AS posted,
+  status_id_post,
+  CASE WHEN is_elig AND is_win THEN message WHEN is_elig THEN '' ELSE text_post END AS text_post,
+  CASE WHEN is_elig THEN TIMESTAMPTZ '2024-06-01 00:00:00+00' ELSE timestamp_post END AS timestamp_post
+FROM flagged
+"""
+
+_DELIVERY_UPDATES = f"""
+u AS (SELECT status_id, status_id_post FROM receipts WHERE status_id_post <> '-42'
+      QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY attempted_at DESC,
+        CAST(status_id_post AS DECIMAL(20,0)) DESC) = 1)"""
+
+MERGE_DECISIONS_SQL = f"""
+WITH {_DELIVERY_UPDATES}
+SELECT s.user_id, s."user", s.created_at, s.status_id, s.favorite_count, s.retweet_count, s.text,
+  s.reply_count, s.ratio, s.timestamp_scrape,
+  CASE WHEN u.status_id IS NOT NULL THEN 1 ELSE s.considered END AS considered,
+  CASE WHEN u.status_id IS NOT NULL THEN 1 ELSE s.posted END AS posted,
+  coalesce(u.status_id_post, s.status_id_post) AS status_id_post, s.text_post, s.timestamp_post
+FROM score_log s LEFT JOIN u ON s.status_id = u.status_id
+"""

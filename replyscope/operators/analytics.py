@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replyscope.functions import decimal_text, guarded_ratio, id_num
+from replyscope.functions import status_num, decimal_text, guarded_ratio, id_num
 from replyscope.operators.decisions import reach_flags
 from replyscope.operators.ranking import rank_within, top_k
 from replyscope.schemas import LOG_COLS
@@ -286,7 +286,7 @@ def column_share(log: DataFrame, columns: Sequence[str] = ("favorite_count", "re
     )
 
 
-RANK_ORDER = [("ratio", "desc"), ("created_at", "desc"), (id_num("status_id"), "desc"),
+RANK_ORDER = [("ratio", "desc"), ("created_at", "desc"), (status_num, "desc"),
               ("timestamp_scrape", "desc"), ("reply_count", "desc")]
 
 
@@ -307,14 +307,18 @@ def top_post(log: DataFrame, k: int = 1) -> DataFrame:
     return ranked.select("rank", *LOG_COLS)
 
 
-HEAD_ORDER = [("created_at", "asc"), (id_num("status_id"), "asc"), ("timestamp_scrape", "asc"), ("reply_count", "asc")]
+HEAD_ORDER = [("created_at", "asc"), (status_num, "asc"), ("timestamp_scrape", "asc"), ("reply_count", "asc")]
+# Remaining columns break the last ties, so positions are well defined for distinct rows.
+HEAD_TIES = ["ratio", "favorite_count", "retweet_count", "user_id", "text", "considered", "posted",
+             "status_id_post", "text_post", "timestamp_post"]
 
 
 def head_foot(log: DataFrame, n: int = 3) -> DataFrame:
     """Each account's first and last ``n`` distinct rows in post order, with their position."""
     rows = log.dropDuplicates()
-    reverse = [(k, "desc") for k, _ in HEAD_ORDER]
-    head = top_k(rows, ["user"], HEAD_ORDER, n, position="position")
+    order = HEAD_ORDER + [(c, "asc") for c in HEAD_TIES]
+    reverse = [(k, "desc_nulls_first") for k, _ in order]
+    head = top_k(rows, ["user"], order, n, position="position")
     foot = top_k(rows, ["user"], reverse, n, position="_from_end")
     sizes = rows.groupBy("user").agg(F.count(F.lit(1)).alias("_size"))
     foot = foot.join(sizes, "user", "inner").withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.config import MAX_MESSAGE_CHARS, Params
-from replyscope.functions import decimal_text, guarded_ratio, id_num, post_url, utc_text
+from replyscope.functions import status_num, decimal_text, guarded_ratio, id_num, post_url, utc_text
 from replyscope.operators.ranking import best_row
 from replyscope.operators.snapshots import last_post
 from replyscope.schemas import LOG_COLS
@@ -21,7 +21,7 @@ from replyscope.schemas import LOG_COLS
 WINNER_ORDER = [
     ("ratio", "desc"),
     ("created_at", "desc"),
-    (id_num("status_id"), "desc"),
+    (status_num, "desc"),
     ("timestamp_scrape", "desc"),
     ("reply_count", "desc"),
 ]

@@ -21,10 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _orderable(df: DataFrame, key: Column | str) -> Column:
+def _key(key) -> Column:
+    """An ordering key given as a column name, a Column, or a function returning one."""
+    if callable(key):
+        return key()
     return F.col(key) if isinstance(key, str) else key
 
 
+def _orderable(df: DataFrame, key) -> Column:
+    return _key(key)
+
+
 def _negated(df: DataFrame, key: Column, name: str) -> Column:
     """A key whose natural order is reversed, for 'smallest wins' inside a max."""
     dtype = df.select(key.alias(name)).schema[name].dataType
@@ -63,8 +70,13 @@ def best_row(
 def _sort_cols(order: Sequence[tuple[Column | str, str]]) -> list[Column]:
     cols = []
     for key, direction in order:
-        k = F.col(key) if isinstance(key, str) else key
-        cols.append(k.desc_nulls_last() if direction == "desc" else k.asc_nulls_last())
+        k = _key(key)
+        cols.append({
+            "desc": k.desc_nulls_last,
+            "asc": k.asc_nulls_last,
+            "desc_nulls_first": k.desc_nulls_first,
+            "asc_nulls_first": k.asc_nulls_first,
+        }[direction]())
     return cols
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.config import Params
-from replyscope.functions import id_num, is_blank
+from replyscope.functions import status_num, id_num, is_blank
 from replyscope.operators.ranking import best_row
 from replyscope.schemas import LOG_COLS
 
-NEWEST = [("created_at", "desc"), (id_num("status_id"), "desc"), ("timestamp_scrape", "desc"), ("reply_count", "desc")]
-OLDEST = [("created_at", "asc"), (id_num("status_id"), "asc"), ("timestamp_scrape", "asc"), ("reply_count", "asc")]
+NEWEST = [("created_at", "desc"), (status_num, "desc"), ("timestamp_scrape", "desc"), ("reply_count", "desc")]
+OLDEST = [("created_at", "asc"), (status_num, "asc"), ("timestamp_scrape", "asc"), ("reply_count", "asc")]
 
 
 def _rows(log: DataFrame) -> list[str]:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replyscope.functions import id_num
+from replyscope.functions import status_num, id_num
 from replyscope.operators.ranking import best_row, top_k
 from replyscope.operators.timeline import consolidate_posts
 from replyscope.schemas import TIMELINE_COLS
 
-NEWEST_ID = [(id_num("status_id"), "desc")]
+NEWEST_ID = [(status_num, "desc")]
 
 
 def account_posts(raw: DataFrame) -> DataFrame:
