@@ -43,3 +43,37 @@ def own_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def retraction_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announcing account's own retweets, listed for deletion."""
     return maintenance.retraction_outbox(Tables(spark, data_dir).own_posts)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names, session zone UTC).
+
+ACCOUNT_MOODS_SQL = """
+SELECT a.*, u.mood AS user_mood, d.mood AS audience_mood
+FROM accounts a LEFT JOIN tones u ON a.user_tone = u.tone LEFT JOIN tones d ON a.audience_tone = d.tone
+"""
+
+REBUILD_TONE_TABLE_SQL = """
+SELECT tone, CASE WHEN tone IN ('debate', 'mockery', 'negative') THEN 'negative'
+  WHEN tone IN ('fun', 'sarcastic', 'supportive', 'positive') THEN 'positive'
+  WHEN tone IN ('neutral', 'unknown') THEN 'neutral' END AS mood
+FROM (SELECT user_tone AS tone FROM accounts UNION SELECT audience_tone FROM accounts) WHERE tone IS NOT NULL
+"""
+
+REFRESH_USER_INFO_SQL = """
+SELECT screen_name AS "user", followers_count, statuses_count, name, description, '' AS list
+FROM profiles WHERE screen_name IN (SELECT "user" FROM accounts)
+QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY fetched_at DESC, followers_count DESC NULLS LAST,
+  statuses_count DESC NULLS LAST, name DESC NULLS LAST, description DESC NULLS LAST) = 1
+"""
+
+OWN_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM own_posts)
+(SELECT * FROM d WHERE activity = 'status' ORDER BY CAST(status_id AS DECIMAL(20,0)) DESC LIMIT 3200)
+UNION ALL
+(SELECT * FROM d WHERE activity = 'favorite' ORDER BY CAST(status_id AS DECIMAL(20,0)) DESC LIMIT 3000)
+"""
+
+RETRACTION_OUTBOX_SQL = """
+SELECT max(screen_name) AS "user", status_id, 1 AS seq, 'delete' AS action, NULL::VARCHAR AS text_post
+FROM own_posts WHERE activity = 'status' AND is_retweet GROUP BY status_id
+"""

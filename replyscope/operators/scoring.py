@@ -54,11 +54,16 @@ def normalize_types(log: DataFrame) -> DataFrame:
     return log.select(*[_coercion(f.name, f.dataType) for f in log.schema.fields])
 
 
-def init_log_state(timeline: DataFrame, params: Params) -> DataFrame:
-    """Add the run stamp and the five decision-state columns set to pending."""
+def init_log_state(timeline: DataFrame, params: Params, run_time: F.Column | None = None) -> DataFrame:
+    """Add the run stamp and the five decision-state columns set to pending.
+
+    The stamp is taken from ``params.now``, or from ``run_time`` (a column)
+    when the run time is only known inside the plan, as in a stream batch.
+    """
     if "timestamp_scrape" in timeline.columns:
         raise ValueError("input already has a timestamp_scrape column; refusing to overwrite it")
-    stamp = scrape_stamp(F.lit(params.now), params.stamp_resolution_min)
+    when = F.lit(params.now) if run_time is None else run_time
+    stamp = scrape_stamp(when, params.stamp_resolution_min)
     return timeline.withColumns({
         "timestamp_scrape": stamp,
         "considered": F.lit(0),

@@ -106,6 +106,8 @@ def coerce_log_text(raw: DataFrame) -> DataFrame:
                 .otherwise(c.try_cast("double"))
             )
             c = F.when(d.isNull() | F.isnan(d), F.lit(0.0)).otherwise(d)
+        elif name == "text":
+            c = F.when(c != "", c)
         cols.append(c.alias(name))
     typed = raw.select(*cols)
     return typed.select(*LOG_COLS, *[c for c in typed.columns if c not in LOG_COLS])

@@ -66,7 +66,7 @@ class IngestStream:
         now = batch.select("fetched_at").unionByName(prev_clock.select(F.col("now").alias("fetched_at"))).agg(
             F.max("fetched_at").alias("now"))
         now.write.mode("overwrite").parquet(self._part("clock", batch_id))
-        now_value = spark.read.parquet(self._part("clock", batch_id)).first()["now"]
+        clock = spark.read.parquet(self._part("clock", batch_id)).withColumn("_one", F.lit(1))
 
         tracked = self.accounts.filter(F.col("toscrape") == 1).select(F.col("user").alias("screen_name")).distinct()
         arriving = batch.filter(is_original()).join(tracked, "screen_name", "left_semi").join(
@@ -80,15 +80,15 @@ class IngestStream:
         pool.write.mode("overwrite").parquet(f"{self.out_dir}/pool/batch_id={batch_id}")
         pool = spark.read.schema(RAW_TIMELINE_SCHEMA).parquet(f"{self.out_dir}/pool/batch_id={batch_id}")
 
-        if now_value is None:
-            ready = pool.limit(0)
-        else:
-            cutoff = now_value - (self.params.now - self.params.mature_cutoff)
-            ready = pool.filter(F.col("created_at") <= F.lit(cutoff))
+        lag = F.expr(f"INTERVAL {int(self.params.lag_hours * 3600)} SECONDS")
+        ready = pool.withColumn("_one", F.lit(1)).join(F.broadcast(clock), "_one", "inner").filter(
+            F.col("created_at") <= F.col("now") - lag).drop("_one", "now")
         posts = consolidate_posts(ready, zero_counts=True)
         counts = latest_reply_counts(self.pages).filter(~F.col("failed")).select("status_id", "reply_count")
         scored = posts.join(counts, "status_id", "inner").withColumn("ratio", stored_ratio())
-        rows = to_log_schema(init_log_state(scored.select(*TIMELINE_COLS, "reply_count", "ratio"), self.params))
+        timed = scored.select(*TIMELINE_COLS, "reply_count", "ratio").withColumn("_one", F.lit(1)).join(
+            F.broadcast(clock), "_one", "inner").drop("_one")
+        rows = to_log_schema(init_log_state(timed, self.params, run_time=F.col("now")))
         rows.write.mode("overwrite").parquet(self._part("scored", batch_id))
         new_ids = spark.read.schema(LOG_SCHEMA).parquet(self._part("scored", batch_id)).select("status_id")
         pool.join(new_ids, "status_id", "left_anti").write.mode("overwrite").parquet(self._part("backlog", batch_id))

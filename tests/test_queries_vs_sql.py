@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from replyscope.jobs import analysis, decisions
+from replyscope.jobs import accounts, analysis, decisions, ingest, logs, streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duckdb_for
 
@@ -42,6 +42,45 @@ PAIRS = {
     "action_outbox": (decisions.action_outbox, decisions.ACTION_OUTBOX_SQL),
     "decision_cycle": (decisions.decision_cycle, decisions.DECISION_CYCLE_SQL),
     "merge_decisions": (decisions.merge_decisions, decisions.MERGE_DECISIONS_SQL),
+    "worst_ratio_per_account": (ingest.worst_ratio_per_account, ingest.WORST_RATIO_PER_ACCOUNT_SQL),
+    "ingest_cycle": (ingest.ingest_cycle, ingest.INGEST_CYCLE_SQL),
+    "backfill_cycle": (ingest.backfill_cycle, ingest.BACKFILL_CYCLE_SQL),
+    "append_log": (ingest.append_log, ingest.APPEND_LOG_SQL),
+    "account_set_diff": (ingest.account_set_diff, ingest.ACCOUNT_SET_DIFF_SQL),
+    "split_failed_counts": (ingest.split_failed_counts, ingest.SPLIT_FAILED_COUNTS_SQL),
+    "extract_reply_counts": (ingest.extract_reply_counts, ingest.EXTRACT_REPLY_COUNTS_SQL),
+    "timeline_initial": (ingest.timeline_initial, ingest.TIMELINE_INITIAL_SQL),
+    "timeline_since": (ingest.timeline_since, ingest.TIMELINE_SINCE_SQL),
+    "timeline_until": (ingest.timeline_until, ingest.TIMELINE_UNTIL_SQL),
+    "mention_search": (ingest.mention_search, ingest.MENTION_SEARCH_SQL),
+    "conform_columns": (ingest.conform_columns, ingest.CONFORM_COLUMNS_SQL),
+    "original_posts": (ingest.original_posts, ingest.ORIGINAL_POSTS_SQL),
+    "mature_posts": (ingest.mature_posts, ingest.MATURE_POSTS_SQL),
+    "scrape_stamp": (ingest.scrape_stamp, ingest.SCRAPE_STAMP_SQL),
+    "init_log_state": (ingest.init_log_state, ingest.INIT_LOG_STATE_SQL),
+    "write_timeline_cache": (ingest.write_timeline_cache, ingest.WRITE_TIMELINE_CACHE_SQL),
+    "reply_counts_from_threads": (ingest.reply_counts_from_threads, ingest.REPLY_COUNTS_FROM_THREADS_SQL),
+    "stream_ingest": (streams.stream_ingest, ingest.STREAM_INGEST_SQL),
+    "last_scrape": (logs.last_scrape, logs.LAST_SCRAPE_SQL),
+    "first_scrape": (logs.first_scrape, logs.FIRST_SCRAPE_SQL),
+    "mature_snapshot": (logs.mature_snapshot, logs.MATURE_SNAPSHOT_SQL),
+    "normalize_types": (logs.normalize_types, logs.NORMALIZE_TYPES_SQL),
+    "score_ratio": (logs.score_ratio, logs.SCORE_RATIO_SQL),
+    "time_parts": (logs.time_parts, logs.TIME_PARTS_SQL),
+    "post_links": (logs.post_links, logs.POST_LINKS_SQL),
+    "dedupe_by_time_bucket": (logs.dedupe_by_time_bucket, logs.DEDUPE_BY_TIME_BUCKET_SQL),
+    "dedupe_max_replies": (logs.dedupe_max_replies, logs.DEDUPE_MAX_REPLIES_SQL),
+    "reconcile_log": (logs.reconcile_log, logs.RECONCILE_LOG_SQL),
+    "import_log_csv": (logs.import_log_csv, logs.IMPORT_LOG_CSV_SQL),
+    "read_dimension_csv": (logs.read_dimension_csv, logs.READ_DIMENSION_CSV_SQL),
+    "check_log_invariants": (logs.check_log_invariants, logs.CHECK_LOG_INVARIANTS_SQL),
+    "check_unique_key": (logs.check_unique_key, logs.CHECK_UNIQUE_KEY_SQL),
+    "check_row_counts": (logs.check_row_counts, logs.CHECK_ROW_COUNTS_SQL),
+    "account_moods": (accounts.account_moods, accounts.ACCOUNT_MOODS_SQL),
+    "rebuild_tone_table": (accounts.rebuild_tone_table, accounts.REBUILD_TONE_TABLE_SQL),
+    "refresh_user_info": (accounts.refresh_user_info, accounts.REFRESH_USER_INFO_SQL),
+    "own_activity": (accounts.own_activity, accounts.OWN_ACTIVITY_SQL),
+    "retraction_outbox": (accounts.retraction_outbox, accounts.RETRACTION_OUTBOX_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
