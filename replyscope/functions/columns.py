@@ -49,14 +49,13 @@ def is_blank(c) -> Column:
     return _col(c).isNull() | (_col(c) == "")
 
 
-def _pow2_decimal(n: Column) -> Column:
-    """2**n as an exact decimal for 0 <= n <= 120."""
-    a = F.least(n, F.lit(60))
-    b = F.least(F.greatest(n - 60, F.lit(0)), F.lit(60))
-    one = F.lit(1).cast("long")
-    return F.call_function("shiftleft", one, a).cast("decimal(38,0)") * F.call_function(
-        "shiftleft", one, b
-    ).cast("decimal(20,0)")
+_SPLITTER = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
+
+
+def _split(v: float) -> tuple[float, float]:
+    t = _SPLITTER * v
+    hi = t - (t - v)
+    return hi, v - hi
 
 
 def decimal_text(c, digits: int) -> Column:
@@ -66,29 +65,29 @@ def decimal_text(c, digits: int) -> Column:
     So 0.0625 gives 0.062, 0.0005 gives 0.001 and 2.675 gives 2.67 at the
     matching precision.  Java's ``DecimalFormat`` rounds the shortest decimal
     form of the double instead; the two differ only when that form is a tie
-    at the next digit, so only then the exact binary value, mantissa times a
-    power of two, is compared with the tie in integer decimals.  Infinity
-    prints as ``Inf``.
+    at the next digit.  Only then is the exact binary value compared with the
+    tie: ``x * 10^(digits+1)`` is formed exactly as a double plus its rounding
+    error (Dekker's product), so the sign of ``x * 10^(digits+1) - tie`` is
+    exact.  Infinity prints as ``Inf``.
     """
     x = _col(c)
     pattern = "0." + "0" * digits if digits > 0 else "0"
     base = F.call_function("format_number", x, F.lit(pattern))
     ax = F.abs(x)
+    scale = float(10 ** (digits + 1))
     shortest = ax.cast("decimal(38,18)")
-    next_digit = F.lit(10 ** (digits + 1)).cast("decimal(20,0)")
-    scaled = shortest * next_digit
-    k = F.floor(scaled).cast("decimal(38,0)")
-    is_tie = (ax > 0) & (ax < 1e15) & (scaled == k) & (F.pmod(k, F.lit(10)) == 5)
-    e0 = F.floor(F.log2(ax)).cast("int")
-    e1 = F.when(F.pow(F.lit(2.0), e0) > ax, e0 - 1).otherwise(e0)
-    e = F.when(F.pow(F.lit(2.0), e1 + 1) <= ax, e1 + 1).otherwise(e1)
-    mantissa = (ax / F.pow(F.lit(2.0), e) * F.lit(float(2**52))).cast("long").cast("decimal(20,0)")
-    exact_scaled = mantissa * next_digit
-    tie_scaled = k * _pow2_decimal(F.lit(52) - e)
-    above = F.when(e < 52, exact_scaled > tie_scaled).otherwise(F.lit(False))
-    below = F.when(e < 52, exact_scaled < tie_scaled).otherwise(F.lit(False))
+    scaled = shortest * F.lit(10 ** (digits + 1)).cast("decimal(20,0)")
+    tie_int = F.floor(scaled)
+    is_tie = (ax > 0) & (ax < 1e11) & (scaled == tie_int) & (F.pmod(tie_int, F.lit(10)) == 5)
+    c_hi, c_lo = _split(scale)
+    product = ax * F.lit(scale)
+    t = ax * F.lit(_SPLITTER)
+    x_hi = t - (t - ax)
+    x_lo = ax - x_hi
+    error = ((x_hi * F.lit(c_hi) - product) + x_hi * F.lit(c_lo) + x_lo * F.lit(c_hi)) + x_lo * F.lit(c_lo)
+    side = (product - tie_int.cast("double")) + error
+    kept = F.floor(tie_int / F.lit(10)).cast("decimal(38,0)")
     this_digit = F.lit(10**digits).cast("decimal(20,0)")
-    kept = F.floor(shortest * this_digit).cast("decimal(38,0)")
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     up = F.concat(sign, F.call_function("format_number", ((kept + 1) / this_digit).cast("decimal(38,18)"), F.lit(pattern)))
     down = F.concat(sign, F.call_function("format_number", (kept / this_digit).cast("decimal(38,18)"), F.lit(pattern)))
@@ -97,8 +96,8 @@ def decimal_text(c, digits: int) -> Column:
         .when(x == float("inf"), F.lit("Inf"))
         .when(x == float("-inf"), F.lit("-Inf"))
         .when(F.isnan(x), F.lit("NaN"))
-        .when(is_tie & above, up)
-        .when(is_tie & below, down)
+        .when(is_tie & (side > 0), up)
+        .when(is_tie & (side < 0), down)
         .otherwise(base)
     )
 

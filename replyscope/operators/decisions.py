@@ -229,13 +229,25 @@ MESSAGE_TIME = "hh:mm a, MM/dd/yyyy"
 
 
 def compose_message(kinds: DataFrame, params: Params) -> DataFrame:
-    """Render each winner's announcement and flag those over 280 characters."""
+    """Render each winner's announcement and flag those over 280 characters.
 
-    def when_text(c: Column) -> Column:
-        return F.coalesce(utc_text(c, MESSAGE_TIME, params.message_zone), F.lit("NA"))
+    Numbers and times are formatted in one projection and the text is
+    assembled from them in the next, so each formatting expression is
+    generated once.
+    """
+
+    def when_text(c: str) -> Column:
+        return F.coalesce(utc_text(F.col(c), MESSAGE_TIME, params.message_zone), F.lit("NA"))
 
-    head = F.concat(F.lit("Congratulations @"), F.col("user"), F.lit(" on your ratio of "),
-                    decimal_text(F.col("ratio"), 3), F.lit("!"))
+    parts = kinds.select(
+        "user", "status_id", "ratio", "kind",
+        decimal_text(F.col("ratio"), 3).alias("_r"),
+        decimal_text(F.col("record_ratio"), 2).alias("_rec"),
+        decimal_text(F.col("prev_ratio"), 3).alias("_prev"),
+        when_text("record_time").alias("_rt"),
+        when_text("prev_time").alias("_pt"),
+    )
+    head = F.concat(F.lit("Congratulations @"), F.col("user"), F.lit(" on your ratio of "), F.col("_r"), F.lit("!"))
     kind = F.col("kind")
     word = F.upper(kind)
     text = (
@@ -243,18 +255,16 @@ def compose_message(kinds: DataFrame, params: Params) -> DataFrame:
             head, F.lit(" This is the first time I've scored you. Be aware of your ratio with future tweets! ")))
         .when(kind == "encourage", F.concat(
             F.lit("You've been doing a good job with keeping your ratio low since the last time I tweeted "
-                  "about you (at "), when_text(F.col("prev_time")), F.lit("). Keep it up! ")))
+                  "about you (at "), F.col("_pt"), F.lit("). Keep it up! ")))
         .when(kind.isin("low", "high"), F.concat(
             head, F.lit(" This ratio breaks your previous all-time "), word, F.lit(" ("),
-            decimal_text(F.col("record_ratio"), 2), F.lit(" at "), when_text(F.col("record_time")), F.lit(")! ")))
+            F.col("_rec"), F.lit(" at "), F.col("_rt"), F.lit(")! ")))
         .otherwise(F.concat(
-            head, F.lit(" This ratio is "), word, F.lit(" than the one ("), decimal_text(F.col("prev_ratio"), 3),
-            F.lit(") I tweeted about last (at "), when_text(F.col("prev_time")), F.lit(")! ")))
-    )
-    return kinds.select(
-        "user", "status_id", "ratio", "kind", text.alias("text_post"),
-        (F.char_length(text) > MAX_MESSAGE_CHARS).alias("too_long"),
+            head, F.lit(" This ratio is "), word, F.lit(" than the one ("), F.col("_prev"),
+            F.lit(") I tweeted about last (at "), F.col("_pt"), F.lit(")! ")))
     )
+    texts = parts.select("user", "status_id", "ratio", "kind", text.alias("text_post"))
+    return texts.withColumn("too_long", F.char_length(F.col("text_post")) > MAX_MESSAGE_CHARS)
 
 
 ACTION_ORDER = ("favorite", "retweet", "quote", "reply")
