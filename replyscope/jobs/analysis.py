@@ -196,7 +196,7 @@ pts AS (SELECT hour_between AS x, ratio AS y FROM b
 SELECT count(*)::BIGINT AS n,
   CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope,
   CASE WHEN count(DISTINCT x) >= 2 THEN regr_intercept(y, x) END AS intercept,
-  CASE WHEN count(DISTINCT x) >= 2 THEN corr(x, y) * corr(x, y) END AS r2
+  CASE WHEN count(DISTINCT x) >= 2 AND var_pop(y) > 0 THEN corr(x, y) * corr(x, y) END AS r2
 FROM pts
 """
 

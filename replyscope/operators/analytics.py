@@ -161,21 +161,28 @@ def cadence_points(leaderboard: DataFrame, max_hours: float = 24.0, max_ratio: f
 
 
 def cadence_trend_linear(points: DataFrame) -> DataFrame:
-    """Ordinary least-squares line of y on x, with the squared correlation."""
+    """Ordinary least-squares line of y on x, with the squared correlation.
+
+    Built from sums of squares so that degenerate inputs give nulls
+    instead of a division by zero.
+    """
     x, y = F.col("x"), F.col("y")
     agg = points.agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
-        F.corr(x, y).alias("_corr"),
+        F.regr_sxx(y, x).alias("_sxx"),
+        F.regr_syy(y, x).alias("_syy"),
+        F.regr_sxy(y, x).alias("_sxy"),
         F.countDistinct(x).alias("_dx"),
     )
     ok = F.col("_dx") >= 2
+    r2 = F.when(ok & (F.col("_syy") > 0), F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")))
     return agg.select(
         F.col("n").cast("long"),
         F.when(ok, F.col("slope")).alias("slope"),
         F.when(ok, F.col("intercept")).alias("intercept"),
-        F.when(ok, F.col("_corr") * F.col("_corr")).alias("r2"),
+        r2.alias("r2"),
     )
 
 

@@ -9,7 +9,8 @@
 * ``rank_within``: a full per-group rank without a per-group window: a
   range-partitioned sort splits a hot group over many tasks, each task
   ranks its slice, and per-slice row counts (one small row per task and
-  group) supply the offsets.
+  group) supply the offsets.  The slice assignment is stored once, since
+  the range bounds are sampled and may differ if recomputed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from replyscope.workspace import materialize
+
 
 def _key(key) -> Column:
     """An ordering key given as a column name, a Column, or a function returning one."""
@@ -105,8 +108,11 @@ def rank_within(
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _sort_cols(order)
-    sliced = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *sort_cols).withColumn(
-        "_slice", F.spark_partition_id()
+    sliced = materialize(
+        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *sort_cols).withColumn(
+            "_slice", F.spark_partition_id()
+        ),
+        "ranked_slices",
     )
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*sort_cols))

@@ -71,6 +71,7 @@ def run_decision_stream(spark: SparkSession, source_dir: str, stream: DecisionSt
         spark.readStream.schema(LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
     query = (

@@ -108,6 +108,7 @@ def run_ingest_stream(spark: SparkSession, source_dir: str, stream: IngestStream
         spark.readStream.schema(RAW_TIMELINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
     query = (

@@ -25,3 +25,18 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job."""
     return f"{output_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "stage"):
+    """Cut lineage: store ``df`` once so every later use sees the same rows.
+
+    Uses a reliable ``checkpoint()`` when the session has a checkpoint
+    folder, otherwise writes Parquet under the output root; both survive
+    the loss of executors.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
