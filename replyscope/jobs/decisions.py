@@ -142,6 +142,12 @@ def merge_decisions(spark: SparkSession, data_dir: str, how: str = "left", verif
     return merged
 
 
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: announcement delivery attempts, failures and delivered posts."""
+    t = Tables(spark, data_dir)
+    return ops.delivery_report(t.score_log, t.receipts)
+
+
 def decision_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision cycle; writes the new log, the last-post snapshot and the outbox."""
     t = Tables(spark, data_dir)
@@ -309,7 +315,7 @@ def _fixed(x: str, digits: int) -> str:
 
 
 def _when(t: str) -> str:
-    return f"coalesce(strftime({t}, '%I:%M %p, %m/%d/%Y'), 'NA')"
+    return f"coalesce(strftime(timezone('UTC', {t}), '%I:%M %p, %m/%d/%Y'), 'NA')"
 
 
 _HEAD = f"""'Congratulations @' || "user" || ' on your ratio of ' || {_fixed('ratio', 3)} || '!'"""
@@ -383,3 +389,24 @@ SELECT s.user_id, s."user", s.created_at, s.status_id, s.favorite_count, s.retwe
   coalesce(u.status_id_post, s.status_id_post) AS status_id_post, s.text_post, s.timestamp_post
 FROM score_log s LEFT JOIN u ON s.status_id = u.status_id
 """
+
+
+def _on_grown_log(sql: str) -> str:
+    """A decision query run over the log grown by this cycle's ingest."""
+    from replyscope.jobs.ingest import INGEST_CYCLE_SQL
+
+    body = sql.strip()
+    assert body.startswith("WITH ")
+    grown = f"grown_log AS (SELECT * FROM score_log UNION ALL ({INGEST_CYCLE_SQL}))"
+    return "WITH " + grown + ", " + body[len("WITH "):].replace("score_log", "grown_log")
+
+
+DAILY_CYCLE_SQL = _on_grown_log(DECISION_CYCLE_SQL)
+
+DELIVERY_REPORT_SQL = """
+WITH owners AS (SELECT status_id, max("user") AS "user" FROM score_log GROUP BY status_id)
+SELECT o."user", count(*) AS n_attempts, count(*) FILTER (WHERE r.status_id_post = '-42') AS n_failed,
+  count(DISTINCT r.status_id) FILTER (WHERE r.status_id_post <> '-42') AS n_delivered_posts,
+  max(r.attempted_at) AS last_attempt_at
+FROM receipts r JOIN owners o ON r.status_id = o.status_id GROUP BY o."user"
+"""

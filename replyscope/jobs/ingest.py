@@ -237,7 +237,8 @@ WITH clock AS (SELECT max(fetched_at) AS now FROM timeline),
 s AS (SELECT p.*, lp.reply_count FROM posts p JOIN latest_page lp ON p.status_id = lp.status_id
       WHERE lp.reply_count <> -42)
 SELECT {_TIMELINE}, reply_count, {_RATIO} AS ratio,
-  (SELECT date_trunc('minute', now + INTERVAL 30 SECOND) - INTERVAL 2 MINUTE FROM clock) AS timestamp_scrape,
+  (SELECT timezone('UTC', date_trunc('minute', timezone('UTC', now) + INTERVAL 30 SECOND) - INTERVAL 2 MINUTE)
+   FROM clock) AS timestamp_scrape,
   0 AS considered, 0 AS posted, '' AS status_id_post, '' AS text_post, NULL::TIMESTAMPTZ AS timestamp_post FROM s
 """
 
@@ -317,7 +318,7 @@ MATURE_POSTS_SQL = f"SELECT * FROM timeline WHERE created_at <= {_MATURE}"
 
 SCRAPE_STAMP_SQL = """
 SELECT status_id, fetched_at,
-  date_trunc('minute', fetched_at + INTERVAL 30 SECOND) - INTERVAL 2 MINUTE AS stamp
+  timezone('UTC', date_trunc('minute', timezone('UTC', fetched_at) + INTERVAL 30 SECOND) - INTERVAL 2 MINUTE) AS stamp
 FROM timeline
 """
 

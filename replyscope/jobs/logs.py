@@ -177,10 +177,9 @@ FROM score_log
 """
 
 TIME_PARTS_SQL = """
-SELECT status_id, timestamp_scrape, year(timestamp_scrape) AS year_scrape, month(timestamp_scrape) AS month_scrape,
-  day(timestamp_scrape) AS day_scrape, hour(timestamp_scrape) AS hour_scrape,
-  minute(timestamp_scrape) AS minute_scrape, second(timestamp_scrape) AS second_scrape
-FROM score_log
+SELECT status_id, timestamp_scrape, year(w) AS year_scrape, month(w) AS month_scrape, day(w) AS day_scrape,
+  hour(w) AS hour_scrape, minute(w) AS minute_scrape, second(w) AS second_scrape
+FROM (SELECT *, timezone('UTC', timestamp_scrape) AS w FROM score_log)
 """
 
 POST_LINKS_SQL = """
@@ -197,7 +196,7 @@ DEDUPE_BY_TIME_BUCKET_SQL = f"""
 SELECT user_id, "user", created_at, status_id, favorite_count, retweet_count, text, reply_count, ratio,
   min(timestamp_scrape) AS timestamp_scrape, considered, posted, status_id_post, text_post, timestamp_post
 FROM score_log
-GROUP BY {", ".join(_OTHERS)}, date_trunc('hour', timestamp_scrape)
+GROUP BY {", ".join(_OTHERS)}, date_trunc('hour', timezone('UTC', timestamp_scrape))
 """
 
 DEDUPE_MAX_REPLIES_SQL = """
@@ -221,7 +220,8 @@ FROM score_log s LEFT JOIN a ON s.status_id = a.sid
 """
 
 IMPORT_LOG_CSV_SQL = """
-SELECT coalesce(user_id, '') AS user_id, coalesce("user", '') AS "user", date_trunc('second', created_at) AS created_at,
+SELECT coalesce(user_id, '') AS user_id, coalesce("user", '') AS "user",
+  date_trunc('second', created_at) AS created_at,
   coalesce(status_id, '') AS status_id, coalesce(favorite_count, 0) AS favorite_count,
   coalesce(retweet_count, 0) AS retweet_count, nullif(text, '') AS text, coalesce(reply_count, 0) AS reply_count,
   CASE WHEN ratio IS NULL OR isnan(ratio) THEN 0 ELSE ratio END AS ratio,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replyscope.config import MAX_MESSAGE_CHARS, Params
+from replyscope.config import MAX_MESSAGE_CHARS, NOT_POSTED, Params
 from replyscope.functions import status_num, decimal_text, guarded_ratio, id_num, post_url, utc_text
 from replyscope.operators.ranking import best_row
 from replyscope.operators.snapshots import last_post
@@ -309,3 +309,22 @@ def merge_decisions(log: DataFrame, updates: DataFrame, how: str = "left", key:
     joined = log.join(u, list(key), how)
     cols = [F.coalesce(F.col(f"_u_{c}"), F.col(c)).alias(c) if c in state else F.col(c) for c in log.columns]
     return joined.select(*cols)
+
+
+def delivery_report(log: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per account: delivery attempts of its announcements, failed attempts,
+    posts delivered at least once, and the latest attempt time.
+
+    Receipts are matched to accounts through the logged post ids (one
+    account per post id, the largest handle if a post id repeats under
+    several handles); receipts of posts not in the log are left out.
+    """
+    owners = log.groupBy("status_id").agg(F.max("user").alias("user"))
+    attempts = receipts.join(owners, "status_id", "inner")
+    failed = F.col("status_id_post") == NOT_POSTED
+    return attempts.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count_if(failed).alias("n_failed"),
+        F.count_distinct(F.when(~failed, F.col("status_id"))).alias("n_delivered_posts"),
+        F.max("attempted_at").alias("last_attempt_at"),
+    )
