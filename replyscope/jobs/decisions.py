@@ -14,7 +14,7 @@ from replyscope.operators.ranking import best_row
 from replyscope.plans import decide as plan
 from replyscope.plans import ingest as ingest_plan
 from replyscope.operators.maintenance import append_log
-from replyscope.sources.tables import Tables
+from replyscope.sources.tables import Tables, table_path
 from replyscope.workspace import new_run_dir
 
 
@@ -160,10 +160,10 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled daily run: forward ingest, then one decision cycle over the grown log."""
     t = Tables(spark, data_dir)
     out = new_run_dir(spark, "daily")
-    log_path = f"{out}/ingest/score_log"
-    t.score_log.write.parquet(log_path)
-    ingest_plan.run_ingest(spark, t.timeline, t.reply_pages, log_path, t.accounts, DEFAULT, f"{out}/ingest")
-    grown = spark.read.parquet(log_path)
+    base = [table_path(data_dir, "score_log")]
+    ingest_plan.run_ingest(spark, t.timeline, t.reply_pages, base, f"{out}/appended", t.accounts, DEFAULT,
+                           f"{out}/ingest")
+    grown = ingest_plan.read_log(spark, base, f"{out}/appended")
     paths = plan.run_decision(spark, grown, t.accounts, t.account_info, t.receipts, DEFAULT, f"{out}/decision")
     return spark.read.parquet(paths.log_path)
 

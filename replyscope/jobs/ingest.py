@@ -11,7 +11,8 @@ from replyscope.operators import maintenance, scoring, timeline
 from replyscope.operators.ranking import best_row
 from replyscope.plans import ingest as plan
 from replyscope.sources import cache, fetch, pages
-from replyscope.sources.tables import Tables
+from replyscope.schemas import LOG_COLS
+from replyscope.sources.tables import Tables, table_path
 from replyscope.workspace import new_run_dir
 
 
@@ -32,20 +33,18 @@ def ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward ingest: score new mature original posts of tracked accounts and append them to the log."""
     t = Tables(spark, data_dir)
     out = new_run_dir(spark, "ingest")
-    log_path = f"{out}/score_log"
-    t.score_log.write.parquet(log_path)
-    result = plan.run_ingest(spark, t.timeline, t.reply_pages, log_path, t.accounts, DEFAULT, out)
-    return result.new_rows
+    result = plan.run_ingest(spark, t.timeline, t.reply_pages, [table_path(data_dir, "score_log")],
+                             f"{out}/appended", t.accounts, DEFAULT, out)
+    return result.new_rows.select(*LOG_COLS)
 
 
 def backfill_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill ingest: score up to 100 older posts per logged account and append them."""
     t = Tables(spark, data_dir)
     out = new_run_dir(spark, "backfill")
-    log_path = f"{out}/score_log"
-    t.score_log.write.parquet(log_path)
-    result = plan.run_ingest(spark, t.timeline, t.reply_pages, log_path, t.accounts, DEFAULT, out, backfill=True)
-    return result.new_rows
+    result = plan.run_ingest(spark, t.timeline, t.reply_pages, [table_path(data_dir, "score_log")],
+                             f"{out}/appended", t.accounts, DEFAULT, out, backfill=True)
+    return result.new_rows.select(*LOG_COLS)
 
 
 def split_failed_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ reply counts on that same key, so the post side is not shuffled again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,22 +35,31 @@ def validate_timeline(raw: DataFrame) -> None:
         raise TypeError(f"timeline columns with unexpected types: {', '.join(wrong)}")
 
 
-def _score(posts: DataFrame, pages: DataFrame, params: Params) -> DataFrame:
+def readable_counts(pages: DataFrame) -> DataFrame:
+    """Per post, the reply count of its latest page when that page can be read."""
+    return latest_reply_counts(pages).filter(~F.col("failed")).select("status_id", "reply_count")
+
+
+def _score(posts: DataFrame, counts: DataFrame, params: Params) -> DataFrame:
     """Join consolidated posts to their latest readable reply count and give them pending state."""
-    counts = latest_reply_counts(pages).filter(~F.col("failed")).select("status_id", "reply_count")
     scored = posts.join(counts, "status_id", "inner").withColumn("ratio", stored_ratio())
     return to_log_schema(init_log_state(scored.select(*TIMELINE_COLS, "reply_count", "ratio"), params))
 
 
-def new_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params) -> DataFrame:
-    """Forward ingest: tracked accounts' mature original posts not yet in the log, scored."""
+def new_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params,
+              counts: DataFrame | None = None) -> DataFrame:
+    """Forward ingest: tracked accounts' mature original posts not yet in the log, scored.
+
+    ``counts`` may carry precomputed readable reply counts (see ``readable_counts``).
+    """
     rows = mature_posts(tracked(raw, accounts).filter(is_original()), params)
     posts = consolidate_posts(rows, zero_counts=True)
     unseen = posts.join(log.select("status_id"), "status_id", "left_anti")
-    return _score(unseen, pages, params)
+    return _score(unseen, counts if counts is not None else readable_counts(pages), params)
 
 
-def backfill_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params) -> DataFrame:
+def backfill_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params,
+                   counts: DataFrame | None = None) -> DataFrame:
     """Backfill: for tracked accounts already in the log, up to ``backfill_fetch`` posts at or
     below the oldest logged post, of which the mature originals not yet logged are scored."""
     tracked_users = accounts.filter(F.col("toscrape") == 1).select("user").distinct()
@@ -59,14 +69,14 @@ def backfill_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: D
     rows = mature_posts(raw.join(window, "status_id", "left_semi").filter(is_original()), params)
     posts = consolidate_posts(rows, zero_counts=True)
     unseen = posts.join(log.select("status_id"), "status_id", "left_anti")
-    return _score(unseen, pages, params)
+    return _score(unseen, counts if counts is not None else readable_counts(pages), params)
 
 
-def failed_counts(raw: DataFrame, pages: DataFrame, params: Params) -> DataFrame:
+def failed_counts(raw: DataFrame, pages: DataFrame, params: Params, latest: DataFrame | None = None) -> DataFrame:
     """Per account: mature original posts, and how many got no readable reply count."""
     rows = mature_posts(raw.filter(F.col("screen_name").isNotNull() & is_original()), params)
     posts = rows.select(F.col("screen_name").alias("user"), "status_id").distinct()
-    counts = latest_reply_counts(pages).select("status_id", "failed")
+    counts = (latest if latest is not None else latest_reply_counts(pages)).select("status_id", "failed")
     joined = posts.join(counts, "status_id", "left")
     failed = F.coalesce(F.col("failed"), F.lit(True))
     return joined.groupBy("user").agg(
@@ -77,31 +87,65 @@ def failed_counts(raw: DataFrame, pages: DataFrame, params: Params) -> DataFrame
 @dataclass
 class IngestResult:
     new_rows: DataFrame
-    log_path: str
+    cycle_path: str
     cursor_path: str
     report_path: str
 
 
-def run_ingest(spark: SparkSession, raw: DataFrame, pages: DataFrame, log_path: str, accounts: DataFrame,
-               params: Params, out_dir: str, backfill: bool = False) -> IngestResult:
-    """Append this cycle's scored posts to the log table at ``log_path`` and
-    write the cursor snapshot and the failed-count report under ``out_dir``.
-
-    Rerunning, or restarting after a stop, adds no post twice: the new rows
-    are anti-joined against the log table as it stands.
+def read_log(spark: SparkSession, log_paths: list[str], appended: str | None = None) -> DataFrame:
+    """The log as its existing parts plus the cycles appended under ``appended``."""
+    from replyscope.schemas import LOG_SCHEMA
+    from replyscope.streaming.ingest_stream import _exists
+
+    cols = LOG_SCHEMA.fieldNames()
+    parts = [spark.read.schema(LOG_SCHEMA).parquet(p).select(*cols) for p in log_paths]
+    if appended and _exists(spark, appended):
+        parts.append(spark.read.schema(LOG_SCHEMA).parquet(appended).select(*cols))
+    if not parts:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
+    return log
+
+
+def run_ingest(spark: SparkSession, raw: DataFrame, pages: DataFrame, log_paths: list[str], appended: str,
+               accounts: DataFrame, params: Params, out_dir: str, backfill: bool = False,
+               previous_cursor: str | None = None) -> IngestResult:
+    """Append this cycle's scored posts to the log and write the cursor snapshot
+    and the failed-count report under ``out_dir``.
+
+    The log is its existing parts (``log_paths``) plus the folder
+    ``appended``, which gets one partition per cycle, so earlier data is
+    never copied.  Rerunning, or restarting after a stop, adds no post
+    twice: the new rows are anti-joined against the log as it stands, and a
+    cycle's partition becomes visible only when its write commits.  Page
+    html is parsed once per cycle.  With ``previous_cursor`` the new cursor
+    snapshot is that snapshot updated with this cycle's rows, instead of a
+    pass over the whole log.
     """
     validate_timeline(raw)
-    log = spark.read.parquet(log_path)
+    log = read_log(spark, log_paths, appended)
+    latest = latest_reply_counts(pages)
+    latest.write.mode("overwrite").parquet(f"{out_dir}/latest_reply_counts")
+    latest = spark.read.parquet(f"{out_dir}/latest_reply_counts")
+    counts = latest.filter(~F.col("failed")).select("status_id", "reply_count")
     compute = backfill_posts if backfill else new_posts
-    rows = compute(raw, pages, log, accounts, params)
-    staged = f"{out_dir}/staged_rows"
-    rows.write.mode("overwrite").parquet(staged)
-    new_rows = spark.read.parquet(staged)
-    new_rows.write.mode("append").parquet(log_path)
-    grown = spark.read.parquet(log_path)
-    cursor = first_scrape(grown) if backfill else last_scrape(grown)
+    rows = compute(raw, pages, log, accounts, params, counts=counts)
+    kind = "backfill" if backfill else "forward"
+    cycle = f"cycle={params.now.strftime('%Y%m%dT%H%M%S')}-{kind}-{uuid.uuid4().hex[:8]}"
+    cycle_path = f"{appended}/{cycle}"
+    rows.write.mode("append").parquet(cycle_path)
+    new_rows = spark.read.parquet(cycle_path).select(*TIMELINE_COLS, "reply_count", "ratio", "timestamp_scrape",
+                                                     "considered", "posted", "status_id_post", "text_post",
+                                                     "timestamp_post")
+    snapshot = first_scrape if backfill else last_scrape
+    if previous_cursor:
+        cursor = snapshot(spark.read.parquet(previous_cursor).unionByName(new_rows))
+    else:
+        cursor = snapshot(read_log(spark, log_paths, appended))
     cursor_path = f"{out_dir}/{'first_scrape' if backfill else 'last_scrape'}"
     cursor.write.mode("overwrite").parquet(cursor_path)
     report_path = f"{out_dir}/failed_counts"
-    failed_counts(raw, pages, params).write.mode("overwrite").parquet(report_path)
-    return IngestResult(new_rows, log_path, cursor_path, report_path)
+    failed_counts(raw, pages, params, latest=latest).write.mode("overwrite").parquet(report_path)
+    return IngestResult(new_rows, cycle_path, cursor_path, report_path)
