@@ -13,7 +13,6 @@ from replyscope.operators.quality import enforce_row_counts, enforce_unique_key
 from replyscope.operators.ranking import best_row
 from replyscope.plans import decide as plan
 from replyscope.plans import ingest as ingest_plan
-from replyscope.operators.maintenance import append_log
 from replyscope.sources.tables import Tables, table_path
 from replyscope.workspace import new_run_dir
 
@@ -168,8 +167,6 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.log_path)
 
 
-__all__ = ["append_log"]
-
 
 # Reference SQL (DuckDB, tables registered as views under their names, session zone UTC).
 

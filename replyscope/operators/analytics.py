@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from replyscope.functions import status_num, decimal_text, guarded_ratio, id_num
 from replyscope.operators.decisions import reach_flags
-from replyscope.operators.ranking import rank_within, top_k
+from replyscope.operators.ranking import best_row, rank_within, top_k
 from replyscope.schemas import LOG_COLS
 
 PROFILE_METRICS = ["favorite_count", "retweet_count", "reply_count", "followers_count", "statuses_count"]
@@ -95,14 +95,20 @@ def account_profile(log: DataFrame, account_info: DataFrame) -> DataFrame:
     """Per account: mean counts, audience, cadence and the ratio of mean replies to mean engagement.
 
     Cadence divides the posting span in hours by the row count (not n - 1);
-    accounts whose ratio is 0/0 are dropped, infinite ones kept.
+    accounts whose ratio is 0/0 are dropped, infinite ones kept.  The log
+    is aggregated per account before the profile facts are joined: the
+    mean of an account's follower count over its rows is that count, so
+    the large log never meets the dimension table.
     """
-    rows = log.join(account_info.select("user", "followers_count", "statuses_count"), "user", "left")
     span = (F.unix_micros(F.max("created_at")) - F.unix_micros(F.min("created_at"))) / F.lit(3.6e9)
-    prof = rows.groupBy("user").agg(
+    per_user = log.groupBy("user").agg(
         (span / F.count(F.lit(1))).alias("hour_between"),
-        *[F.avg(c).alias(c) for c in PROFILE_METRICS],
+        *[F.avg(c).alias(c) for c in ("favorite_count", "retweet_count", "reply_count")],
     )
+    info = account_info.select(
+        "user", F.col("followers_count").cast("double").alias("followers_count"),
+        F.col("statuses_count").cast("double").alias("statuses_count"))
+    prof = per_user.join(info, "user", "left")
     ratio = guarded_ratio(F.col("reply_count"), F.col("retweet_count") + F.col("favorite_count"))
     return prof.withColumn("ratio", ratio).filter(F.col("ratio").isNotNull()).select(
         "user", "hour_between", *PROFILE_METRICS, "ratio")
@@ -240,8 +246,9 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
     """
     replies = timeline.filter(F.col("reply_to_status_id").isNotNull()).groupBy("status_id").agg(
         F.max(F.struct("fetched_at", "created_at")).alias("_p"))
-    xs = replies.select((F.unix_micros(F.col("_p.created_at")) / F.lit(1e6)).alias("x"))
-    ranked = rank_within(xs, [], [("x", "asc")], rank_col="_i")
+    xs0 = replies.select((F.unix_micros(F.col("_p.created_at")) / F.lit(1e6)).alias("x"))
+    ranked = rank_within(xs0, [], [("x", "asc")], rank_col="_i")
+    xs = ranked.select("x")
     moments = xs.agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("x").alias("_s"),
                      F.min("x").alias("_lo"), F.max("x").alias("_hi"), F.first("x").alias("_x1"))
 
@@ -305,11 +312,19 @@ def rank_within_account(log: DataFrame) -> DataFrame:
 
 
 def top_post(log: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` highest-ratio distinct rows overall (per-partition top-k, merged once)."""
-    rows = log.filter(F.col("ratio").isNotNull()).dropDuplicates()
+    """The ``k`` highest-ratio distinct rows overall.
+
+    For one row this is a single global aggregate, partial on every
+    mapper; for more, distinct rows are taken per-partition top-k and
+    merged once.
+    """
+    rows = log.filter(F.col("ratio").isNotNull())
+    if k == 1:
+        best = best_row(rows.withColumn("_all", F.lit(1)), ["_all"], RANK_ORDER, LOG_COLS)
+        return best.select(F.lit(1).alias("rank"), *LOG_COLS)
     sort_cols = [F.col("ratio").desc(), F.col("created_at").desc(), id_num("status_id").desc(),
                  F.col("timestamp_scrape").desc(), F.col("reply_count").desc()]
-    best = rows.orderBy(*sort_cols, *[F.col(c).desc() for c in LOG_COLS]).limit(k)
+    best = rows.dropDuplicates().orderBy(*sort_cols, *[F.col(c).desc() for c in LOG_COLS]).limit(k)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*sort_cols)).cast("int"))
     return ranked.select("rank", *LOG_COLS)
 
