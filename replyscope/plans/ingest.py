@@ -46,30 +46,49 @@ def _score(posts: DataFrame, counts: DataFrame, params: Params) -> DataFrame:
     return to_log_schema(init_log_state(scored.select(*TIMELINE_COLS, "reply_count", "ratio"), params))
 
 
-def new_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params,
-              counts: DataFrame | None = None) -> DataFrame:
-    """Forward ingest: tracked accounts' mature original posts not yet in the log, scored.
-
-    ``counts`` may carry precomputed readable reply counts (see ``readable_counts``).
-    """
+def forward_candidates(raw: DataFrame, log: DataFrame, accounts: DataFrame, params: Params) -> DataFrame:
+    """Tracked accounts' mature original posts not yet in the log, one row per post."""
     rows = mature_posts(tracked(raw, accounts).filter(is_original()), params)
     posts = consolidate_posts(rows, zero_counts=True)
-    unseen = posts.join(log.select("status_id"), "status_id", "left_anti")
-    return _score(unseen, counts if counts is not None else readable_counts(pages), params)
+    return posts.join(log.select("status_id"), "status_id", "left_anti")
 
 
-def backfill_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params,
-                   counts: DataFrame | None = None) -> DataFrame:
-    """Backfill: for tracked accounts already in the log, up to ``backfill_fetch`` posts at or
-    below the oldest logged post, of which the mature originals not yet logged are scored."""
+def backfill_candidates(raw: DataFrame, log: DataFrame, accounts: DataFrame, params: Params) -> DataFrame:
+    """For tracked accounts already in the log, up to ``backfill_fetch`` posts at or below the
+    oldest logged post; of those, the mature originals not yet logged, one row per post."""
     tracked_users = accounts.filter(F.col("toscrape") == 1).select("user").distinct()
     cursors = backfill_cursor(log).join(tracked_users, "user", "left_semi")
     pairs = account_posts(raw).join(cursors, "user", "inner").filter(id_num("status_id") <= F.col("cursor"))
     window = top_k(pairs, ["user"], [(id_num("status_id"), "desc")], params.backfill_fetch).select("status_id")
     rows = mature_posts(raw.join(window, "status_id", "left_semi").filter(is_original()), params)
     posts = consolidate_posts(rows, zero_counts=True)
-    unseen = posts.join(log.select("status_id"), "status_id", "left_anti")
-    return _score(unseen, counts if counts is not None else readable_counts(pages), params)
+    return posts.join(log.select("status_id"), "status_id", "left_anti")
+
+
+def candidate_counts(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """Latest reply counts of the candidate posts only; other pages are never parsed."""
+    return latest_reply_counts(pages.join(candidates.select("status_id"), "status_id", "left_semi"))
+
+
+def new_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params,
+              counts: DataFrame | None = None) -> DataFrame:
+    """Forward ingest: tracked accounts' mature original posts not yet in the log, scored.
+
+    ``counts`` may carry precomputed readable reply counts (see ``readable_counts``).
+    """
+    unseen = forward_candidates(raw, log, accounts, params)
+    if counts is None:
+        counts = candidate_counts(unseen, pages).filter(~F.col("failed")).select("status_id", "reply_count")
+    return _score(unseen, counts, params)
+
+
+def backfill_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params,
+                   counts: DataFrame | None = None) -> DataFrame:
+    """Backfill: older posts of logged accounts, scored (see ``backfill_candidates``)."""
+    unseen = backfill_candidates(raw, log, accounts, params)
+    if counts is None:
+        counts = candidate_counts(unseen, pages).filter(~F.col("failed")).select("status_id", "reply_count")
+    return _score(unseen, counts, params)
 
 
 def failed_counts(raw: DataFrame, pages: DataFrame, params: Params, latest: DataFrame | None = None) -> DataFrame:
@@ -113,25 +132,31 @@ def run_ingest(spark: SparkSession, raw: DataFrame, pages: DataFrame, log_paths:
                accounts: DataFrame, params: Params, out_dir: str, backfill: bool = False,
                previous_cursor: str | None = None) -> IngestResult:
     """Append this cycle's scored posts to the log and write the cursor snapshot
-    and the failed-count report under ``out_dir``.
+    and the failed-count report (this cycle's candidates per account) under
+    ``out_dir``.
 
     The log is its existing parts (``log_paths``) plus the folder
     ``appended``, which gets one partition per cycle, so earlier data is
     never copied.  Rerunning, or restarting after a stop, adds no post
     twice: the new rows are anti-joined against the log as it stands, and a
-    cycle's partition becomes visible only when its write commits.  Page
-    html is parsed once per cycle.  With ``previous_cursor`` the new cursor
+    cycle's partition becomes visible only when its write commits.  Only
+    the candidates' pages are parsed, once per cycle.  With ``previous_cursor`` the new cursor
     snapshot is that snapshot updated with this cycle's rows, instead of a
     pass over the whole log.
     """
     validate_timeline(raw)
     log = read_log(spark, log_paths, appended)
-    latest = latest_reply_counts(pages)
-    latest.write.mode("overwrite").parquet(f"{out_dir}/latest_reply_counts")
-    latest = spark.read.parquet(f"{out_dir}/latest_reply_counts")
+    find = backfill_candidates if backfill else forward_candidates
+    candidates = find(raw, log, accounts, params)
+    candidates.write.mode("overwrite").parquet(f"{out_dir}/candidates")
+    candidates = spark.read.parquet(f"{out_dir}/candidates")
+    latest = candidate_counts(candidates, pages)
+    report = candidates.join(latest.select("status_id", "failed"), "status_id", "left").groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.coalesce(F.col("failed"), F.lit(True))).alias("n_failed"),
+    ).select("user", "n_posts", "n_failed", (F.col("n_posts") - F.col("n_failed")).alias("n_scored"))
     counts = latest.filter(~F.col("failed")).select("status_id", "reply_count")
-    compute = backfill_posts if backfill else new_posts
-    rows = compute(raw, pages, log, accounts, params, counts=counts)
+    rows = _score(candidates, counts, params)
     kind = "backfill" if backfill else "forward"
     cycle = f"cycle={params.now.strftime('%Y%m%dT%H%M%S')}-{kind}-{uuid.uuid4().hex[:8]}"
     cycle_path = f"{appended}/{cycle}"
@@ -147,5 +172,5 @@ def run_ingest(spark: SparkSession, raw: DataFrame, pages: DataFrame, log_paths:
     cursor_path = f"{out_dir}/{'first_scrape' if backfill else 'last_scrape'}"
     cursor.write.mode("overwrite").parquet(cursor_path)
     report_path = f"{out_dir}/failed_counts"
-    failed_counts(raw, pages, params, latest=latest).write.mode("overwrite").parquet(report_path)
+    report.write.mode("overwrite").parquet(report_path)
     return IngestResult(new_rows, cycle_path, cursor_path, report_path)

@@ -31,3 +31,18 @@ def test_scan_prunes_columns(spark):
 def test_maturity_filter_reaches_scan(spark):
     text = plan_text(ingest.mature_posts(spark, str(data_root() / "sf0.001")))
     assert "PushedFilters: [IsNotNull(created_at), LessThanOrEqual(created_at" in text
+
+
+@pytest.mark.parametrize("job", [decisions.pick_winner, logs.last_scrape, logs.first_scrape,
+                                 ingest.worst_ratio_per_account, decisions.history_extremes],
+                         ids=lambda j: j.__name__)
+def test_per_account_selection_is_an_aggregate_not_a_window(spark, job):
+    text = plan_text(job(spark, str(data_root() / "sf0.001")))
+    assert "Window" not in text
+    assert "partial_max" in text
+
+
+def test_consolidation_reduces_before_the_shuffle(spark):
+    text = plan_text(ingest.timeline_initial(spark, str(data_root() / "sf0.001")))
+    exchange = text.index("Exchange hashpartitioning(status_id")
+    assert "partial_max" in text[exchange:]
