@@ -89,10 +89,25 @@ def top_k(
     order: Sequence[tuple[Column | str, str]],
     k: int,
     position: str | None = None,
+    salts: int = 64,
 ) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``; optionally their 1-based position."""
+    """The first ``k`` rows of each group in ``order``; optionally their 1-based position.
+
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark limits
+    each group on the mappers before the shuffle.  Above it, a first pass
+    keeps the ``k`` best rows of each group within each of ``salts``
+    hash slices, so a hot group is spread over many tasks, and a second
+    pass keeps the ``k`` best of at most ``k * salts`` rows per group.
+    """
     name = position or "_pos"
-    w = Window.partitionBy(*by).orderBy(*_sort_cols(order))
+    sort_cols = _sort_cols(order)
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold and salts > 1:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+        first = Window.partitionBy(*by, "_salt").orderBy(*sort_cols)
+        df = df.withColumn("_salt", salt).withColumn("_p1", F.row_number().over(first)).filter(
+            F.col("_p1") <= k).drop("_salt", "_p1")
+    w = Window.partitionBy(*by).orderBy(*sort_cols)
     out = df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
     return out if position else out.drop(name)
 

@@ -42,3 +42,11 @@ def test_best_row_and_top_k(spark):
     top = top_k(df, ["g"], [("v", "desc"), ("k", "asc")], 3, position="pos")
     want3 = df.withColumn("pos", F.row_number().over(w)).filter("pos <= 3")
     assert sorted(top.collect()) == sorted(want3.collect())
+
+
+def test_top_k_above_the_map_side_limit_is_salted_and_exact(spark):
+    df = hot_table(spark)
+    w = Window.partitionBy("g").orderBy(F.desc("v"), "k")
+    want = df.withColumn("pos", F.row_number().over(w)).filter("pos <= 1500")
+    got = top_k(df, ["g"], [("v", "desc"), ("k", "asc")], 1500, position="pos", salts=8)
+    assert sorted(got.collect()) == sorted(want.collect())
