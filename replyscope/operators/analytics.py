@@ -349,6 +349,27 @@ def head_foot(log: DataFrame, n: int = 3) -> DataFrame:
     return head.select(*LOG_COLS, "position").unionByName(foot.select(*LOG_COLS, "position")).distinct().select(*cols)
 
 
+def head_foot_all(log: DataFrame, n: int = 5) -> DataFrame:
+    """The first and last ``n`` distinct rows of the whole log in post order, with their position.
+
+    Each end is a global top-n (per-partition top-n merged once), so no
+    single task sorts the log.
+    """
+    rows = log.dropDuplicates()
+    order = HEAD_ORDER + [(c, "asc") for c in HEAD_TIES]
+    asc = [F.col(k) if isinstance(k, str) else k() for k, _ in order]
+    head = rows.orderBy(*[c.asc_nulls_last() for c in asc]).limit(n)
+    foot = rows.orderBy(*[c.desc_nulls_first() for c in asc]).limit(n)
+    size = rows.agg(F.count(F.lit(1)).alias("_size"))
+    head = head.withColumn("position", F.row_number().over(
+        Window.orderBy(*[c.asc_nulls_last() for c in asc])).cast("int"))
+    foot = _with_total(foot.withColumn("_from_end", F.row_number().over(
+        Window.orderBy(*[c.desc_nulls_first() for c in asc]))), size).withColumn(
+        "position", (F.col("_size") - F.col("_from_end") + 1).cast("int")).drop("_size", "_from_end")
+    cols = ["user", "status_id", "created_at", "timestamp_scrape", "reply_count", "ratio", "position"]
+    return head.select(*LOG_COLS, "position").unionByName(foot.select(*LOG_COLS, "position")).distinct().select(*cols)
+
+
 def head_foot_by_column(df: DataFrame, column: str, n: int = 5) -> DataFrame:
     """Rows whose ``column`` is at most ``n`` or above its maximum minus ``n``."""
     top = df.agg(F.max(column).alias("_max"))

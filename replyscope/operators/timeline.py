@@ -20,6 +20,12 @@ def conform_columns(raw: DataFrame) -> DataFrame:
     return df.select(*[c for c in TIMELINE_COLS if c in df.columns])
 
 
+def reorder_columns(df: DataFrame, first: list[str] | None = None) -> DataFrame:
+    """Move the known columns (present ones, in order) to the front and keep the rest after them."""
+    known = [c for c in (first or TIMELINE_COLS) if c in df.columns]
+    return df.select(*known, *[c for c in df.columns if c not in known])
+
+
 def empty_timeline(spark) -> DataFrame:
     return spark.createDataFrame([], TIMELINE_SCHEMA)
 

@@ -50,3 +50,15 @@ def test_top_k_above_the_map_side_limit_is_salted_and_exact(spark):
     want = df.withColumn("pos", F.row_number().over(w)).filter("pos <= 1500")
     got = top_k(df, ["g"], [("v", "desc"), ("k", "asc")], 1500, position="pos", salts=8)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_head_foot_of_whole_log_and_reordering(spark):
+    from replyscope.operators.analytics import head_foot_all
+    from replyscope.operators.timeline import reorder_columns
+    from tests.helpers import ago, log_df, log_row
+
+    rows = [log_row(status_id=str(100 + i), created_at=ago(hours=500 - i)) for i in range(12)]
+    out = sorted((r.position, r.status_id) for r in head_foot_all(log_df(spark, rows + rows[:2]), 5).collect())
+    assert out == [(i + 1, str(100 + i)) for i in range(5)] + [(i + 1, str(100 + i)) for i in range(7, 12)]
+    df = log_df(spark, rows[:1]).select("ratio", "text", "user", "status_id")
+    assert reorder_columns(df).columns == ["user", "status_id", "text", "ratio"]
