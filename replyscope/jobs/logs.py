@@ -116,10 +116,17 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_report(spark, tables)
 
 
-def check_log_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking each of the seven decision-state rules (warnings only here)."""
-    log = Tables(spark, data_dir).score_log
-    return quality.log_invariants(log)
+def check_log_invariants(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Rows breaking each of the seven decision-state rules.
+
+    Broken rules are logged as warnings, or raise when ``fail`` is set
+    (rule 3, a filled ``status_id_post``, only ever warns).  The seven-row
+    report is computed once and returned.
+    """
+    report = quality.log_invariants(Tables(spark, data_dir).score_log)
+    rows = report.collect()
+    quality.act_on_invariants([r.asDict() for r in rows], warn_only=(3,), fail=fail)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:

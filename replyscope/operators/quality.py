@@ -78,6 +78,12 @@ def log_invariants(log: DataFrame) -> DataFrame:
 def enforce_log_invariants(log: DataFrame, warn_only: Sequence[int] = (3,), fail: bool = True) -> list[dict]:
     """Raise (or warn) on broken rules; rules in ``warn_only`` only warn."""
     report = [r.asDict() for r in log_invariants(log).collect()]
+    act_on_invariants(report, warn_only, fail)
+    return report
+
+
+def act_on_invariants(report: list[dict], warn_only: Sequence[int] = (3,), fail: bool = True) -> None:
+    """Raise for the first broken rule outside ``warn_only`` when ``fail``; warn for the others."""
     for r in report:
         if r["ok"]:
             continue
@@ -85,7 +91,6 @@ def enforce_log_invariants(log: DataFrame, warn_only: Sequence[int] = (3,), fail
         if fail and r["rule"] not in warn_only:
             raise CheckFailed(msg)
         _logger.warning(msg)
-    return report
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
