@@ -58,9 +58,46 @@ def _split(v: float) -> tuple[float, float]:
     return hi, v - hi
 
 
-def decimal_text(c, digits: int) -> Column:
-    """A double as fixed-point text, rounded like C's printf: on the exact binary
-    value, with exact halves to even.
+def _double(v: float) -> str:
+    return f"CAST('{v!r}' AS DOUBLE)"
+
+
+def decimal_text_sql(name: str, digits: int) -> str:
+    """SQL text of ``decimal_text`` for the column ``name``."""
+    x = f"`{name}`"
+    pattern = "0." + "0" * digits if digits > 0 else "0"
+    scale = float(10 ** (digits + 1))
+    c_hi, c_lo = _split(scale)
+    ax = f"abs({x})"
+    scaled = f"(CAST({ax} AS DECIMAL(38,18)) * CAST({10 ** (digits + 1)} AS DECIMAL(20,0)))"
+    tie = f"floor({scaled})"
+    is_tie = f"({ax} > 0 AND {ax} < {_double(1e11)} AND {scaled} = {tie} AND pmod({tie}, 10) = 5)"
+    product = f"({ax} * {_double(scale)})"
+    t = f"({ax} * {_double(_SPLITTER)})"
+    x_hi = f"({t} - ({t} - {ax}))"
+    x_lo = f"({ax} - {x_hi})"
+    error = (f"((({x_hi} * {_double(c_hi)} - {product}) + {x_hi} * {_double(c_lo)} + {x_lo} * {_double(c_hi)})"
+             f" + {x_lo} * {_double(c_lo)})")
+    side = f"(({product} - CAST({tie} AS DOUBLE)) + {error})"
+    kept = f"CAST(floor({tie} / 10) AS DECIMAL(38,0))"
+    unit = f"CAST({10 ** digits} AS DECIMAL(20,0))"
+    sign = f"CASE WHEN {x} < 0 THEN '-' ELSE '' END"
+    up = f"concat({sign}, format_number(CAST(({kept} + 1) / {unit} AS DECIMAL(38,18)), '{pattern}'))"
+    down = f"concat({sign}, format_number(CAST({kept} / {unit} AS DECIMAL(38,18)), '{pattern}'))"
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'NA' "
+        f"WHEN {x} = CAST('Infinity' AS DOUBLE) THEN 'Inf' "
+        f"WHEN {x} = CAST('-Infinity' AS DOUBLE) THEN '-Inf' "
+        f"WHEN isnan({x}) THEN 'NaN' "
+        f"WHEN {is_tie} AND {side} > 0 THEN {up} "
+        f"WHEN {is_tie} AND {side} < 0 THEN {down} "
+        f"ELSE format_number({x}, '{pattern}') END"
+    )
+
+
+def decimal_text(name: str, digits: int) -> Column:
+    """A double column as fixed-point text, rounded like C's printf: on the
+    exact binary value, with exact halves to even.
 
     So 0.0625 gives 0.062, 0.0005 gives 0.001 and 2.675 gives 2.67 at the
     matching precision.  Java's ``DecimalFormat`` rounds the shortest decimal
@@ -68,38 +105,10 @@ def decimal_text(c, digits: int) -> Column:
     at the next digit.  Only then is the exact binary value compared with the
     tie: ``x * 10^(digits+1)`` is formed exactly as a double plus its rounding
     error (Dekker's product), so the sign of ``x * 10^(digits+1) - tie`` is
-    exact.  Infinity prints as ``Inf``.
+    exact.  Infinity prints as ``Inf``.  Built as one SQL expression, so the
+    whole expression costs a single call to the JVM.
     """
-    x = _col(c)
-    pattern = "0." + "0" * digits if digits > 0 else "0"
-    base = F.call_function("format_number", x, F.lit(pattern))
-    ax = F.abs(x)
-    scale = float(10 ** (digits + 1))
-    shortest = ax.cast("decimal(38,18)")
-    scaled = shortest * F.lit(10 ** (digits + 1)).cast("decimal(20,0)")
-    tie_int = F.floor(scaled)
-    is_tie = (ax > 0) & (ax < 1e11) & (scaled == tie_int) & (F.pmod(tie_int, F.lit(10)) == 5)
-    c_hi, c_lo = _split(scale)
-    product = ax * F.lit(scale)
-    t = ax * F.lit(_SPLITTER)
-    x_hi = t - (t - ax)
-    x_lo = ax - x_hi
-    error = ((x_hi * F.lit(c_hi) - product) + x_hi * F.lit(c_lo) + x_lo * F.lit(c_hi)) + x_lo * F.lit(c_lo)
-    side = (product - tie_int.cast("double")) + error
-    kept = F.floor(tie_int / F.lit(10)).cast("decimal(38,0)")
-    this_digit = F.lit(10**digits).cast("decimal(20,0)")
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    up = F.concat(sign, F.call_function("format_number", ((kept + 1) / this_digit).cast("decimal(38,18)"), F.lit(pattern)))
-    down = F.concat(sign, F.call_function("format_number", (kept / this_digit).cast("decimal(38,18)"), F.lit(pattern)))
-    return (
-        F.when(x.isNull(), F.lit("NA"))
-        .when(x == float("inf"), F.lit("Inf"))
-        .when(x == float("-inf"), F.lit("-Inf"))
-        .when(F.isnan(x), F.lit("NaN"))
-        .when(is_tie & (side > 0), up)
-        .when(is_tie & (side < 0), down)
-        .otherwise(base)
-    )
+    return F.expr(decimal_text_sql(name, digits))
 
 
 def utc_wall_clock(c, zone: str = "UTC") -> Column:

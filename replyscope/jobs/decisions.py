@@ -112,7 +112,13 @@ def action_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = new_run_dir(spark, "outbox")
     rows = t.score_log.dropDuplicates()
-    plan.account_plan(rows, t.accounts, t.account_info, None, DEFAULT).write.parquet(f"{out}/account_plan")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    plan.account_plan(rows, t.accounts, t.account_info, None, DEFAULT, materialize=store).write.parquet(
+        f"{out}/account_plan")
     stored = spark.read.parquet(f"{out}/account_plan")
     outbox = ops.action_outbox(stored.select("user", "status_id", "text_post", "too_long"), DEFAULT)
     outbox.write.mode("overwrite").partitionBy("action").parquet(f"{out}/outbox")

@@ -129,10 +129,12 @@ def profile_wide(long: DataFrame) -> DataFrame:
         F.first("value")).select("user", "hour_between", *PROFILE_METRICS, "ratio")
 
 
-def _round(c: Column, digits: int) -> Column:
+def _round(name: str, digits: int) -> Column:
+    """Round halves to even on the exact binary value; infinities and null stay."""
+    c = F.col(name)
     inf = (c == float("inf")) | (c == float("-inf"))
     return F.when(c.isNull(), F.lit(None).cast("double")).when(inf, c).otherwise(
-        decimal_text(c, digits).try_cast("double"))
+        decimal_text(name, digits).try_cast("double"))
 
 
 def account_leaderboard(profile: DataFrame, only_above_one: bool = False, descending: bool = True) -> DataFrame:
@@ -141,9 +143,9 @@ def account_leaderboard(profile: DataFrame, only_above_one: bool = False, descen
     ranked = rank_within(profile, [], order)
     out = ranked.select(
         "user", "rank",
-        _round(F.col("ratio"), 5).alias("ratio"),
-        _round(F.col("hour_between"), 1).alias("hour_between"),
-        *[_round(F.col(m), 0).alias(m) for m in PROFILE_METRICS],
+        _round("ratio", 5).alias("ratio"),
+        _round("hour_between", 1).alias("hour_between"),
+        *[_round(m, 0).alias(m) for m in PROFILE_METRICS],
     )
     return out.filter(F.col("ratio") > 1) if only_above_one else out
 

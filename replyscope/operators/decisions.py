@@ -241,9 +241,9 @@ def compose_message(kinds: DataFrame, params: Params) -> DataFrame:
 
     parts = kinds.select(
         "user", "status_id", "ratio", "kind",
-        decimal_text(F.col("ratio"), 3).alias("_r"),
-        decimal_text(F.col("record_ratio"), 2).alias("_rec"),
-        decimal_text(F.col("prev_ratio"), 3).alias("_prev"),
+        decimal_text("ratio", 3).alias("_r"),
+        decimal_text("record_ratio", 2).alias("_rec"),
+        decimal_text("prev_ratio", 3).alias("_prev"),
         when_text("record_time").alias("_rt"),
         when_text("prev_time").alias("_pt"),
     )

@@ -40,20 +40,27 @@ def _keep(df: DataFrame, name: str) -> DataFrame:
 
 
 def account_plan(rows: DataFrame, accounts: DataFrame, account_info: DataFrame, receipts: DataFrame | None,
-                 params: Params, as_written: bool = False) -> DataFrame:
+                 params: Params, as_written: bool = False, materialize=None) -> DataFrame:
     """One row per gated account: follower count, winner columns, message and
-    whether it may be delivered (not too long, no failed delivery)."""
+    whether it may be delivered (not too long, no failed delivery).
+
+    ``materialize(df, name)`` may store the eligible rows and the message
+    kinds, so that each later step plans and runs a small query.
+    """
+    keep = materialize or _keep
     pending, gate = gated_accounts(rows, accounts, account_info, params)
-    eligible = eligible_rows(pending, gate, params)
+    eligible = keep(eligible_rows(pending, gate, params), "eligible")
     winners = pick_winner(eligible.select(*LOG_COLS))
-    messages = compose_message(message_kind(rows, winners, params, as_written), params)
+    kinds = keep(message_kind(rows, winners, params, as_written), "message_kinds")
+    messages = compose_message(kinds, params)
     if receipts is not None:
         failed = receipts.filter(F.col("status_id_post") == NOT_POSTED).select("status_id").distinct()
         messages = messages.join(failed.withColumn("_failed", F.lit(True)), "status_id", "left")
     else:
         messages = messages.withColumn("_failed", F.lit(None).cast("boolean"))
     w_cols = [c for c in LOG_COLS if c not in ("user", "status_id", "ratio")]
-    return gate.join(messages, "user", "inner").join(
+    followers = eligible.select("user", "followers_count").distinct()
+    return followers.join(messages, "user", "inner").join(
         winners.select("user", *[F.col(c).alias(f"_w_{c}") for c in w_cols]), "user", "inner"
     ).withColumn("deliver", ~F.col("too_long") & F.col("_failed").isNull()).drop("_failed")
 
@@ -97,7 +104,10 @@ def decide(log: DataFrame, accounts: DataFrame, account_info: DataFrame, receipt
     may store the small per-account plan so that it is computed once.
     """
     rows = log.dropDuplicates()
-    plan = materialize(account_plan(rows, accounts, account_info, receipts, params, as_written), "account_plan")
+    plan = materialize(
+        account_plan(rows, accounts, account_info, receipts, params, as_written,
+                     materialize=None if materialize is _keep else materialize),
+        "account_plan")
     messages = plan.select("user", "status_id", "ratio", "kind", "text_post", "too_long")
     outbox = action_outbox(plan.filter(F.col("deliver")).select("user", "status_id", "text_post", "too_long"), params)
     if not params.post:

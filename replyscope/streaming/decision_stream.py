@@ -33,6 +33,8 @@ class DecisionStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(self._part("arrived", batch_id))
+        batch = spark.read.schema(LOG_SCHEMA).parquet(self._part("arrived", batch_id))
         prev = self._part("log", batch_id - 1)
         if batch_id > 0 and _exists(spark, prev):
             log = spark.read.schema(LOG_SCHEMA).parquet(prev)

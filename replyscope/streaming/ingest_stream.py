@@ -7,7 +7,8 @@ reply count, and writes
 
 * ``scored/batch_id=N``: the newly scored rows, in pending state;
 * ``backlog/batch_id=N``: observations of posts still waiting;
-* ``clock/batch_id=N``: the batch's clock.
+* ``clock/batch_id=N``: the batch's clock;
+* ``arrived/batch_id=N``: the batch as it arrived, read once from the stream.
 
 Outputs are keyed by batch id and overwritten on replay, and batch N reads
 only the outputs of batches before N, so a restart from the checkpoint
@@ -61,6 +62,8 @@ class IngestStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(self._part("arrived", batch_id))
+        batch = spark.read.schema(RAW_TIMELINE_SCHEMA).parquet(self._part("arrived", batch_id))
         clock_schema = "now timestamp"
         prev_clock = self._previous(spark, "clock", batch_id, clock_schema)
         now = batch.select("fetched_at").unionByName(prev_clock.select(F.col("now").alias("fetched_at"))).agg(
