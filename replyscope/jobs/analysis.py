@@ -72,6 +72,11 @@ def reply_time_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reply_time_density(Tables(spark, data_dir).timeline)
 
 
+def account_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and week: posts, infinite ratios, and mean and maximum finite ratio."""
+    return ops.account_ratio_trend(Tables(spark, data_dir).score_log)
+
+
 def column_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's counts as shares of its account's totals."""
     return ops.column_share(Tables(spark, data_dir).score_log)
@@ -233,3 +238,15 @@ p AS (
 SELECT "user", status_id, created_at, timestamp_scrape, reply_count, ratio, CAST(position AS INTEGER) AS position
 FROM p WHERE position <= 3 OR position > size - 3
 """
+
+ACCOUNT_RATIO_TREND_SQL = """
+WITH latest AS (
+  SELECT "user", created_at, ratio FROM score_log WHERE ratio IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY timestamp_scrape DESC, reply_count DESC,
+    "user" DESC, created_at DESC, ratio DESC) = 1)
+SELECT "user", date_trunc('week', timezone('UTC', created_at)) AS week, count(*) AS n_posts,
+  count(*) FILTER (WHERE isinf(ratio)) AS n_infinite,
+  avg(ratio) FILTER (WHERE NOT isinf(ratio)) AS mean_ratio,
+  max(ratio) FILTER (WHERE NOT isinf(ratio)) AS max_ratio
+FROM latest GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replyscope.functions import status_num, decimal_text, guarded_ratio, id_num
+from replyscope.functions import decimal_text, guarded_ratio, id_num, status_num, utc_wall_clock
 from replyscope.operators.decisions import reach_flags
 from replyscope.operators.ranking import best_row, rank_within, top_k
 from replyscope.schemas import LOG_COLS
@@ -292,6 +292,26 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
     ).select(F.col("grid_index").cast("int"), "x", "density")
 
 
+def account_ratio_trend(log: DataFrame) -> DataFrame:
+    """Per account and UTC week (Monday start) of posting: logged posts, posts with an
+    infinite ratio, and the mean and maximum of the finite ratios.
+
+    Each post counts once, by its latest observation (latest run stamp, then
+    most replies), so repeated scoring of a post does not weigh it twice.
+    One partial aggregate per key.
+    """
+    latest = best_row(log.filter(F.col("ratio").isNotNull()), ["status_id"],
+                      [("timestamp_scrape", "desc"), ("reply_count", "desc")], ["user", "created_at", "ratio"])
+    week = F.date_trunc("week", utc_wall_clock(F.col("created_at")))
+    finite = F.when(F.col("ratio") != float("inf"), F.col("ratio"))
+    return latest.groupBy("user", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("ratio") == float("inf")).alias("n_infinite"),
+        F.avg(finite).alias("mean_ratio"),
+        F.max(finite).alias("max_ratio"),
+    )
+
+
 def column_share(log: DataFrame, columns: Sequence[str] = ("favorite_count", "retweet_count", "reply_count")) -> DataFrame:
     """Each row's counts as shares of the account's totals (nulls ignored; zero total gives null)."""
     totals = log.groupBy("user").agg(*[F.sum(c).alias(f"_sum_{c}") for c in columns])

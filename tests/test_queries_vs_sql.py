@@ -15,6 +15,7 @@ PAIRS = {
     "reach_share_pivot": (analysis.reach_share_pivot, analysis.REACH_SHARE_PIVOT_SQL),
     "share_histogram": (analysis.share_histogram, analysis.SHARE_HISTOGRAM_SQL),
     "account_profile": (analysis.account_profile, analysis.ACCOUNT_PROFILE_SQL),
+    "account_ratio_trend": (analysis.account_ratio_trend, analysis.ACCOUNT_RATIO_TREND_SQL),
     "profile_long_wide": (analysis.profile_long_wide, analysis.PROFILE_LONG_WIDE_SQL),
     "account_leaderboard": (analysis.account_leaderboard, analysis.ACCOUNT_LEADERBOARD_SQL),
     "metric_log_histogram": (analysis.metric_log_histogram, analysis.METRIC_LOG_HISTOGRAM_SQL),
