@@ -147,6 +147,11 @@ def merge_decisions(spark: SparkSession, data_dir: str, how: str = "left", verif
     return merged
 
 
+def pending_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: pending posts by age at run time, to size the announcement backlog."""
+    return ops.pending_backlog_age(Tables(spark, data_dir).score_log, DEFAULT)
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: announcement delivery attempts, failures and delivered posts."""
     t = Tables(spark, data_dir)
@@ -413,3 +418,17 @@ SELECT o."user", count(*) AS n_attempts, count(*) FILTER (WHERE r.status_id_post
   max(r.attempted_at) AS last_attempt_at
 FROM receipts r JOIN owners o ON r.status_id = o.status_id GROUP BY o."user"
 """
+
+PENDING_BACKLOG_AGE_SQL = """
+WITH p AS (
+  SELECT DISTINCT * FROM score_log WHERE considered = 0 AND posted = 0),
+a AS (SELECT "user", created_at,
+        (epoch_us(TIMESTAMPTZ '2024-06-01 00:00:00+00') - epoch_us(created_at)) / 3.6e9 AS h FROM p)
+SELECT "user", count(*) AS n_pending,
+  count(*) FILTER (WHERE h < 24) AS n_under_1d,
+  count(*) FILTER (WHERE h >= 24 AND h < 168) AS n_1d_to_7d,
+  count(*) FILTER (WHERE h >= 168 AND h < 720) AS n_7d_to_30d,
+  count(*) FILTER (WHERE h >= 720) AS n_over_30d,
+  min(created_at) AS oldest_pending_at
+FROM a GROUP BY "user"
+"""

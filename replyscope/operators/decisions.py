@@ -328,3 +328,23 @@ def delivery_report(log: DataFrame, receipts: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~failed, F.col("status_id"))).alias("n_delivered_posts"),
         F.max("attempted_at").alias("last_attempt_at"),
     )
+
+
+# Upper bounds in hours of the pending-age buckets, with their labels.
+AGE_BUCKETS = ((24, "under_1d"), (24 * 7, "1d_to_7d"), (24 * 30, "7d_to_30d"))
+
+
+def pending_backlog_age(log: DataFrame, params: Params) -> DataFrame:
+    """Per account: distinct pending rows by age of the post at run time.
+
+    Buckets are under one day, one to seven days, seven to thirty days and
+    older; the oldest pending post's creation time is given too.
+    """
+    pending = pending_posts(log).dropDuplicates()
+    age_h = (F.unix_micros(F.lit(params.now)) - F.unix_micros(F.col("created_at"))) / F.lit(3.6e9)
+    counts = [F.count_if(age_h < F.lit(float(AGE_BUCKETS[0][0]))).alias(f"n_{AGE_BUCKETS[0][1]}")]
+    for (lo, _), (hi, label) in zip(AGE_BUCKETS, AGE_BUCKETS[1:]):
+        counts.append(F.count_if((age_h >= F.lit(float(lo))) & (age_h < F.lit(float(hi)))).alias(f"n_{label}"))
+    counts.append(F.count_if(age_h >= F.lit(float(AGE_BUCKETS[-1][0]))).alias("n_over_30d"))
+    return pending.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_pending"), *counts, F.min("created_at").alias("oldest_pending_at"))

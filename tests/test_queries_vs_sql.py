@@ -25,6 +25,7 @@ PAIRS = {
     "top_post": (analysis.top_post, analysis.TOP_POST_SQL),
     "head_foot": (analysis.head_foot, analysis.HEAD_FOOT_SQL),
     "pending_posts": (decisions.pending_posts, decisions.PENDING_POSTS_SQL),
+    "pending_backlog_age": (decisions.pending_backlog_age, decisions.PENDING_BACKLOG_AGE_SQL),
     "accounts_to_scrape": (decisions.accounts_to_scrape, decisions.ACCOUNTS_TO_SCRAPE_SQL),
     "accounts_to_post": (decisions.accounts_to_post, decisions.ACCOUNTS_TO_POST_SQL),
     "attach_reach": (decisions.attach_reach, decisions.ATTACH_REACH_SQL),
