@@ -11,12 +11,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; known tables get their declared schema, so no
-    footer inference is needed and column pruning reaches the scan."""
+def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = False) -> DataFrame:
+    """Read one landed table with the schema its files carry.
+
+    The files' own schema is kept so that schema checks can see a missing
+    or retyped column (a declared schema would read a missing column as
+    nulls).  ``declared=True`` applies the declared schema instead, as
+    streaming sources require.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
+    if declared and schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 

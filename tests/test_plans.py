@@ -46,3 +46,16 @@ def test_consolidation_reduces_before_the_shuffle(spark):
     text = plan_text(ingest.timeline_initial(spark, str(data_root() / "sf0.001")))
     exchange = text.index("Exchange hashpartitioning(status_id")
     assert "partial_max" in text[exchange:]
+
+
+def test_schema_checks_see_a_missing_column(spark, scratch_dir):
+    from replyscope.jobs import logs as log_jobs
+    from replyscope.operators.quality import CheckFailed
+
+    src = data_root() / "sf0.001"
+    folder = f"{scratch_dir}/missing-column"
+    for name in ["timeline", "accounts", "account_info", "tones"]:
+        spark.read.parquet(str(src / f"{name}.parquet")).write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(str(src / "score_log.parquet")).drop("ratio").write.parquet(f"{folder}/score_log.parquet")
+    with pytest.raises(CheckFailed):
+        log_jobs.check_schema(spark, folder)
