@@ -152,6 +152,11 @@ def pending_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.pending_backlog_age(Tables(spark, data_dir).score_log, DEFAULT)
 
 
+def announcement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per announcing account: announcements and hours between successive ones."""
+    return ops.announcement_gaps(Tables(spark, data_dir).score_log)
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: announcement delivery attempts, failures and delivered posts."""
     t = Tables(spark, data_dir)
@@ -432,3 +437,16 @@ SELECT "user", count(*) AS n_pending,
   min(created_at) AS oldest_pending_at
 FROM a GROUP BY "user"
 """
+
+ANNOUNCEMENT_GAPS_SQL = """
+WITH a AS (
+  SELECT "user", status_id, min(timestamp_post) AS announced_at FROM score_log
+  WHERE posted = 1 AND timestamp_post IS NOT NULL GROUP BY ALL),
+g AS (
+  SELECT *, (epoch_us(announced_at) - epoch_us(lag(announced_at) OVER (PARTITION BY "user"
+      ORDER BY announced_at, CAST(status_id AS DECIMAL(20,0))))) / 3.6e9 AS gap_h
+  FROM a)
+SELECT "user", count(*) AS n_announcements, min(announced_at) AS first_at, max(announced_at) AS last_at,
+  avg(gap_h) AS mean_gap_hours, min(gap_h) AS min_gap_hours, max(gap_h) AS max_gap_hours
+FROM g GROUP BY "user"
+"""

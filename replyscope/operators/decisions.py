@@ -348,3 +348,27 @@ def pending_backlog_age(log: DataFrame, params: Params) -> DataFrame:
     counts.append(F.count_if(age_h >= F.lit(float(AGE_BUCKETS[-1][0]))).alias("n_over_30d"))
     return pending.groupBy("user").agg(
         F.count(F.lit(1)).alias("n_pending"), *counts, F.min("created_at").alias("oldest_pending_at"))
+
+
+def announcement_gaps(log: DataFrame) -> DataFrame:
+    """Per announcing account: announced posts and the hours between successive announcements.
+
+    Each announced post counts once, at its earliest announcement time.
+    The cooldown allows about one announcement per account per day, so the
+    per-account window below holds at most one row per day of history.
+    """
+    from pyspark.sql import Window
+
+    announced = log.filter((F.col("posted") == 1) & F.col("timestamp_post").isNotNull()).groupBy(
+        "user", "status_id").agg(F.min("timestamp_post").alias("at"))
+    w = Window.partitionBy("user").orderBy("at", id_num("status_id"))
+    gaps = announced.withColumn(
+        "gap_h", (F.unix_micros(F.col("at")) - F.unix_micros(F.lag("at").over(w))) / F.lit(3.6e9))
+    return gaps.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_announcements"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.avg("gap_h").alias("mean_gap_hours"),
+        F.min("gap_h").alias("min_gap_hours"),
+        F.max("gap_h").alias("max_gap_hours"),
+    )

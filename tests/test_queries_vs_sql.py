@@ -45,6 +45,7 @@ PAIRS = {
     "decision_cycle": (decisions.decision_cycle, decisions.DECISION_CYCLE_SQL),
     "daily_cycle": (decisions.daily_cycle, decisions.DAILY_CYCLE_SQL),
     "delivery_report": (decisions.delivery_report, decisions.DELIVERY_REPORT_SQL),
+    "announcement_gaps": (decisions.announcement_gaps, decisions.ANNOUNCEMENT_GAPS_SQL),
     "merge_decisions": (decisions.merge_decisions, decisions.MERGE_DECISIONS_SQL),
     "worst_ratio_per_account": (ingest.worst_ratio_per_account, ingest.WORST_RATIO_PER_ACCOUNT_SQL),
     "ingest_cycle": (ingest.ingest_cycle, ingest.INGEST_CYCLE_SQL),
