@@ -73,5 +73,5 @@ class Params:
 
 
 DEFAULT = Params()
-# The eligibility gates as the original bot behaves: a 23-row volume gate and no cooldown.
+# The strict-volume variant of the eligibility gates: a 23-row volume gate and no cooldown.
 AS_WRITTEN = Params(min_pending=23, cooldown_hours=0.0)

@@ -52,7 +52,7 @@ def eligible_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible_candidates_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gates as the original bot applied them: 23 pending rows and no cooldown."""
+    """The strict-volume variant of the gates: 23 pending rows and no cooldown."""
     t = Tables(spark, data_dir)
     return ops.eligible_candidates(t.score_log, t.accounts, t.account_info, AS_WRITTEN)
 
@@ -96,7 +96,7 @@ def compose_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compose_message_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The announcement text with the record low read from the highest row, as the original bot did."""
+    """The announcement text in the variant that reads the record low from the highest announced row."""
     log = Tables(spark, data_dir).score_log
     kinds = ops.message_kind(log, ops.pick_winner(ops.pending_posts(log)), DEFAULT, as_written=True)
     return ops.compose_message(kinds, DEFAULT)

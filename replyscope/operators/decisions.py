@@ -190,7 +190,7 @@ def message_kind(log: DataFrame, winners: DataFrame, params: Params, as_written:
     winner.  ``prev`` is the account's last-post row, or the latest
     announcement when that row is the winner.  Kinds, first match wins:
     first, encourage, low, high, lower, higher.  ``as_written`` reads the
-    record low from the highest row, as the original bot did.
+    record low from the highest announced row, the variant kept for comparison.
     """
     w = winners.select("user", F.col("status_id").alias("w_sid"), "status_id", "ratio")
     history = log.filter((F.col("posted") == 1) & F.col("ratio").isNotNull()).join(

@@ -1,9 +1,9 @@
 """Fetch windows over the landed timeline.
 
-The original bot asked a web API for each account's newest posts, for posts
-after its cursor, for older posts before its backfill cursor, for mentions,
-and for its own activity.  Here the timeline is landed, so each fetch is a
-join of the landed posts with per-account cursors, for all accounts at once.
+Each account's newest posts, its posts after its cursor, its older posts
+before its backfill cursor, its mentions, and the announcing account's own
+activity are read from the landed timeline: each fetch is a join of the
+landed posts with per-account cursors, for all accounts at once.
 """
 
 from __future__ import annotations
