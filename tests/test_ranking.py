@@ -62,3 +62,11 @@ def test_head_foot_of_whole_log_and_reordering(spark):
     assert out == [(i + 1, str(100 + i)) for i in range(5)] + [(i + 1, str(100 + i)) for i in range(7, 12)]
     df = log_df(spark, rows[:1]).select("ratio", "text", "user", "status_id")
     assert reorder_columns(df).columns == ["user", "status_id", "text", "ratio"]
+
+
+def test_head_foot_by_column_keeps_both_ends(spark):
+    from replyscope.operators.analytics import head_foot_by_column
+
+    df = spark.range(1, 21).withColumnRenamed("id", "c")
+    kept = sorted(r.c for r in head_foot_by_column(df, "c", 3).collect())
+    assert kept == [1, 2, 3, 18, 19, 20]
