@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,32 +29,55 @@ EPOCHS = 2
 POPULATION = 4
 CHILDREN = 12
 
-_MOST_WORDS = 300_000
+_MOST_WORDS = 400_000
+_CHARACTERS_AT_ONCE = 1_000_000
 _tokenizers: dict[str, tuple] = {}
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """A word without its last mark, and the mark. The tokenizer parts them too, and ignores case."""
+    mark = word[-1:] if word[-1:] in (".", ",", "!", "?") and word[-2:-1].isalpha() else ""
+    body = word[: len(word) - len(mark)]
+    return body.lower() if body.isascii() and "<" not in body else body, mark
+
+
 def token_bytes(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
     """Each text's token ids as little-endian 32-bit numbers.
 
     The tokenizer never joins words across white space, so ids are looked up by word. Words not
-    met before are encoded together; the table of known words is emptied when it is full.
+    met before are encoded together for many texts; the table of known words is emptied when it is
+    full.
     """
     if tokenizer_file not in _tokenizers:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks fill the cores already
         from tokenizers import Tokenizer
 
-        _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {"": b""}
+        _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
     tokenizer, known = _tokenizers[tokenizer_file]
-    for text in texts:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > _MOST_WORDS:
+
+    def look_up(split: list[list[str]]) -> Iterator[bytes]:
+        words = set().union(*split)
+        if len(known) + len(words) > _MOST_WORDS:
             known.clear()
-            new = list(set(words))
+        parts = {w: _parts(w) for w in words if w not in known}
+        new = list({p for pair in parts.values() for p in pair if p not in known})
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        yield b"".join(map(known.__getitem__, words))
+                known[word] = array("I", found.ids).tobytes()
+        for word, (body, mark) in parts.items():
+            known[word] = known[body] + known[mark]
+        for text in split:
+            yield b"".join(map(known.__getitem__, text))
+
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
+        size += len(text)
+        if size > _CHARACTERS_AT_ONCE:
+            yield from look_up(waiting)
+            waiting, size = [], 0
+    yield from look_up(waiting)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -127,7 +127,9 @@ def _refine_runs(runs: DataFrame) -> DataFrame:
     Of equal runs in a bucket that also holds others, one stays open, so that the others' windows can meet its own.
     """
     shared = runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("run").alias("least"), F.max("run").alias("most")).where("n > 1")
-    runs = runs.join(shared.select("bucket", (F.col("least") == F.col("most")).alias("alike")), "bucket")
+    # Stored, so that the join shuffles both sides anew and Spark can split a bucket that very many runs share.
+    shared = stored(shared.select("bucket", (F.col("least") == F.col("most")).alias("alike")), "repeat-shared")
+    runs = runs.join(shared, "bucket")
     runs = stored(runs.select("row", "low", "high", "run", "alike"), "repeat-buckets")
     mixed = runs.where("NOT alike")
     kinds = mixed.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("row", "low")).alias("first"))
