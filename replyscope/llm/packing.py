@@ -34,13 +34,6 @@ _CHARACTERS_AT_ONCE = 1_000_000
 _tokenizers: dict[str, tuple] = {}
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """A word without its last mark, and the mark. The tokenizer parts them too, and ignores case."""
-    mark = word[-1:] if word[-1:] in (".", ",", "!", "?") and word[-2:-1].isalpha() else ""
-    body = word[: len(word) - len(mark)]
-    return body.lower() if body.isascii() and "<" not in body else body, mark
-
-
 def token_bytes(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
     """Each text's token ids as little-endian 32-bit numbers.
 
@@ -59,14 +52,11 @@ def token_bytes(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
         words = set().union(*split)
         if len(known) + len(words) > _MOST_WORDS:
             known.clear()
-        parts = {w: _parts(w) for w in words if w not in known}
-        new = list({p for pair in parts.values() for p in pair if p not in known})
+        new = [w for w in words if w not in known]
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 known[word] = array("I", found.ids).tobytes()
-        for word, (body, mark) in parts.items():
-            known[word] = known[body] + known[mark]
         for text in split:
             yield b"".join(map(known.__getitem__, text))
 
