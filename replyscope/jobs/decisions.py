@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replyscope.config import AS_WRITTEN, DEFAULT, NOT_POSTED
+from replyscope.config import AS_WRITTEN, DEFAULT, NOT_POSTED, Params
 from replyscope.functions import id_num
 from replyscope.operators import decisions as ops
 from replyscope.operators import snapshots
@@ -14,7 +14,7 @@ from replyscope.operators.ranking import best_row
 from replyscope.plans import decide as plan
 from replyscope.plans import ingest as ingest_plan
 from replyscope.sources.tables import Tables, table_path
-from replyscope.workspace import new_run_dir
+from replyscope.workspace import RunRecord, new_run_dir, run_micros
 
 
 def pending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,17 +171,24 @@ def decision_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.log_path)
 
 
-def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled daily run: forward ingest, then one decision cycle over the grown log."""
-    t = Tables(spark, data_dir)
-    out = new_run_dir(spark, "daily")
-    base = [table_path(data_dir, "score_log")]
-    ingest_plan.run_ingest(spark, t.timeline, t.reply_pages, base, f"{out}/appended", t.accounts, DEFAULT,
-                           f"{out}/ingest")
-    grown = ingest_plan.read_log(spark, base, f"{out}/appended")
-    paths = plan.run_decision(spark, grown, t.accounts, t.account_info, t.receipts, DEFAULT, f"{out}/decision")
-    return spark.read.parquet(paths.log_path)
+def daily_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """The scheduled daily run: forward ingest, then one decision cycle over the grown log.
 
+    A day starts from the log that the day before left. A day that has run gives its log again
+    and announces nothing more.
+    """
+    t, runs = Tables(spark, data_dir), RunRecord(spark, "daily", data_dir)
+    finished, now = runs.finished(), run_micros(params.now)
+    if now not in finished:
+        out = new_run_dir(spark, "daily")
+        earlier = [folder for at, folder in finished.items() if at < now]
+        base = [f"{earlier[-1]}/decision/score_log" if earlier else table_path(data_dir, "score_log")]
+        ingest_plan.run_ingest(spark, t.timeline, t.reply_pages, base, f"{out}/appended", t.accounts, params, f"{out}/ingest")
+        grown = ingest_plan.read_log(spark, base, f"{out}/appended")
+        plan.run_decision(spark, grown, t.accounts, t.account_info, t.receipts, params, f"{out}/decision")
+        runs.record(params.now, out)
+        finished[now] = out
+    return spark.read.parquet(f"{finished[now]}/decision/score_log")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names, session zone UTC).

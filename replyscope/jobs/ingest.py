@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replyscope.config import DEFAULT
+from replyscope.config import DEFAULT, Params
 from replyscope.functions import id_num, scrape_stamp as stamp_expr
 from replyscope.operators import maintenance, scoring, timeline
 from replyscope.operators.ranking import best_row
@@ -13,7 +13,7 @@ from replyscope.plans import ingest as plan
 from replyscope.sources import cache, fetch, pages
 from replyscope.schemas import LOG_COLS
 from replyscope.sources.tables import Tables, table_path
-from replyscope.workspace import new_run_dir
+from replyscope.workspace import RunRecord, new_run_dir, run_micros
 
 
 def worst_ratio_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,22 +29,27 @@ def worst_ratio_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
                        scoring.stored_ratio().alias("ratio"))
 
 
-def ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ingest_once(spark: SparkSession, data_dir: str, label: str, params: Params, backfill: bool) -> DataFrame:
+    """Run one cycle over the landed log and what earlier runs appended; a finished run gives its rows again."""
+    t, runs = Tables(spark, data_dir), RunRecord(spark, label, data_dir)
+    finished, now = runs.finished(), run_micros(params.now)
+    if now not in finished:
+        out = new_run_dir(spark, label)
+        log = [table_path(data_dir, "score_log"), *(f"{folder}/appended" for at, folder in finished.items() if at < now)]
+        plan.run_ingest(spark, t.timeline, t.reply_pages, log, f"{out}/appended", t.accounts, params, out, backfill=backfill)
+        runs.record(params.now, out)
+        finished[now] = out
+    return spark.read.parquet(f"{finished[now]}/appended").select(*LOG_COLS)
+
+
+def ingest_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Forward ingest: score new mature original posts of tracked accounts and append them to the log."""
-    t = Tables(spark, data_dir)
-    out = new_run_dir(spark, "ingest")
-    result = plan.run_ingest(spark, t.timeline, t.reply_pages, [table_path(data_dir, "score_log")],
-                             f"{out}/appended", t.accounts, DEFAULT, out)
-    return result.new_rows.select(*LOG_COLS)
+    return _ingest_once(spark, data_dir, "ingest", params, backfill=False)
 
 
-def backfill_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Backfill ingest: score up to 100 older posts per logged account and append them."""
-    t = Tables(spark, data_dir)
-    out = new_run_dir(spark, "backfill")
-    result = plan.run_ingest(spark, t.timeline, t.reply_pages, [table_path(data_dir, "score_log")],
-                             f"{out}/appended", t.accounts, DEFAULT, out, backfill=True)
-    return result.new_rows.select(*LOG_COLS)
+    return _ingest_once(spark, data_dir, "backfill", params, backfill=True)
 
 
 def split_failed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +238,9 @@ WITH clock AS (SELECT max(fetched_at) AS now FROM timeline),
   AND NOT is_retweet AND reply_to_status_id IS NULL
   AND status_id NOT IN (SELECT status_id FROM score_log)
   AND created_at <= (SELECT now FROM clock) - INTERVAL 12 HOUR''', True)}, {PAGE_COUNTS_CTE},
-s AS (SELECT p.*, lp.reply_count FROM posts p JOIN latest_page lp ON p.status_id = lp.status_id
-      WHERE lp.reply_count <> -42)
+readable AS (SELECT status_id, reply_count FROM page_counts WHERE reply_count <> -42
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY fetched_at DESC, reply_count DESC) = 1),
+s AS (SELECT p.*, r.reply_count FROM posts p JOIN readable r ON p.status_id = r.status_id)
 SELECT {_TIMELINE}, reply_count, {_RATIO} AS ratio,
   (SELECT timezone('UTC', date_trunc('minute', timezone('UTC', now) + INTERVAL 30 SECOND) - INTERVAL 2 MINUTE)
    FROM clock) AS timestamp_scrape,

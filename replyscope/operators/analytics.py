@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replyscope.functions import decimal_text, guarded_ratio, id_num, status_num, utc_wall_clock
+from replyscope.functions import guarded_ratio, id_num, status_num, utc_wall_clock
 from replyscope.operators.decisions import reach_flags
 from replyscope.operators.ranking import best_row, rank_within, top_k
 from replyscope.schemas import LOG_COLS
@@ -129,23 +129,15 @@ def profile_wide(long: DataFrame) -> DataFrame:
         F.first("value")).select("user", "hour_between", *PROFILE_METRICS, "ratio")
 
 
-def _round(name: str, digits: int) -> Column:
-    """Round halves to even on the exact binary value; infinities and null stay."""
-    c = F.col(name)
-    inf = (c == float("inf")) | (c == float("-inf"))
-    return F.when(c.isNull(), F.lit(None).cast("double")).when(inf, c).otherwise(
-        decimal_text(name, digits).try_cast("double"))
-
-
 def account_leaderboard(profile: DataFrame, only_above_one: bool = False, descending: bool = True) -> DataFrame:
     """Accounts ranked by their reply ratio, with rounded display values."""
     order = [("ratio", "desc"), ("user", "asc")] if descending else [("ratio", "asc"), ("user", "desc")]
     ranked = rank_within(profile, [], order)
     out = ranked.select(
         "user", "rank",
-        _round("ratio", 5).alias("ratio"),
-        _round("hour_between", 1).alias("hour_between"),
-        *[_round(m, 0).alias(m) for m in PROFILE_METRICS],
+        F.bround("ratio", 5).alias("ratio"),
+        F.bround("hour_between", 1).alias("hour_between"),
+        *[F.bround(m, 0).alias(m) for m in PROFILE_METRICS],
     )
     return out.filter(F.col("ratio") > 1) if only_above_one else out
 
@@ -198,7 +190,7 @@ def cadence_trend_loess(points: DataFrame, grid_size: int = 80, span: float = 0.
     """Local quadratic fit evaluated directly at ``grid_size`` evenly spaced x values.
 
     At each grid value g the nearest ``floor(span * n)`` points define the
-    radius d; points get tricube weights ``(1 - (|x - g| / d)^3)^3`` and
+    radius d (points with equal x are counted together first); points get tricube weights ``(1 - (|x - g| / d)^3)^3`` and
     ``y = a + b (x - g) + c (x - g)^2`` is fitted by weighted least squares;
     the fit at g is ``a``.  Each point is paired with the fixed grid by an
     explode (no join), the radius comes from a per-grid-value rank, and the
@@ -206,15 +198,16 @@ def cadence_trend_loess(points: DataFrame, grid_size: int = 80, span: float = 0.
     """
     stats = points.agg(F.count(F.lit(1)).alias("_n"), F.min("x").alias("_lo"), F.max("x").alias("_hi"))
     step = F.when(F.col("_n") > 0, (F.col("_hi") - F.col("_lo")) / F.lit(grid_size - 1))
-    paired = _with_total(points, stats).select(
-        "x", "y", "_n", "_lo", step.alias("_step"),
+    alike = points.groupBy("x").agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("y"))
+    paired = _with_total(alike, stats).select(
+        "x", "c", "y", "_n", "_lo", step.alias("_step"),
         F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))).alias("grid_index"),
     ).withColumn("g", F.col("_lo") + F.col("grid_index") * F.col("_step")).withColumn(
         "u", F.col("x") - F.col("g")).withColumn("dist", F.abs(F.col("u")))
     q = F.floor(F.col("_n") * F.lit(span))
     near = paired.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("grid_index").orderBy("dist"))
-    ).withColumn("_in", F.col("_rn") <= q)
+        "_upto", F.sum("c").over(Window.partitionBy("grid_index").orderBy("dist").rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_in", F.col("_upto") - F.col("c") < q)
     radius = near.groupBy("grid_index").agg(
         F.max(F.when(F.col("_in"), F.col("dist"))).alias("d"),
         F.first("g").alias("g"),
@@ -222,10 +215,10 @@ def cadence_trend_loess(points: DataFrame, grid_size: int = 80, span: float = 0.
     weighted = near.join(radius.select("grid_index", "d"), "grid_index", "inner").withColumn(
         "w", F.when((F.col("d") > 0) & (F.col("dist") < F.col("d")),
                     F.pow(1 - F.pow(F.col("dist") / F.col("d"), 3), 3)).otherwise(F.lit(0.0)))
-    u, y, w = F.col("u"), F.col("y"), F.col("w")
+    u, y, w, c = F.col("u"), F.col("y"), F.col("w"), F.col("c")
     sums = weighted.groupBy("grid_index").agg(
-        F.sum(w).alias("s0"), F.sum(w * u).alias("s1"), F.sum(w * u * u).alias("s2"),
-        F.sum(w * u * u * u).alias("s3"), F.sum(w * u * u * u * u).alias("s4"),
+        F.sum(c * w).alias("s0"), F.sum(c * w * u).alias("s1"), F.sum(c * w * u * u).alias("s2"),
+        F.sum(c * w * u * u * u).alias("s3"), F.sum(c * w * u * u * u * u).alias("s4"),
         F.sum(w * y).alias("t0"), F.sum(w * u * y).alias("t1"), F.sum(w * u * u * y).alias("t2"),
         F.countDistinct(F.when(w > 0, F.col("x"))).alias("_dx"),
     )
@@ -249,7 +242,7 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
     replies = timeline.filter(F.col("reply_to_status_id").isNotNull()).groupBy("status_id").agg(
         F.max(F.struct("fetched_at", "created_at")).alias("_p"))
     xs0 = replies.select((F.unix_micros(F.col("_p.created_at")) / F.lit(1e6)).alias("x"))
-    ranked = rank_within(xs0, [], [("x", "asc")], rank_col="_i")
+    ranked = rank_within(xs0, [], [("x", "asc")], rank_col="_i", rank_type="long")
     xs = ranked.select("x")
     moments = xs.agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("x").alias("_s"),
                      F.min("x").alias("_lo"), F.max("x").alias("_hi"), F.first("x").alias("_x1"))

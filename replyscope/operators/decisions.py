@@ -122,10 +122,11 @@ def eligible_candidates(log: DataFrame, accounts: DataFrame, account_info: DataF
     return eligible_rows(pending, gate, params).select(*LOG_COLS)
 
 
-def pick_winner(candidates: DataFrame) -> DataFrame:
-    """Each account's highest-ratio candidate; Infinity is highest and the newest wins ties."""
+def pick_winner(candidates: DataFrame, lowest: bool = False) -> DataFrame:
+    """Each account's highest-ratio candidate, or its lowest; Infinity is highest and the newest wins ties."""
     scored = candidates.filter(F.col("ratio").isNotNull())
-    return best_row(scored, ["user"], WINNER_ORDER, [c for c in LOG_COLS if c != "user"]).select(*LOG_COLS)
+    order = [("ratio", "asc"), *WINNER_ORDER[1:]] if lowest else WINNER_ORDER
+    return best_row(scored, ["user"], order, [c for c in LOG_COLS if c != "user"]).select(*LOG_COLS)
 
 
 def _same_row(left_prefix: str, cols: Sequence[str]) -> Column:
@@ -162,13 +163,13 @@ def _history_aggregates(history: DataFrame) -> DataFrame:
     sid = id_num("status_id")
     return history.groupBy("user").agg(
         F.max(F.struct(F.col("ratio"), -created, -sid, -posted_at, F.col("timestamp_post").alias("t"))).alias("_hi"),
-        F.min(F.struct(F.col("ratio"), created, sid, posted_at, F.col("timestamp_post").alias("t"))).alias("_lo"),
+        F.max(F.struct((-F.col("ratio")).alias("r"), -created, -sid, -posted_at, F.col("timestamp_post").alias("t"))).alias("_lo"),
         F.max(F.struct(posted_at, sid, F.col("ratio").alias("r"), F.col("timestamp_post").alias("t"))).alias("_latest"),
         F.count(F.lit(1)).alias("n_history"),
     ).select(
         "user", "n_history",
         F.col("_hi.ratio").alias("hi_ratio"), F.col("_hi.t").alias("hi_time"),
-        F.col("_lo.ratio").alias("lo_ratio"), F.col("_lo.t").alias("lo_time"),
+        (-F.col("_lo.r")).alias("lo_ratio"), F.col("_lo.t").alias("lo_time"),
         F.col("_latest.r").alias("latest_ratio"), F.col("_latest.t").alias("latest_time"),
     )
 

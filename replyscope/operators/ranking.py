@@ -118,6 +118,7 @@ def rank_within(
     order: Sequence[tuple[Column | str, str]],
     rank_col: str = "rank",
     num_slices: int | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Every row with its 1-based position inside its group in ``order``."""
     spark = df.sparkSession
@@ -143,6 +144,6 @@ def rank_within(
         ),
     ).select("_slice", *by, "_offset")
     joined = local.join(offsets, on=["_slice", *by], how="inner")
-    return joined.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int")).drop(
+    return joined.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast(rank_type)).drop(
         "_slice", "_local", "_offset"
     )

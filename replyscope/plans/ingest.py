@@ -59,15 +59,20 @@ def backfill_candidates(raw: DataFrame, log: DataFrame, accounts: DataFrame, par
     tracked_users = accounts.filter(F.col("toscrape") == 1).select("user").distinct()
     cursors = backfill_cursor(log).join(tracked_users, "user", "left_semi")
     pairs = account_posts(raw).join(cursors, "user", "inner").filter(id_num("status_id") <= F.col("cursor"))
-    window = top_k(pairs, ["user"], [(id_num("status_id"), "desc")], params.backfill_fetch).select("status_id")
+    window = top_k(pairs, ["user"], [(id_num("status_id"), "desc")], params.backfill_fetch)
+    window = window.groupBy("status_id").agg(F.max("user").alias("user"))
     rows = mature_posts(raw.join(window, "status_id", "left_semi").filter(is_original()), params)
-    posts = consolidate_posts(rows, zero_counts=True)
+    posts = consolidate_posts(rows, zero_counts=True).drop("user").join(window, "status_id")
     return posts.join(log.select("status_id"), "status_id", "left_anti")
 
 
 def candidate_counts(candidates: DataFrame, pages: DataFrame) -> DataFrame:
-    """Latest reply counts of the candidate posts only; other pages are never parsed."""
-    return latest_reply_counts(pages.join(candidates.select("status_id"), "status_id", "left_semi"))
+    """Latest reply counts of the candidate posts (one row each).
+
+    Pages are parsed where they are read, so their markup is never shuffled. This is an inner join
+    because Spark would move a semi join below the parsing.
+    """
+    return latest_reply_counts(pages).join(candidates.select("status_id"), "status_id", "inner")
 
 
 def new_posts(raw: DataFrame, pages: DataFrame, log: DataFrame, accounts: DataFrame, params: Params,

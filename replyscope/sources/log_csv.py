@@ -120,16 +120,25 @@ def write_dimension_csv(df: DataFrame, path: str, mode: str = "overwrite") -> No
     ).csv(path)
 
 
-def read_accounts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the account dimension: strings exactly as written, empty fields null,
-    switches as integers, no null filled."""
+def read_dimension_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read a ``user``, ``user_info`` or ``tone`` dimension: strings exactly as written, empty
+    fields null, switches and counts as numbers, no null filled. Known columns come first."""
     raw = spark.read.options(**_READ).csv(path)
-    require_columns(raw, REQUIRED_COLUMNS["user"], "user")
+    required = REQUIRED_COLUMNS[kind]
+    require_columns(raw, required, kind)
     cols = []
     for name in raw.columns:
         c = F.when(F.col(name) != "", F.col(name))
         if name in ("toscrape", "topost"):
             c = c.try_cast("int")
+        elif name.endswith("_count"):
+            c = c.try_cast("long")
         cols.append(c.alias(name))
-    known = [f.name for f in ACCOUNTS_SCHEMA.fields if f.name in raw.columns]
+    order = [f.name for f in ACCOUNTS_SCHEMA.fields] if kind == "user" else required
+    known = [name for name in order if name in raw.columns]
     return raw.select(*cols).select(*known, *[c for c in raw.columns if c not in known])
+
+
+def read_accounts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the account dimension."""
+    return read_dimension_csv(spark, path, "user")

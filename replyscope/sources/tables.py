@@ -11,6 +11,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A pattern that matches the table alone. File streams take a single file only as a pattern."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = False) -> DataFrame:
     """Read one landed table with the schema its files carry.
 

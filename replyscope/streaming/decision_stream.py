@@ -9,11 +9,12 @@ replayed batch rewrites the same outputs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replyscope.config import Params
+from replyscope.config import UTC, Params
 from replyscope.plans.decide import decide
 from replyscope.schemas import BATCHED_LOG_SCHEMA, LOG_COLS, LOG_SCHEMA
 from replyscope.streaming.ingest_stream import _exists
@@ -44,12 +45,16 @@ class DecisionStream:
             log = spark.createDataFrame([], LOG_SCHEMA)
         grown = log.unionByName(batch.select(*LOG_COLS))
 
+        # The run time is the latest run stamp seen, so a later batch can announce again after the cooldown.
+        latest = grown.agg(F.unix_micros(F.max("timestamp_scrape"))).first()[0]
+        params = self.params if latest is None else self.params.with_(now=datetime.fromtimestamp(latest / 1e6, UTC))
+
         def store(df: DataFrame, name: str) -> DataFrame:
             path = self._part(name, batch_id)
             df.write.mode("overwrite").parquet(path)
             return spark.read.parquet(path)
 
-        d = decide(grown, self.accounts, self.account_info, self.receipts, self.params, materialize=store)
+        d = decide(grown, self.accounts, self.account_info, self.receipts, params, materialize=store)
         d.log.write.mode("overwrite").parquet(self._part("log", batch_id))
         d.outbox.write.mode("overwrite").parquet(self._part("outbox", batch_id))
 
@@ -67,12 +72,11 @@ class DecisionStream:
 
 
 def run_decision_stream(spark: SparkSession, source_dir: str, stream: DecisionStream, checkpoint: str,
-                        files_per_batch: int = 1, pattern: str = "*.parquet") -> DataFrame:
+                        files_per_batch: int = 1) -> DataFrame:
     """Process every available file of scored rows as a stream of decision cycles."""
     source = (
         spark.readStream.schema(LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )

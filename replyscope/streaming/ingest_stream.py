@@ -12,8 +12,8 @@ reply count, and writes
 
 Outputs are keyed by batch id and overwritten on replay, and batch N reads
 only the outputs of batches before N, so a restart from the checkpoint
-gives the same result.  The backlog holds only unscored posts, so a batch
-costs the size of the backlog, not of the history.
+gives the same result.  A batch parses every page and reads the ids scored
+so far, besides the backlog of unscored posts.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from replyscope.config import Params
 from replyscope.operators.scoring import init_log_state, stored_ratio, to_log_schema
 from replyscope.operators.timeline import consolidate_posts, is_original
 from replyscope.schemas import BATCHED_LOG_SCHEMA, LOG_SCHEMA, RAW_TIMELINE_SCHEMA, TIMELINE_COLS
-from replyscope.sources.pages import latest_reply_counts
+from replyscope.sources.pages import latest_readable_counts
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -87,8 +87,7 @@ class IngestStream:
         ready = pool.withColumn("_one", F.lit(1)).join(F.broadcast(clock), "_one", "inner").filter(
             F.col("created_at") <= F.col("now") - lag).drop("_one", "now")
         posts = consolidate_posts(ready, zero_counts=True)
-        counts = latest_reply_counts(self.pages).filter(~F.col("failed")).select("status_id", "reply_count")
-        scored = posts.join(counts, "status_id", "inner").withColumn("ratio", stored_ratio())
+        scored = posts.join(latest_readable_counts(self.pages), "status_id", "inner").withColumn("ratio", stored_ratio())
         timed = scored.select(*TIMELINE_COLS, "reply_count", "ratio").withColumn("_one", F.lit(1)).join(
             F.broadcast(clock), "_one", "inner").drop("_one")
         rows = to_log_schema(init_log_state(timed, self.params, run_time=F.col("now")))
@@ -105,12 +104,11 @@ class IngestStream:
 
 
 def run_ingest_stream(spark: SparkSession, source_dir: str, stream: IngestStream, checkpoint: str,
-                      files_per_batch: int = 1, pattern: str = "*.parquet") -> DataFrame:
+                      files_per_batch: int = 1) -> DataFrame:
     """Read landed timeline files as a stream in landing order and process every available batch."""
     source = (
         spark.readStream.schema(RAW_TIMELINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )

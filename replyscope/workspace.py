@@ -8,9 +8,13 @@ its own, so nothing is ever deleted or overwritten across runs.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
@@ -40,3 +44,37 @@ def materialize(df, label: str = "stage"):
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@dataclass
+class RunRecord:
+    """Which runs of a job over a data folder have finished, and where each wrote its tables.
+
+    A run is recorded last, so one that stopped halfway doesn't count and is done again in a fresh
+    folder. A finished run is never repeated: asking for it again gives what it wrote.
+    """
+
+    spark: SparkSession
+    label: str
+    data_dir: str
+
+    @property
+    def path(self) -> str:
+        return f"{output_root(self.spark)}/{self.label}-runs-{hashlib.sha256(self.data_dir.encode()).hexdigest()[:12]}"
+
+    def finished(self) -> dict[int, str]:
+        """Folder of each finished run by its run time, earliest first."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return {}
+        rows = self.spark.read.schema("run_micros long, folder string").parquet(self.path)
+        return dict(sorted((r["run_micros"], r["folder"]) for r in rows.groupBy("run_micros").agg(F.min("folder").alias("folder")).collect()))
+
+    def record(self, now: datetime, folder: str) -> None:
+        row = [(run_micros(now), folder)]
+        self.spark.createDataFrame(row, "run_micros long, folder string").coalesce(1).write.mode("append").parquet(self.path)
+
+
+def run_micros(now: datetime) -> int:
+    """A run time as microseconds since 1970."""
+    return round(now.timestamp() * 1_000_000)

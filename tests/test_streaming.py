@@ -48,7 +48,7 @@ def test_stream_ingest_stages_immature_and_unreadable_posts(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     land(spark, f"{folder}/landing", batches)
     stream = IngestStream(f"{folder}/out", pages, empty_log, accounts_df(spark, ["alice"]), DEFAULT)
-    out = run_ingest_stream(spark, f"{folder}/landing", stream, f"{folder}/ckpt", pattern="*.parquet")
+    out = run_ingest_stream(spark, f"{folder}/landing", stream, f"{folder}/ckpt")
     rows = {r.status_id: r for r in out.collect()}
     assert sorted(rows) == ["101", "102"]
     assert rows["102"].reply_count == 1200 and rows["102"].favorite_count == 10
