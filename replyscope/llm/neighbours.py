@@ -56,18 +56,26 @@ class Codes:
             estimate[:, at : at + 4096] = turned @ (2 * signs - 1).T
         estimate *= self.length / (self.agreement * np.sqrt(d))
         spread = np.sqrt(np.maximum(1 - self.agreement**2, 0) / max(d - 1, 1)) / self.agreement
-        error = DEVIATIONS * size[:, None] * (spread * self.length)[None, :] + 1e-5 * size[:, None] * self.length
+        error = DEVIATIONS * spread * self.length + 1e-5 * self.length
         estimate[ids[:, None] == self.ids[None, :]] = -np.inf
-        if n > k:
-            enough = np.partition(estimate - error, n - k - 1, axis=1)[:, n - k - 1]
-        else:
-            enough = np.full(len(queries), -np.inf)
-        q, v = np.nonzero((estimate + error >= enough[:, None]) & (estimate > -np.inf))
-        score = np.einsum("ij,ij->i", queries[q], self.vectors[v])
-        order = np.lexsort((self.ids[v], -score, q))
-        q, v, score = q[order], v[order], score[order]
-        top = np.arange(len(q)) - np.searchsorted(q, q) < k
-        return q[top], v[top], score[top]
+        found = []
+        for i, query in enumerate(queries):
+            guess = estimate[i]
+            # The exact products of the likeliest vectors set the bar that all others' upper bounds must reach.
+            likely = np.argpartition(guess, n - 4 * k)[n - 4 * k :] if n > 4 * k else np.arange(n)
+            likely = likely[guess[likely] > -np.inf]
+            score = self._products(likely, query)
+            bar = np.partition(score, len(score) - k)[len(score) - k] if len(score) >= k else -np.inf
+            v = np.flatnonzero((guess + size[i] * error >= bar) & (guess > -np.inf))
+            v = np.union1d(v, likely[score >= bar])
+            score = self._products(v, query)
+            best = np.lexsort((self.ids[v], -score))[:k]
+            found.append((np.full(len(best), i), v[best], score[best]))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _products(self, v: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact products, summed alike for every vector, so that copies tie."""
+        return np.einsum("ij,j->i", self.vectors[v], query)
 
 
 def _matrix(column: pa.Array, dimensions: int) -> np.ndarray:
