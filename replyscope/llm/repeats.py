@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from replyscope.llm.arrays import mix, text_bytes
-from replyscope.llm.storage import stored
+from replyscope.llm.storage import discard, stored
 
 WINDOW = 400
 _SHORT, _LONG = 16, 128
@@ -168,15 +168,16 @@ def _single_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
                 ids.append(Buckets(piece).window(np.repeat(begin, count) + step))
             rows, starts, ids = map(np.concatenate, (rows, starts, ids))
             order = np.argsort(ids, kind="stable")
-            rows, starts, ids = rows[order], starts[order], ids[order]
-            same = ids[1:] == ids[:-1]
-            repeated = np.r_[False, same] | np.r_[same, False]
-            settled = np.r_[False, same]
-            ids[settled] = mix(ids[settled] + np.arange(int(settled.sum()), dtype=np.uint64))
+            same = ids[order[1:]] == ids[order[:-1]]
+            repeated = np.zeros(len(ids), dtype=bool)
+            repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+            settled = order[1:][same]
+            ids[settled] = mix(ids[settled] + np.arange(len(settled), dtype=np.uint64))
             yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(starts, pa.int64()), pa.array(ids.view(np.int64)), pa.array(repeated)], ["row", "low", "id", "repeated"])
 
     spans = runs.where("NOT repeated").groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
-    windows = texts.join(spans, "row", "left").select("row", "text", "spans").mapInArrow(run, "row long, low long, id long, repeated boolean")
+    # The id comes along so that this shuffle of the texts is the one that the final cut needs, and is reused.
+    windows = texts.join(spans, "row", "left").select("row", "text", "spans", "id").mapInArrow(run, "row long, low long, id long, repeated boolean")
     met = F.count("*").over(Window.partitionBy("id")) > 1
     return windows.withColumn("repeated", F.col("repeated") | met).where("repeated").select("row", "low")
 
@@ -219,7 +220,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", who
                 yield pa.record_batch([part.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))], ["id", "kept", "removed"])
 
     texts = _identified(docs, key, text)
-    runs = stored(_refine_runs(stored(_runs(texts), "repeat-runs")), "repeat-places")
+    found = stored(_runs(texts), "repeat-runs")
+    runs = stored(_refine_runs(found), "repeat-places")
+    discard(found)
     starts = _single_windows(texts, runs).select("row", "low", F.col("low").alias("high"))
     spans = runs.where("repeated").select("row", "low", "high").union(starts).groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     places = ArrayType(StructType([StructField("low", LongType()), StructField("high", LongType())]))
