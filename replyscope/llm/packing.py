@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,45 +30,83 @@ EPOCHS = 2
 POPULATION = 4
 CHILDREN = 12
 
-_MOST_WORDS = 400_000
+_MOST_WORDS = 500_000
 _CHARACTERS_AT_ONCE = 1_000_000
-_tokenizers: dict[str, tuple] = {}
+#: Contractions, letters, single digits and punctuation of lower-case Latin-1 text.
+_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa00-9a-zªµºß-öø-ÿ²³¹¼½¾]+")
 
 
-def token_bytes(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
-    """Each text's token ids as little-endian 32-bit numbers.
+class Encoder:
+    """Token ids of texts as little-endian 32-bit numbers, looked up by word.
 
-    The tokenizer never joins words across white space, so ids are looked up by word. Words not
-    met before are encoded together for many texts; the table of known words is emptied when it is
-    full.
+    The tokenizer never joins words across white space. Many tokenizers also ignore case and split
+    letters, digits and punctuation apart. Then Latin-1 text is looked up by those parts, which
+    are far fewer than the words, and new parts need no further splitting. A full table is emptied.
     """
-    if tokenizer_file not in _tokenizers:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks fill the cores already
-        from tokenizers import Tokenizer
 
-        _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
-    tokenizer, known = _tokenizers[tokenizer_file]
-
-    def look_up(split: list[list[str]]) -> Iterator[bytes]:
+    def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks fill the cores already
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.by_word, self.by_part = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        self.by_part.normalizer = normalizers.Sequence([])
+        self.by_part.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.special = [t.content for t in self.by_word.get_added_tokens_decoder().values()]
+        sample = "It's THEY'LL x'y ('Twas) Été, NAÏVE... 1234.5% µm² ¿Qué? a_b@c.d \xa0 «Ça» 3×4÷2 ½"
+        self.latin = b"".join(self._latin([sample])) == array("I", self.by_word.encode(sample, add_special_tokens=False).ids).tobytes()
+
+    def _look_up(self, split: list[list[str]], encoder, table: dict[str, bytes]) -> Iterator[bytes]:
         words = set().union(*split)
-        if len(known) + len(words) > _MOST_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
+        if len(table) + len(words) > _MOST_WORDS:
+            table.clear()
+        new = [w for w in words if w not in table]
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
+            for word, found in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False)):
+                table[word] = array("I", found.ids).tobytes()
         for text in split:
-            yield b"".join(map(known.__getitem__, text))
-
-    waiting, size = [], 0
-    for text in texts:
-        waiting.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
-        size += len(text)
-        if size > _CHARACTERS_AT_ONCE:
-            yield from look_up(waiting)
-            waiting, size = [], 0
-    yield from look_up(waiting)
+            yield b"".join(map(table.__getitem__, text))
+
+    def _latin(self, texts: list[str]) -> Iterator[bytes]:
+        return self._look_up([_PARTS.findall(t.lower()) for t in texts], self.by_part, self.parts)
+
+    def _any(self, texts: list[str]) -> Iterator[bytes]:
+        return self._look_up([t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts], self.by_word, self.words)
+
+    def _is_latin(self, text: str) -> bool:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return False
+        return self.latin and not any(s in text for s in self.special)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        latin = [self._is_latin(t) for t in texts]
+        found = {True: self._latin([t for t, x in zip(texts, latin) if x]), False: self._any([t for t, x in zip(texts, latin) if not x])}
+        return (next(found[x]) for x in latin)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's token ids. Words not met before are encoded together for many texts."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size > _CHARACTERS_AT_ONCE:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
+
+
+_encoders: dict[str, Encoder] = {}
+
+
+def token_bytes(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
+    """Each text's token ids as little-endian 32-bit numbers."""
+    if tokenizer_file not in _encoders:
+        _encoders[tokenizer_file] = Encoder(tokenizer_file)
+    return _encoders[tokenizer_file].encode(texts)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -26,6 +26,8 @@ def test_ids_by_word_equal_ids_of_the_text():
     r = random.Random(2)
     pool = " \t\n'sdltermve<|>endoftext09.,!?éßñ́ͅ ΣσςİI-_"
     texts = [t or "" for t in ODD] + ["".join(r.choice(pool) for _ in range(r.randrange(1, 60))) for _ in range(600)]
+    latin = [c for c in map(chr, range(1, 256))] + list(" '' '' stdmrevl AZ")
+    texts += ["".join(r.choice(latin) for _ in range(r.randrange(1, 60))) for _ in range(3000)]
     found = token_bytes(texts, os.path.join(os.environ["TOKENIZER_DIR"], FILE))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILE))
     for text, ids in zip(texts, found):
