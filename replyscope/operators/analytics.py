@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replyscope.functions import guarded_ratio, id_num, status_num, utc_wall_clock
-from replyscope.operators.decisions import reach_flags
+from replyscope.operators.decisions import reach_fraction
 from replyscope.operators.ranking import best_row, rank_within, top_k
 from replyscope.schemas import LOG_COLS
 
@@ -39,17 +39,24 @@ def distinct_values(log: DataFrame, column: str = "user") -> DataFrame:
     return rank_within(values, [], [("value", "asc")]).select("value", "rank")
 
 
-def flagged_rows(log: DataFrame, account_info: DataFrame, threshold: float = 0.0001) -> DataFrame:
-    """Each log row's reach flag; rows whose fraction is null are dropped."""
-    return reach_flags(log, account_info, threshold).filter(F.col("ratio_den_exc").isNotNull())
+def flagged_counts(log: DataFrame, account_info: DataFrame, threshold: float = 0.0001) -> DataFrame:
+    """Log rows per account, engagement and reach flag; rows whose fraction is null are dropped.
+
+    Rows are counted before the follower counts are joined, so the rows of
+    a very active account never meet in one task.
+    """
+    engaged = log.groupBy("user", (F.col("favorite_count") + F.col("retweet_count")).alias("_den")).agg(
+        F.count(F.lit(1)).alias("n"))
+    reached = reach_fraction(F.col("_den"), F.col("followers_count")) >= F.lit(threshold)
+    return engaged.join(account_info.select("user", "followers_count"), "user", "left").select(
+        "user", reached.cast("int").alias("ratio_den_exc"), "n").filter(F.col("ratio_den_exc").isNotNull())
 
 
 def count_share(log: DataFrame, account_info: DataFrame, by: Sequence[str] = ("user", "ratio_den_exc"),
                 threshold: float = 0.0001) -> DataFrame:
-    """Rows per key as a share of all flagged rows (the grand total)."""
-    flagged = flagged_rows(log, account_info, threshold)
-    counts = flagged.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    total = flagged.agg(F.count(F.lit(1)).alias("_total"))
+    """Rows per account, reach flag or both as a share of all flagged rows (the grand total)."""
+    counts = flagged_counts(log, account_info, threshold).groupBy(*by).agg(F.sum("n").alias("n"))
+    total = counts.agg(F.sum("n").alias("_total"))
     return _with_total(counts, total).select(
         *by, "n", (F.col("n") / F.col("_total")).alias("frac"))
 
@@ -57,11 +64,11 @@ def count_share(log: DataFrame, account_info: DataFrame, by: Sequence[str] = ("u
 def reach_share_pivot(log: DataFrame, account_info: DataFrame, accounts: DataFrame,
                       threshold: float = 0.0001) -> DataFrame:
     """Each account's share of rows below and above the reach threshold, with its attributes."""
-    flagged = flagged_rows(log, account_info, threshold)
-    shares = flagged.groupBy("user").agg(
-        (F.count_if(F.col("ratio_den_exc") == 0) / F.count(F.lit(1))).alias("share_0"),
-        (F.count_if(F.col("ratio_den_exc") == 1) / F.count(F.lit(1))).alias("share_1"),
-    )
+    def share(flag: int) -> Column:
+        return F.sum(F.when(F.col("ratio_den_exc") == flag, F.col("n")).otherwise(0)) / F.sum("n")
+
+    shares = flagged_counts(log, account_info, threshold).groupBy("user").agg(
+        share(0).alias("share_0"), share(1).alias("share_1"))
     attrs = accounts.select("user", "employer", "category1", "category2", "user_tone", "audience_tone",
                             "toscrape", "topost")
     joined = shares.join(attrs, "user", "left")
@@ -241,11 +248,16 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
     """
     replies = timeline.filter(F.col("reply_to_status_id").isNotNull()).groupBy("status_id").agg(
         F.max(F.struct("fetched_at", "created_at")).alias("_p"))
-    xs0 = replies.select((F.unix_micros(F.col("_p.created_at")) / F.lit(1e6)).alias("x"))
-    ranked = rank_within(xs0, [], [("x", "asc")], rank_col="_i", rank_type="long")
-    xs = ranked.select("x")
-    moments = xs.agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("x").alias("_s"),
-                     F.min("x").alias("_lo"), F.max("x").alias("_hi"), F.first("x").alias("_x1"))
+    times = replies.groupBy((F.unix_micros(F.col("_p.created_at")) / F.lit(1e6)).alias("x")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    ranked = rank_within(times, [], [("x", "asc")], rank_col="_upto", rank_type="long", weight="_c")
+    known = F.sum(F.when(F.col("x").isNotNull(), F.col("_c")))
+    mean = ranked.agg((F.sum(F.col("x") * F.col("_c")) / known).alias("_mean"))
+    squares = F.sum(F.col("_c") * F.pow(F.col("x") - F.col("_mean"), 2))
+    moments = _with_total(ranked, mean).agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("_n"),
+        F.when(known > 1, F.sqrt(squares / (known - 1))).alias("_s"),
+        F.min("x").alias("_lo"), F.max("x").alias("_hi"), F.min("x").alias("_x1"))
 
     def quantile_parts(p: float) -> list[Column]:
         pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
@@ -255,13 +267,11 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
 
     def quantile(p: int) -> Column:
         lo, frac = F.col(f"_q{p}_lo"), F.col(f"_q{p}_f")
-        at_lo = F.max(F.when(F.col("_i") == lo, F.col("x")))
-        at_hi = F.max(F.when(F.col("_i") == lo + 1, F.col("x")))
+        at_lo = F.min(F.when(F.col("_upto") >= lo, F.col("x")))
+        at_hi = F.min(F.when(F.col("_upto") >= lo + 1, F.col("x")))
         return at_lo + F.first(frac) * (F.coalesce(at_hi, at_lo) - at_lo)
 
-    quart = pos.filter((F.col("_i") == F.col("_q25_lo")) | (F.col("_i") == F.col("_q25_lo") + 1)
-                       | (F.col("_i") == F.col("_q75_lo")) | (F.col("_i") == F.col("_q75_lo") + 1)).agg(
-        (quantile(75) - quantile(25)).alias("_iqr"))
+    quart = pos.agg((quantile(75) - quantile(25)).alias("_iqr"))
     bw_src = moments.withColumn("_one", F.lit(1)).join(quart.withColumn("_one", F.lit(1)), "_one", "left")
     lo_bw = F.least(F.col("_s"), F.col("_iqr") / F.lit(1.34))
     base = (F.when(F.coalesce(lo_bw, F.lit(0.0)) > 0, lo_bw)
@@ -270,9 +280,8 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
             .otherwise(F.lit(1.0)))
     params = bw_src.select("_n", "_lo", "_hi",
                            (F.lit(0.9) * base * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"))
-    weights = xs.groupBy("x").agg(F.count(F.lit(1)).alias("_c"))
     step = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / F.lit(grid_size - 1)).otherwise(F.lit(0.0))
-    grid = _with_total(weights, params.filter(F.col("_n") > 0)).select(
+    grid = _with_total(ranked.select("x", "_c"), params.filter(F.col("_n") > 0)).select(
         "x", "_c", "_n", "_h",
         F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))).alias("grid_index"),
         F.col("_lo"), step.alias("_step"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replyscope.config import MAX_MESSAGE_CHARS, NOT_POSTED, Params
@@ -86,19 +86,19 @@ def reach_flags(log: DataFrame, account_info: DataFrame, threshold: float = 0.00
 
 
 def gated_accounts(log: DataFrame, accounts: DataFrame, account_info: DataFrame, params: Params) -> tuple[DataFrame, DataFrame]:
-    """Pending rows of announceable accounts and the accounts that pass the gates.
+    """Pending rows and the announceable accounts that pass the gates.
 
     ``log`` must already be distinct.  An account passes with at least
-    ``min_pending`` pending rows (counted before the reach gate) and no
-    announcement within the cooldown.  Returns ``(pending, gate)`` where
-    ``gate`` has one row per passing account with its follower count
-    (accounts without profile facts drop out here).
+    ``min_pending`` pending rows (counted before the reach gate, and before
+    any join) and no announcement within the cooldown.  Returns
+    ``(pending, gate)`` where ``gate`` has one row per passing account with
+    its follower count (accounts without profile facts drop out here).
     """
     topost = accounts.filter(F.col("topost") == 1).select("user").distinct()
-    pending = pending_posts(log).join(topost, "user", "left_semi")
+    pending = pending_posts(log)
     volume = pending.groupBy("user").agg(F.count(F.lit(1)).alias("n_pending")).filter(
         F.col("n_pending") >= params.min_pending
-    )
+    ).join(topost, "user", "left_semi")
     recent = log.filter(
         (F.col("posted") == 1) & (F.col("timestamp_post") > F.lit(params.cooldown_cutoff))
     ).select("user").distinct()
@@ -194,9 +194,9 @@ def message_kind(log: DataFrame, winners: DataFrame, params: Params, as_written:
     record low from the highest announced row, the variant kept for comparison.
     """
     w = winners.select("user", F.col("status_id").alias("w_sid"), "status_id", "ratio")
-    history = log.filter((F.col("posted") == 1) & F.col("ratio").isNotNull()).join(
-        w.select("user", "w_sid"), "user", "inner"
-    ).filter(F.col("status_id") != F.col("w_sid"))
+    # Joined by account and post, so that an account's history is spread over many tasks.
+    history = log.filter((F.col("posted") == 1) & F.col("ratio").isNotNull() & F.col("status_id").isNotNull()).join(
+        w.select("user", "status_id"), ["user", "status_id"], "left_anti")
     ext = _history_aggregates(history)
     lp = last_post(log).select("user", F.col("status_id").alias("lp_sid"), F.col("ratio").alias("lp_ratio"),
                                F.col("timestamp_post").alias("lp_time"))
@@ -209,7 +209,7 @@ def message_kind(log: DataFrame, winners: DataFrame, params: Params, as_written:
     lo = F.col("hi_ratio") if as_written else F.col("lo_ratio")
     r = F.col("ratio")
     kind = (
-        F.when(F.coalesce(F.col("n_history"), F.lit(0)) == 0, F.lit("first"))
+        F.when(F.col("w_sid").isNull() | F.col("n_history").isNull(), F.lit("first"))
         .when(r < params.ratio_good_ceiling, F.lit("encourage"))
         .when(r < lo, F.lit("low"))
         .when(r > F.col("hi_ratio"), F.lit("high"))
@@ -355,21 +355,23 @@ def announcement_gaps(log: DataFrame) -> DataFrame:
     """Per announcing account: announced posts and the hours between successive announcements.
 
     Each announced post counts once, at its earliest announcement time.
-    The cooldown allows about one announcement per account per day, so the
-    per-account window below holds at most one row per day of history.
+    Gaps are taken within each day first, then between an account's days,
+    so no task sorts all announcements of an account.
     """
-    from pyspark.sql import Window
+
+    def hours(later: Column, earlier: Column) -> Column:
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3.6e9)
 
     announced = log.filter((F.col("posted") == 1) & F.col("timestamp_post").isNotNull()).groupBy(
-        "user", "status_id").agg(F.min("timestamp_post").alias("at"))
-    w = Window.partitionBy("user").orderBy("at", id_num("status_id"))
-    gaps = announced.withColumn(
-        "gap_h", (F.unix_micros(F.col("at")) - F.unix_micros(F.lag("at").over(w))) / F.lit(3.6e9))
-    return gaps.groupBy("user").agg(
-        F.count(F.lit(1)).alias("n_announcements"),
-        F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
-        F.avg("gap_h").alias("mean_gap_hours"),
-        F.min("gap_h").alias("min_gap_hours"),
-        F.max("gap_h").alias("max_gap_hours"),
-    )
+        "user", "status_id").agg(F.min("timestamp_post").alias("at")).withColumn("day", F.date_trunc("day", "at"))
+    within = hours(F.col("at"), F.lag("at").over(Window.partitionBy("user", "day").orderBy("at")))
+    days = announced.withColumn("gap", within).groupBy("user", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.min("gap").alias("least"), F.max("gap").alias("most"))
+    between = hours(F.col("first"), F.lag("last").over(Window.partitionBy("user").orderBy("day")))
+    accounts = days.withColumn("gap", between).groupBy("user").agg(
+        F.sum("n").alias("n_announcements"), F.min("first").alias("first_at"), F.max("last").alias("last_at"),
+        F.min(F.least("least", "gap")).alias("min_gap_hours"), F.max(F.greatest("most", "gap")).alias("max_gap_hours"))
+    mean = F.when(F.col("n_announcements") > 1, hours(F.col("last_at"), F.col("first_at")) / (F.col("n_announcements") - 1))
+    return accounts.select(
+        "user", "n_announcements", "first_at", "last_at", mean.alias("mean_gap_hours"), "min_gap_hours", "max_gap_hours")

@@ -119,8 +119,13 @@ def rank_within(
     rank_col: str = "rank",
     num_slices: int | None = None,
     rank_type: str = "int",
+    weight: str | None = None,
 ) -> DataFrame:
-    """Every row with its 1-based position inside its group in ``order``."""
+    """Every row with its 1-based position inside its group in ``order``.
+
+    With ``weight``, a row stands for that many equal ones and gets the
+    position of the last of them.
+    """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _sort_cols(order)
@@ -130,9 +135,9 @@ def rank_within(
         ),
         "ranked_slices",
     )
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*sort_cols))
-    )
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*sort_cols)
+    position = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) if weight else F.row_number().over(in_slice)
+    local = sliced.withColumn("_local", position)
     sizes = local.groupBy("_slice", *by).agg(F.max("_local").alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
