@@ -132,9 +132,10 @@ def _refine_runs(runs: DataFrame) -> DataFrame:
     runs = runs.join(shared, "bucket")
     runs = stored(runs.select("row", "low", "high", "run", "alike"), "repeat-buckets")
     mixed = runs.where("NOT alike")
-    kinds = mixed.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("row", "low")).alias("first"))
-    mixed = mixed.join(kinds, "run").withColumn("repeated", F.col("n") > 1)
-    witness = mixed.where((F.col("n") > 1) & (F.struct("row", "low") == F.col("first"))).withColumn("repeated", F.lit(False))
+    kinds = mixed.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("row", "low")).alias("first")).where("n > 1")
+    kinds = stored(kinds.select("run", "first"), "repeat-kinds")  # for the same reason
+    mixed = mixed.join(kinds, "run", "left").withColumn("repeated", F.col("first").isNotNull())
+    witness = mixed.where(F.struct("row", "low") == F.col("first")).withColumn("repeated", F.lit(False))
     places = ("row", "low", "high", "repeated")
     return runs.where("alike").withColumn("repeated", F.lit(True)).select(*places).union(mixed.select(*places)).union(witness.select(*places))
 
