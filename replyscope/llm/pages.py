@@ -1,16 +1,19 @@
 """Main text of web pages, by comparing pages of the same host.
 
 Pages of a host are made from one template. Their trees are aligned in pairs by simple tree
-matching: the largest set of nodes that correspond in label, nesting and order. Text that stays
-the same between aligned nodes belongs to the template, and slots whose text varies hold content.
-The article is the element that is marked as such, or else the innermost one around the varying
-slots. Menus, adverts, comments and the like vary too; they are told by their element or class.
+matching: the largest set of nodes that correspond in label, nesting and order, around those whose
+content is equal. Text that stays the same between different articles belongs to the template and
+is dropped, wherever it stands. Text that varies is kept, except menus, adverts, comments and the
+like, which are told by their element or class. Where too few pages can be compared, an element
+marked as the article decides.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import sys
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -44,16 +47,21 @@ sponsored subscribe subscription toolbar widget widgets""".split())
 class Node:
     """An element with its own text, which is what its inline elements hold too."""
 
-    __slots__ = ("label", "other", "main", "children", "parts", "text", "parent", "tag")
+    __slots__ = ("label", "other", "main", "children", "parts", "text", "parent", "tag", "content")
 
     def __init__(self, tag: str, names: str, parent: Node | None):
         words = set(re.split(r"[^a-z]+", names.lower()))
         self.tag, self.parent, self.label = tag, parent, f"{tag}.{'.'.join(sorted(words - {''}))}"
-        self.other = tag in _OTHER_ELEMENTS or bool(words & _OTHER_NAMES)
+        self.other = tag in _OTHER_ELEMENTS or _names_other(names)
         self.main = tag in ("article", "main") or "main" in words
         self.children: list[Node] = []
         self.parts: list[str | Node] = []
         self.text = ""
+        self.content = 0  # equal for nodes with the same label and the same content
+
+
+def _names_other(names: str) -> bool:
+    return not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
 
 
 def parse(page: str) -> Node:
@@ -90,7 +98,7 @@ def parse(page: str) -> Node:
                 if node.tag == tag:
                     node = node.parent
                 continue
-            if not (tag == "button" or set(re.split(r"[^a-z]+", names.lower())) & _OTHER_NAMES):
+            if not (tag == "button" or _names_other(names)):
                 continue
         elif m["close"]:
             up = node
@@ -109,9 +117,10 @@ def parse(page: str) -> Node:
     if at < len(page):
         node.parts.append(page[at:])
 
-    todo = [root]
+    todo, seen = [root], []
     while todo:
         node = todo.pop()
+        seen.append(node)
         run: list[str] = []
         for part in [*node.parts, None]:
             if isinstance(part, str):
@@ -122,25 +131,48 @@ def parse(page: str) -> Node:
             if text:
                 leaf = Node("#text", "", node)
                 leaf.text = text
+                leaf.content = hash(text)
                 node.children.append(leaf)
             if part is not None:
                 node.children.append(part)
                 todo.append(part)
         node.parts = []
+    for node in reversed(seen):
+        node.content = hash((node.label, *(child.content for child in node.children)))
     return root
 
 
-def _runs(node: Node) -> list[list[Node]]:
-    """Children, with neighbours of one label taken together, as lists repeat them freely."""
+def _runs(nodes: list[Node]) -> list[list[Node]]:
+    """Neighbours of one label taken together, as lists repeat them freely."""
     out: list[list[Node]] = []
-    for child in node.children:
-        if out and out[-1][0].label == child.label:
-            out[-1].append(child)
+    for node in nodes:
+        if out and out[-1][0].label == node.label:
+            out[-1].append(node)
         else:
-            out.append([child])
+            out.append([node])
     return out
 
 
+def _equal(x: list[Node], y: list[Node]) -> list[tuple[int, int]]:
+    """Places of nodes with equal content, in an order that both lists share."""
+    places: dict[int, list[int]] = {}
+    for j in range(len(y) - 1, -1, -1):
+        if y[j].text or y[j].children:
+            places.setdefault(y[j].content, []).append(j)
+    ends, last, links = [], [], []
+    for i, node in enumerate(x):
+        if left := places.get(node.content):
+            j = left.pop()
+            k = bisect_left(ends, j)
+            links.append((i, j, last[k - 1] if k else -1))
+            ends[k : k + 1], last[k : k + 1] = [j], [len(links) - 1]
+    out, at = [], last[-1] if last else -1
+    while at >= 0:
+        i, j, at = links[at]
+        out.append((i, j))
+    return out[::-1]
+
+
 def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
     """Text nodes that correspond in the largest top-down matching of two trees."""
     memo: dict[tuple[int, int], tuple[int, list]] = {}
@@ -149,10 +181,24 @@ def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
         """Size of the best matching of two runs of equal nodes, and its pairs of nodes."""
         key = (id(x[0]), id(y[0]))
         if key not in memo:
-            pairs = [(p, q, *align(_runs(p), _runs(q))) for p, q in zip(x, y)]
+            pairs = [(p, q, *below(p, q)) for p, q in zip(x, y)]
             memo[key] = (sum(1 + size for _, _, size, _ in pairs), pairs)
         return memo[key]
 
+    def below(p: Node, q: Node) -> tuple[int, list]:
+        """The best matching of the children of two nodes: equal ones first, then the others between those."""
+        size, chosen, i, j = 0, [], 0, 0
+        for k, m in [*_equal(p.children, q.children), (len(p.children), len(q.children))]:
+            if i < k and j < m:
+                more, found = align(_runs(p.children[i:k]), _runs(q.children[j:m]))
+                size, chosen = size + more, chosen + found
+            if k < len(p.children):
+                more, found = weigh(p.children[k : k + 1], q.children[m : m + 1])
+                size += more
+                chosen.append(found)
+            i, j = k + 1, m + 1
+        return size, chosen
+
     def align(x: list[list[Node]], y: list[list[Node]]) -> tuple[int, list]:
         best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
         for i, p in enumerate(x):
@@ -170,65 +216,48 @@ def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
                 chosen.append(weigh(x[i], y[j])[1])
         return best[len(x)][len(y)], chosen
 
-    found, todo = [], [align(_runs(a), _runs(b))[1]]
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(1_000_000)  # pages nest as deeply as they like
+    try:
+        found, todo = [], [below(a, b)[1]]
+    finally:
+        sys.setrecursionlimit(limit)
     while todo:
         for pairs in todo.pop():
-            for p, q, _, below in pairs:
+            for p, q, _, inner in pairs:
                 if p.tag == "#text":
                     found.append((p, q))
-                todo.append(below)
+                todo.append(inner)
     return found
 
 
-def _texts(root: Node) -> list[tuple[Node, str, bool, bool]]:
-    """Text nodes in page order: node, its slot (labels down to it), whether it is other matter, and whether it is marked as main."""
-    out, todo = [], [(root, "", False, False)]
+def _texts(root: Node) -> dict[Node, str]:
+    """Text nodes in page order, with the slot of each: the labels down to it."""
+    out, todo = {}, [(root, "")]
     while todo:
-        node, path, other, main = todo.pop()
+        node, path = todo.pop()
         path = f"{path}/{node.label}"
-        main = main or node.main
-        # A header within the article holds its title.
-        other = other or (node.other and not (node.tag == "header" and main))
         if node.tag == "#text":
-            out.append((node, path, other, main))
-        todo += [(child, path, other, main) for child in reversed(node.children)]
+            out[node] = path
+        todo += [(child, path) for child in reversed(node.children)]
     return out
 
 
-def main_texts(pages: list[str]) -> list[str]:
-    """Main text of each page of one host."""
-    trees = [parse(page) for page in pages]
-    texts = [_texts(tree) for tree in trees]
-    aligned, constant = Counter(), Counter()
-    for k in range(len(trees) - 1):
-        pairs = match_trees(trees[k], trees[k + 1])
-        paths = {id(node): path for node, path, _, _ in texts[k]}
-        same = [(p, q) for p, q in pairs if p.text == q.text]
-        if 2 * sum(len(p.text) for p, _ in same) > sum(len(p.text) for p, _ in pairs):
-            continue  # copies of one article say nothing about the template
-        for p, q in pairs:
-            for text in {p.text, q.text}:
-                aligned[paths[id(p)], text] += 1
-        for p, _ in same:
-            constant[paths[id(p)], p.text] += 1
-    template = {key for key, n in constant.items() if n > 1 and 2 * n > aligned[key]}
-    out = []
-    for page in texts:
-        slots = [(node, main, (path, node.text) in template) for node, path, other, main in page if not other]
-        if any(main for _, main, _ in slots):
-            kept = [node for node, main, _ in slots if main]
-        else:
-            kept = _within([node for node, _, _ in slots], _container([node for node, _, fixed in slots if not fixed]))
-        out.append("\n".join(node.text for node in kept))
-    return out
-
-
-def _ancestors(node: Node) -> Iterator[Node]:
+def _ancestors(node: Node | None) -> Iterator[Node]:
     while node is not None:
         yield node
         node = node.parent
 
 
+def _is_other(node: Node) -> bool:
+    """Whether a node is, or is within, a menu, an advert, comments or the like."""
+    for up in _ancestors(node):
+        # A header within the article holds its title.
+        if up.other and not (up.tag == "header" and any(above.main for above in _ancestors(up))):
+            return True
+    return False
+
+
 def _container(varying: list[Node]) -> Node | None:
     """The innermost element that holds nearly all varying text."""
     size: dict[Node, int] = {}
@@ -244,11 +273,40 @@ def _within(nodes: list[Node], container: Node | None) -> list[Node]:
     return [node for node in nodes if container is None or any(up is container for up in _ancestors(node))]
 
 
+def main_texts(pages: list[str]) -> list[str]:
+    """Main text of each page of one host."""
+    trees = [parse(page) for page in pages]
+    texts = [_texts(tree) for tree in trees]
+    aligned, constant, compared = Counter(), Counter(), 0
+    for k in range(len(trees) - 1):
+        pairs = match_trees(trees[k], trees[k + 1])
+        body = [(p, q) for p, q in pairs if not _is_other(p)]
+        if 2 * sum(len(p.text) for p, q in body if p.text == q.text) > sum(len(p.text) for p, _ in body):
+            continue  # copies of one article say nothing about the template
+        compared += 1
+        for p, q in pairs:
+            for text in {p.text, q.text}:
+                aligned[texts[k][p], text] += 1
+            if p.text == q.text:
+                constant[texts[k][p], p.text] += 1
+    template = {key for key, n in constant.items() if n > 1 and 2 * n > aligned[key]}
+    out = []
+    for page in texts:
+        varying = [node for node, path in page.items() if (path, node.text) not in template]
+        kept = [node for node in varying if not _is_other(node)]
+        if not any(up.main for node in kept for up in _ancestors(node)):
+            kept = _within(kept, _container(kept))
+        if compared < 2:
+            kept = [node for node in kept if any(up.main for up in _ancestors(node))] or kept
+        out.append("\n".join(node.text for node in kept))
+    return out
+
+
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """``id, url, text, n_chars`` for every page: the blocks of its article, one on each line.
 
     Pages of a host are compared in groups of bounded size, so a host of any size spreads over many
-    tasks. A page that is alone on its host is judged by its own markup. Null and empty pages have
+    tasks. Pages of a host with fewer than three articles are judged by their own markup. Null and empty pages have
     an empty text. Null addresses count as one host.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url).cast("string"), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1))
@@ -257,15 +315,32 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     rows = rows.withColumn("place", F.xxhash64("id", "html")).repartitionByRange(*order).sortWithinPartitions(*order)
     schema = StructType([rows.schema["id"], rows.schema["url"], StructField("text", StringType()), StructField("n_chars", LongType())])
 
+    def texts(part: pa.Table) -> Iterator[pa.RecordBatch]:
+        found = main_texts(part.column("html").to_pylist())
+        part = part.select(["id", "url"]).append_column("text", pa.array(found, pa.string())).append_column("n_chars", pa.array([len(t) for t in found], pa.int64()))
+        yield from part.combine_chunks().to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, last = [], 0, None
         for batch in batches:
             hosts = np.asarray(batch.column(3).to_pylist(), dtype=object)
             edges = [0, *(np.flatnonzero(hosts[1:] != hosts[:-1]) + 1).tolist(), len(batch)]
             for begin, end in zip(edges, edges[1:]):
-                for at in range(begin, end, GROUP_PAGES):
-                    part = batch.slice(at, min(GROUP_PAGES, end - at))
-                    found = main_texts(part.column(2).to_pylist())
-                    yield pa.record_batch([part.column(0), part.column(1), pa.array(found, pa.string()), pa.array([len(t) for t in found], pa.int64())], ["id", "url", "text", "n_chars"])
+                if begin == end:
+                    continue
+                if held and hosts[begin] != last:
+                    yield from texts(pa.Table.from_batches(held))
+                    held, size = [], 0
+                last = hosts[begin]
+                while size + end - begin >= 2 * GROUP_PAGES:
+                    # What is left for the last group of a host is enough to compare, too.
+                    take = max(GROUP_PAGES - size, 0)
+                    yield from texts(pa.Table.from_batches([*held, batch.slice(begin, take)]))
+                    held, size, begin = [], 0, begin + take
+                held.append(batch.slice(begin, end - begin))
+                size += end - begin
+        if held:
+            yield from texts(pa.Table.from_batches(held))
 
     return rows.select("id", "url", "html", "host").mapInArrow(run, schema)
 

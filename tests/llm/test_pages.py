@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from replyscope.llm.pages import extract_main_text, match_trees, parse
+from replyscope.llm.pages import extract_main_text, main_texts, match_trees, parse
 from tests.llm.helpers import words
 
 
@@ -19,9 +19,9 @@ def test_articles(spark):
     rows, expected = [], {}
     for k in range(150):
         title, first, second = words(4, 10 * k), words(30, 10 * k + 1), words(20, 10 * k + 2)
-        body = f"<h1>{title} &amp; more</h1><p><b>{first[:40]}</b>{first[40:]}<br>end\n\t x<p>{second}<!-- no --> &lt;i&gt;<ul><li>one<li>two</ul>"
+        body = f"<h1>{title} &amp; more</h1><p><b>{first[:40]}</b>{first[40:]}<br>end\n\t x<p>{second}<!-- no --> &lt;i&gt;<ul><li>one {k}<li>two {k}</ul><ul><li>one<li>two</ul>"
         rows.append((k, f"http://{'big' if k % 3 else 'small'}.example.com/{k}", page(k, body, k % 2 == 0), "clash"))
-        expected[k] = f"{title} & more\n{first} end x\n{second} <i>\none\ntwo"
+        expected[k] = f"{title} & more\n{first} end x\n{second} <i>\none {k}\ntwo {k}"
     rows += [(900, None, None, ""), (901, "", "", ""), (902, "x", "plain &eacute; text", ""), (903, "//one.example.org", page(3, "<p>Alone.</p>"), "")]
     rows += [(910 + i, "http://copy.example.com", page(5, "<p>Same everywhere.</p>"), "") for i in range(5)]
     expected |= {900: "", 901: "", 902: "plain é text", 903: "Alone."} | {910 + i: "Same everywhere." for i in range(5)}
@@ -35,3 +35,16 @@ def test_tree_matching_skips_what_only_one_page_has():
     a = parse("<div><h1>A</h1><p>1<p>2</div><table><tr><td>x</table>")
     b = parse("<h3>extra</h3><div><ul><li>z</ul><h1>B</h1><p>3</div><table><tr><td>x</table>")
     assert sorted((p.text, q.text) for p, q in match_trees(a, b)) == [("1", "3"), ("A", "B"), ("x", "x")]
+
+
+def test_what_stays_the_same_within_articles_is_dropped():
+    def body(k: int) -> str:
+        return "".join(f"<p>{words(9, 50 * k + i)}</p>" for i in range(2 + k % 4))
+
+    pages = [f"<article><h1>{words(3, 999 + k)}</h1><p>Tell your friends.</p>{body(k)}<p>We keep no records.</p></article>" for k in range(8)]
+    assert main_texts(pages) == ["\n".join([words(3, 999 + k), *(words(9, 50 * k + i) for i in range(2 + k % 4))]) for k in range(8)]
+
+
+def test_deeply_nested_pages():
+    pages = ["<div>" * 3000 + f"<p>{words(5, k)}" for k in range(3)]
+    assert main_texts(pages) == [words(5, k) for k in range(3)]
