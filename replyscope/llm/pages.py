@@ -36,12 +36,15 @@ _BLOCKS = set("html head body address article aside blockquote caption center dd
 #: Elements that a new one of the given kind closes, if they are open within the same container.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = {"html", "body", "article", "aside", "div", "section", "main", "nav", "footer", "header", "form", "table", "ul", "ol", "dl", "select", "td", "th", "blockquote"}
-#: Elements, and words of a class, id or role, that mark what isn't the article.
+#: Elements, and whole names in a class, id or role, that mark what isn't the article.
 _OTHER_ELEMENTS = {"head", "nav", "footer", "aside", "form", "select", "button", "menu", "dialog", "header"}
 _OTHER_NAMES = set("""ad ads adbox advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
 consent cookie cookies copyright disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
 notices paywall popup promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor
-sponsored subscribe subscription toolbar widget widgets""".split())
+sponsored subscribe subscription toolbar widget widgets
+ad-banner ad-container ad-slot ad-wrapper adsbygoogle comment-list comments-area comments-section cookie-banner cookie-consent
+cookie-notice main-menu main-nav nav-menu navigation-menu newsletter-signup page-footer page-header related-articles related-posts
+share-buttons site-footer site-header site-nav site-navigation skip-link social-links social-share widget-area""".split())
 
 
 class Node:
@@ -53,7 +56,7 @@ class Node:
         words = set(re.split(r"[^a-z]+", names.lower()))
         self.tag, self.parent, self.label = tag, parent, f"{tag}.{'.'.join(sorted(words - {''}))}"
         self.other = tag in _OTHER_ELEMENTS or _names_other(names)
-        self.main = tag in ("article", "main") or "main" in words
+        self.main = tag in ("article", "main") or "main" in names.lower().split()
         self.children: list[Node] = []
         self.parts: list[str | Node] = []
         self.text = ""
@@ -61,7 +64,7 @@ class Node:
 
 
 def _names_other(names: str) -> bool:
-    return not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    return not _OTHER_NAMES.isdisjoint(names.lower().split())
 
 
 def parse(page: str) -> Node:
@@ -249,15 +252,31 @@ def _ancestors(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _is_other(node: Node) -> bool:
+def _is_other(node: Node, spared: set[Node] = frozenset()) -> bool:
     """Whether a node is, or is within, a menu, an advert, comments or the like."""
     for up in _ancestors(node):
         # A header within the article holds its title.
-        if up.other and not (up.tag == "header" and any(above.main for above in _ancestors(up))):
+        if up.other and up not in spared and not (up.tag == "header" and any(above.main for above in _ancestors(up))):
             return True
     return False
 
 
+def _spared(varying: list[Node]) -> set[Node]:
+    """Elements that hold the article, so that their names don't count against it."""
+    size: Counter[Node] = Counter()
+    for node in varying:
+        for up in _ancestors(node):
+            size[up] += len(node.text)
+    marked = [up for up in size if up.main]
+    if any(not _is_other(up) for up in marked):
+        return set()
+    article = max(marked, key=size.get, default=None)
+    if article and size[article] > sum(len(node.text) for node in varying if not _is_other(node)):
+        return set(_ancestors(article))
+    total = sum(len(node.text) for node in varying)
+    return {up for up, n in size.items() if 2 * n > total}
+
+
 def _container(varying: list[Node]) -> Node | None:
     """The innermost element that holds nearly all varying text."""
     size: dict[Node, int] = {}
@@ -280,7 +299,8 @@ def main_texts(pages: list[str]) -> list[str]:
     aligned, constant, compared = Counter(), Counter(), 0
     for k in range(len(trees) - 1):
         pairs = match_trees(trees[k], trees[k + 1])
-        body = [(p, q) for p, q in pairs if not _is_other(p)]
+        spared = _spared(list(texts[k]))
+        body = [(p, q) for p, q in pairs if not _is_other(p, spared)]
         if 2 * sum(len(p.text) for p, q in body if p.text == q.text) > sum(len(p.text) for p, _ in body):
             continue  # copies of one article say nothing about the template
         compared += 1
@@ -293,7 +313,8 @@ def main_texts(pages: list[str]) -> list[str]:
     out = []
     for page in texts:
         varying = [node for node, path in page.items() if (path, node.text) not in template]
-        kept = [node for node in varying if not _is_other(node)]
+        spared = _spared(varying)
+        kept = [node for node in varying if not _is_other(node, spared)]
         if not any(up.main for node in kept for up in _ancestors(node)):
             kept = _within(kept, _container(kept))
         if compared < 2:

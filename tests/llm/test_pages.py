@@ -45,6 +45,19 @@ def test_what_stays_the_same_within_articles_is_dropped():
     assert main_texts(pages) == ["\n".join([words(3, 999 + k), *(words(9, 50 * k + i) for i in range(2 + k % 4))]) for k in range(8)]
 
 
+def test_names_around_the_article_do_not_exclude_it():
+    shells = [
+        '<body class="has-sidebar"><article>{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}</article></div>',
+        '<article class="post comments-open">{}</article>',
+        '<div class="sidebar"><article>{}</article><div class="comments"><article>Nice.</article></div></div>',
+        '<div class="widget"><div>{}</div></div><div class="ad">Buy</div>',
+    ]
+    for shell in shells:
+        for n in (1, 4):
+            assert main_texts([shell.format(f"<p>{words(20, k)}</p>") for k in range(n)]) == [words(20, k) for k in range(n)]
+
+
 def test_deeply_nested_pages():
     pages = ["<div>" * 3000 + f"<p>{words(5, k)}" for k in range(3)]
     assert main_texts(pages) == [words(5, k) for k in range(3)]
