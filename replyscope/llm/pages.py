@@ -277,21 +277,6 @@ def _spared(varying: list[Node]) -> set[Node]:
     return {up for up, n in size.items() if 2 * n > total}
 
 
-def _container(varying: list[Node]) -> Node | None:
-    """The innermost element that holds nearly all varying text."""
-    size: dict[Node, int] = {}
-    for node in varying:
-        for up in _ancestors(node):
-            size[up] = size.get(up, 0) + len(node.text)
-    enough = 0.8 * sum(len(node.text) for node in varying)
-    holding = [up for up, n in size.items() if n >= enough and up.tag in _CONTAINERS]
-    return max(holding, key=lambda up: sum(1 for _ in _ancestors(up)), default=None)
-
-
-def _within(nodes: list[Node], container: Node | None) -> list[Node]:
-    return [node for node in nodes if container is None or any(up is container for up in _ancestors(node))]
-
-
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of each page of one host."""
     trees = [parse(page) for page in pages]
@@ -315,8 +300,6 @@ def main_texts(pages: list[str]) -> list[str]:
         varying = [node for node, path in page.items() if (path, node.text) not in template]
         spared = _spared(varying)
         kept = [node for node in varying if not _is_other(node, spared)]
-        if not any(up.main for node in kept for up in _ancestors(node)):
-            kept = _within(kept, _container(kept))
         if compared < 2:
             kept = [node for node in kept if any(up.main for up in _ancestors(node))] or kept
         out.append("\n".join(node.text for node in kept))

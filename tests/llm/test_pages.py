@@ -58,6 +58,13 @@ def test_names_around_the_article_do_not_exclude_it():
             assert main_texts([shell.format(f"<p>{words(20, k)}</p>") for k in range(n)]) == [words(20, k) for k in range(n)]
 
 
+def test_unmarked_articles_are_kept_whole():
+    pages = [f"<p>We never sleep.</p><div><h1>{words(3, k)}</h1><div>{words(60, k + 10)}</div></div>" for k in range(5)]
+    assert main_texts(pages) == [f"{words(3, k)}\n{words(60, k + 10)}" for k in range(5)]
+    pages = [f"<div><p>{words(4, k)}</p><blockquote>{words(60, k + 10)}</blockquote><p>{words(5, k + 20)}</p></div>" for k in range(5)]
+    assert main_texts(pages) == [f"{words(4, k)}\n{words(60, k + 10)}\n{words(5, k + 20)}" for k in range(5)]
+
+
 def test_deeply_nested_pages():
     pages = ["<div>" * 3000 + f"<p>{words(5, k)}" for k in range(3)]
     assert main_texts(pages) == [words(5, k) for k in range(3)]
