@@ -174,21 +174,18 @@ def decision_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """The scheduled daily run: forward ingest, then one decision cycle over the grown log.
 
-    A day starts from the log that the day before left. A day that has run gives its log again
-    and announces nothing more.
+    A day starts from the log that the day before left. Running a day again takes in what has landed
+    since, and its log and announcements replace those of the first run.
     """
     t, runs = Tables(spark, data_dir), RunRecord(spark, "daily", data_dir)
-    finished, now = runs.finished(), run_micros(params.now)
-    if now not in finished:
-        out = new_run_dir(spark, "daily")
-        earlier = [folder for at, folder in finished.items() if at < now]
-        base = [f"{earlier[-1]}/decision/score_log" if earlier else table_path(data_dir, "score_log")]
-        ingest_plan.run_ingest(spark, t.timeline, t.reply_pages, base, f"{out}/appended", t.accounts, params, f"{out}/ingest")
-        grown = ingest_plan.read_log(spark, base, f"{out}/appended")
-        plan.run_decision(spark, grown, t.accounts, t.account_info, t.receipts, params, f"{out}/decision")
-        runs.record(params.now, out)
-        finished[now] = out
-    return spark.read.parquet(f"{finished[now]}/decision/score_log")
+    out, now = new_run_dir(spark, "daily"), run_micros(params.now)
+    earlier = [folder for at, folder in runs.finished().items() if at < now]
+    base = [f"{earlier[-1]}/decision/score_log" if earlier else table_path(data_dir, "score_log")]
+    ingest_plan.run_ingest(spark, t.timeline, t.reply_pages, base, f"{out}/appended", t.accounts, params, f"{out}/ingest")
+    grown = ingest_plan.read_log(spark, base, f"{out}/appended")
+    plan.run_decision(spark, grown, t.accounts, t.account_info, t.receipts, params, f"{out}/decision")
+    runs.record(params.now, out)
+    return spark.read.parquet(f"{out}/decision/score_log")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names, session zone UTC).

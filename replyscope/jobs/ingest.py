@@ -30,16 +30,13 @@ def worst_ratio_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_once(spark: SparkSession, data_dir: str, label: str, params: Params, backfill: bool) -> DataFrame:
-    """Run one cycle over the landed log and what earlier runs appended; a finished run gives its rows again."""
+    """Run one cycle over the landed log and what runs for earlier times appended; it replaces a run for the same time."""
     t, runs = Tables(spark, data_dir), RunRecord(spark, label, data_dir)
-    finished, now = runs.finished(), run_micros(params.now)
-    if now not in finished:
-        out = new_run_dir(spark, label)
-        log = [table_path(data_dir, "score_log"), *(f"{folder}/appended" for at, folder in finished.items() if at < now)]
-        plan.run_ingest(spark, t.timeline, t.reply_pages, log, f"{out}/appended", t.accounts, params, out, backfill=backfill)
-        runs.record(params.now, out)
-        finished[now] = out
-    return spark.read.parquet(f"{finished[now]}/appended").select(*LOG_COLS)
+    out, now = new_run_dir(spark, label), run_micros(params.now)
+    log = [table_path(data_dir, "score_log"), *(f"{folder}/appended" for at, folder in runs.finished().items() if at < now)]
+    plan.run_ingest(spark, t.timeline, t.reply_pages, log, f"{out}/appended", t.accounts, params, out, backfill=backfill)
+    runs.record(params.now, out)
+    return spark.read.parquet(f"{out}/appended").select(*LOG_COLS)
 
 
 def ingest_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:

@@ -46,12 +46,15 @@ def materialize(df, label: str = "stage"):
     return spark.read.parquet(path)
 
 
+_RUNS = "run_micros long, folder string, again long"
+
+
 @dataclass
 class RunRecord:
     """Which runs of a job over a data folder have finished, and where each wrote its tables.
 
-    A run is recorded last, so one that stopped halfway doesn't count and is done again in a fresh
-    folder. A finished run is never repeated: asking for it again gives what it wrote.
+    A run is recorded last, so one that stopped halfway doesn't count. Each run writes to a fresh
+    folder; one for the same run time as an earlier one takes its place.
     """
 
     spark: SparkSession
@@ -63,16 +66,22 @@ class RunRecord:
         return f"{output_root(self.spark)}/{self.label}-runs-{hashlib.sha256(self.data_dir.encode()).hexdigest()[:12]}"
 
     def finished(self) -> dict[int, str]:
-        """Folder of each finished run by its run time, earliest first."""
+        """Folder of the last finished run for each run time, earliest time first."""
+        return {at: folder for at, (_, folder) in self._latest().items()}
+
+    def _latest(self) -> dict[int, tuple[int, str]]:
+        """How often each run time was run again, and the folder of its last run."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
         if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return {}
-        rows = self.spark.read.schema("run_micros long, folder string").parquet(self.path)
-        return dict(sorted((r["run_micros"], r["folder"]) for r in rows.groupBy("run_micros").agg(F.min("folder").alias("folder")).collect()))
+        rows = self.spark.read.schema(_RUNS).parquet(self.path)
+        last = F.max(F.struct(F.coalesce("again", F.lit(0)).alias("again"), "folder")).alias("last")
+        return dict(sorted((r["run_micros"], tuple(r["last"])) for r in rows.groupBy("run_micros").agg(last).collect()))
 
     def record(self, now: datetime, folder: str) -> None:
-        row = [(run_micros(now), folder)]
-        self.spark.createDataFrame(row, "run_micros long, folder string").coalesce(1).write.mode("append").parquet(self.path)
+        at = run_micros(now)
+        row = [(at, folder, self._latest().get(at, (-1, ""))[0] + 1)]
+        self.spark.createDataFrame(row, _RUNS).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def run_micros(now: datetime) -> int:

@@ -47,11 +47,32 @@ def test_reruns_add_nothing_and_later_runs_go_on(spark, folders):
         assert sorted(r["status_id"] for r in job(spark, folders).collect()) == first
         assert not set(first) & {r["status_id"] for r in job(spark, folders, later).collect()}
     days = [decisions.daily_cycle(spark, folders, p) for p in (DEFAULT, DEFAULT, later)]
-    assert days[0].inputFiles() == days[1].inputFiles()
+    assert days[0].count() == days[1].count() and days[0].exceptAll(days[1]).isEmpty()
     announced = [{(r["user"], r["status_id"]) for r in day.where("posted = 1").collect()} for day in days]
     assert announced[0] <= announced[2]
 
 
+def test_reruns_take_in_what_has_landed_since(spark):
+    folder, old = tempfile.mkdtemp(prefix="run-", dir="/tmp"), NOW - 30 * DAY
+    accounts_df(spark, ["alice"]).write.parquet(f"{folder}/accounts.parquet")
+    info_df(spark, {"alice": 1000}).write.parquet(f"{folder}/account_info.parquet")
+    receipts_df(spark).write.parquet(f"{folder}/receipts.parquet")
+    log_df(spark, pending_rows("alice", 1, start_id=100)).write.parquet(f"{folder}/score_log.parquet")
+
+    def land(post: str) -> None:
+        spark.createDataFrame([raw(post, old, old + DAY)], RAW_TIMELINE_SCHEMA).write.mode("append").parquet(f"{folder}/timeline.parquet")
+        spark.createDataFrame([(post, page(post, 7), NOW)], REPLY_PAGES_SCHEMA).write.mode("append").parquet(f"{folder}/reply_pages.parquet")
+
+    seen = []
+    for post in ("50", "51"):
+        land(post)
+        seen.append([sorted(r["status_id"] for r in job(spark, folder).collect()) for job in (ingest.ingest_cycle, ingest.backfill_cycle, decisions.daily_cycle)])
+    assert seen == [[["50"], ["50"], ["100", "50"]], [["50", "51"], ["50", "51"], ["100", "50", "51"]]]
+    later = DEFAULT.with_(now=DEFAULT.now + DAY)
+    assert ingest.ingest_cycle(spark, folder, later).count() == 0
+    assert decisions.daily_cycle(spark, folder, later).count() == 3
+
+
 def test_an_account_announces_again_after_the_cooldown(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     at = LOG_COLS.index("timestamp_scrape")
