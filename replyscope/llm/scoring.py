@@ -1,15 +1,14 @@
-"""Scores texts with an n-gram language model learned by deleted interpolation.
-
-The most frequent words stand for themselves and all others share one class. A token's class is
-predicted from the class before it, by a mix of three estimates: how often it followed that
-context, how often it occurs at all, and an even chance. The weights of the mix depend on how
-often the context was seen. They are learned by expectation-maximisation on counts from a part of
-the training texts that the estimates don't use. Within the shared class, a known word has its
-share of the class's occurrences, and all unknown words together have the share that new words
-had in that part.
-
-Only tables of fixed size reach the driver or every task: the frequent words with their counts,
-and class pairs. Counts of rarer words are joined.
+"""Scores texts with a word-pair language model learned by deleted interpolation.
+
+A token is predicted from the one before it, by a mix of how often it followed that one and how
+likely it is by itself; the latter mixes its share of all tokens with an even chance. The weight
+of the first part depends on how often the token before was seen. Weights are learned by
+expectation-maximisation on counts from a part of the training texts that the estimates don't use.
+
+The logarithm of the mix is a term for each token plus a gain for each pair that was seen in
+training, so counts of words and of pairs can be joined to the texts apart from each other. Only
+tables of fixed size reach the driver or every task: the most frequent words and pairs, and
+totals by rounded estimates. All others are joined.
 """
 
 from __future__ import annotations
@@ -19,15 +18,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replyscope.llm.arrays import BLANK, LOWER, find_words, hash_words, text_bytes
 from replyscope.llm.storage import stored
 
-CLASSES = 1024
 LISTED_WORDS = 1 << 18
+LISTED_PAIRS = 1 << 20
 _END = np.uint64(0x656E64)
+_RARE = -(1 << 63)
+_FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_MOST = 1 - 1e-6
+_NEVER = -(1 << 20)
 
 
 class Tokens(NamedTuple):
@@ -48,24 +53,42 @@ def tokens_of(column: pa.Array) -> Tokens:
     return Tokens(word, np.repeat(np.arange(rows), length))
 
 
-class Model(NamedTuple):
-    """What a task needs to score all but the rare words."""
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in a sorted table, or -1."""
+    if not len(table):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
+
+
+def bits(n: np.ndarray) -> np.ndarray:
+    """Binary digits of each count, by which contexts share a weight; none for 0."""
+    return np.ceil(np.log2(np.asarray(n) + 1.0)).astype(np.int64)
+
+
+class Mix(NamedTuple):
+    """The learned weights, with what they apply to."""
 
-    words: np.ndarray  # listed words, sorted
-    counts: np.ndarray  # their training counts
-    classes: np.ndarray  # their classes; 0 is shared by all other words
-    log_class: np.ndarray  # log10 probability of a class (column) after another (row)
     tokens: int  # training tokens
     kinds: int  # distinct words among them
-    shared: int  # training tokens of the shared class
-    unknown: float  # share of unknown words in the shared class
+    known: float  # weight of a word's share of all tokens, against an even chance
+    follows: np.ndarray  # weight of what followed a context, by the binary digits of the context's count
+
+    def alone(self, n: np.ndarray) -> np.ndarray:
+        """Probability of a word with this count by itself. All unknown words together count as one."""
+        return self.known * np.asarray(n) / max(self.tokens, 1) + (1 - self.known) / (self.kinds + 1)
+
+    def weight(self, context: np.ndarray) -> np.ndarray:
+        return self.follows[np.minimum(bits(context), len(self.follows) - 1)]
 
-    def find(self, word: np.ndarray) -> np.ndarray:
-        """Place of each token in the list, or -1."""
-        if not len(self.words):
-            return np.full(len(word), -1)
-        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-        return np.where(self.words[at] == word, at, -1)
+    def token(self, n: np.ndarray) -> np.ndarray:
+        """Term of a token: as the next one, and as the context of another."""
+        return np.log10(self.alone(n)) + np.log10(1 - self.weight(n))
+
+    def gain(self, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Term of a pair that was seen."""
+        w = self.weight(context)
+        return np.log10(1 + w * pair / context / ((1 - w) * self.alone(word)))
 
 
 def learn_weights(estimates: np.ndarray, held: np.ndarray, bucket: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -85,28 +108,6 @@ def learn_weights(estimates: np.ndarray, held: np.ndarray, bucket: np.ndarray, r
     return weights
 
 
-def interpolate(kept: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """Probability of each class after each other, from pair counts of the kept and the held-out part."""
-
-    def parts(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        context = pairs.sum(axis=1)
-        bucket = np.ceil(np.log2(context + 1)).astype(np.int64)
-        after = pairs / np.maximum(context, 1)[:, None]
-        return after, pairs.sum(axis=0) / max(pairs.sum(), 1), bucket
-
-    size = len(kept)
-    after, alone, bucket = parts(kept)
-    first, second = np.nonzero(held)
-    estimates = np.column_stack([after[first, second], alone[second], np.full(len(first), 1 / size)])
-    weights = learn_weights(estimates, held[first, second], bucket[first])
-    after, alone, bucket = parts(kept + held)
-    w = weights[np.minimum(bucket, len(weights) - 1)]
-    w = np.where((after.sum(axis=1) > 0)[:, None], w, [0.0, 0.5, 0.5])
-    mixed = w[:, :1] * after + w[:, 1:2] * alone + w[:, 2:] / size
-    mixed += 1e-9 / size
-    return mixed / mixed.sum(axis=1, keepdims=True)
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, kept, held``: training occurrences of each hashed word in the two parts. Input: ``text, part`` (0, 1; 2 is not counted)."""
 
@@ -122,64 +123,114 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, kept long, held long").groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
 
 
-def _pairs(texts: DataFrame, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of class pairs in the two training parts."""
-    listed = Model(words, classes, classes, np.zeros(0), 0, 0, 0, 0.0)
-    cells = CLASSES * CLASSES
+def _codes(words: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Place of listed words; others have their hash, made negative."""
+    at = _find(words, word)
+    return np.where(at >= 0, at, word.view(np.int64) | _RARE)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * cells, np.int64)
-        for batch in batches:
-            part = np.asarray(batch.column(1))
-            for at in range(0, len(batch), 1024):
-                tokens = tokens_of(batch.column(0).slice(at, 1024))
-                before, now = _steps(listed, tokens, listed.find(tokens.word))
-                p = part[at : at + 1024][tokens.row]
-                use = p < 2
-                total += np.bincount((p * cells + before * CLASSES + now)[use], minlength=2 * cells)
-        cell = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
-
-    table = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(2 * cells)
-    out[np.asarray(table.column("cell"))] = np.asarray(table.column("n"))
-    return out[:cells].reshape(CLASSES, CLASSES), out[cells:].reshape(CLASSES, CLASSES)
-
-
-def _steps(model: Model, tokens: Tokens, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class before each token, and its own. An end also comes before the first token of a text."""
-    now = np.where(at >= 0, model.classes[at] if len(model.classes) else 0, 0)
-    end = model.find(np.array([_END]))[0]
+
+def _pair_ids(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before.view(np.uint64) * _FIRST + word.view(np.uint64) * _SECOND).view(np.int64)
+
+
+def _steps(words: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Code before each token, and its own. An end also comes before the first token of a text."""
+    now = _codes(words, tokens.word)
     before = np.r_[0, now[:-1]]
-    first = np.r_[True, tokens.row[1:] != tokens.row[:-1]]
-    before[first] = model.classes[end] if end >= 0 else 0
+    before[np.r_[True, tokens.row[1:] != tokens.row[:-1]]] = _codes(words, np.array([_END]))[0]
     return before, now
 
 
-def learn_model(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model, and the stored count of every training word (``word, n``)."""
-    counts = stored(count_words(texts).withColumn("n", F.col("kept") + F.col("held")).where("n > 0"), "word-counts")
-    level = F.floor(F.log2("n") * 16)
-    room, least = LISTED_WORDS, None
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+def count_pairs(texts: DataFrame, words: Broadcast) -> DataFrame:
+    """``before, word, kept, held``: training occurrences of each pair of neighbours, by their codes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                piece = batch.slice(at, 4096)
+                tokens = tokens_of(piece.column(0))
+                part = np.asarray(piece.column(1))[tokens.row]
+                before, now = _steps(words.value, tokens)
+                before, now, part = before[part < 2], now[part < 2], part[part < 2]
+                _, first, pair = np.unique(_pair_ids(before, now), return_index=True, return_inverse=True)
+                held = np.bincount(pair, part, len(first)).astype(np.int64)
+                kept = np.bincount(pair, minlength=len(first)) - held
+                yield pa.record_batch([pa.array(x) for x in (before[first], now[first], kept, held)], ["before", "word", "kept", "held"])
+
+    found = texts.mapInArrow(run, "before long, word long, kept long, held long")
+    return found.groupBy("before", "word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
+
+
+def _with_rare(pairs: DataFrame, counts: DataFrame, side: str) -> DataFrame:
+    """Add the counts of rare words on one side of the pairs; listed ones, which may be in very many pairs, need no join."""
+    rare = counts.select(F.col("word").bitwiseOR(F.lit(_RARE)).alias(side), F.col("kept").alias(f"{side}_kept"), F.col("n").alias(f"{side}_n"))
+    return pairs.where(F.col(side) >= 0).unionByName(pairs.where(F.col(side) < 0).join(rare, side), allowMissingColumns=True)
+
+
+def _most_frequent(table: DataFrame, room: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the highest ``n``, at most ``room``, and the others. Rows of about equal ``n`` stay together."""
+    level, least = F.floor(F.log2("n") * 16), None
+    for row in table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         room -= row["count"]
         if room < 0:
             break
         least = row["level"]
-    listed = counts.where(level >= least if least is not None else F.lit(False)).select("word", "n").toArrow()
-    words, n = np.asarray(listed.column("word")).view(np.uint64), np.asarray(listed.column("n"))
-    order = np.lexsort((words, -n))
-    classes = np.zeros(len(words), np.int64)
-    classes[order[: CLASSES - 1]] = np.arange(1, min(len(words), CLASSES - 1) + 1)
-    order = np.argsort(words)
-    words, n, classes = words[order], n[order], classes[order]
-    total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), F.sum(F.when(F.col("kept") == 0, F.col("held"))).alias("new")).first()
-    kept, held = _pairs(texts, words, classes)
-    new = ((total["new"] or 0) + 1) / (held[:, 0].sum() + 2)
-    probability = interpolate(kept, held)
-    tokens = total["n"] or 0
-    model = Model(words, n, classes, np.log10(probability), tokens, total["kinds"], tokens - int(n[classes > 0].sum()), min(float(new), 0.5))
-    return model, counts.select("word", "n")
+    chosen = level >= least if least is not None else F.lit(False)
+    return table.where(chosen), table.where(~chosen)
+
+
+def learn_model(texts: DataFrame) -> tuple[Mix, pa.Table, DataFrame, pa.Table, DataFrame]:
+    """The weights, the listed words with their counts, the counts of all words, and the gains of the most frequent and of all other pairs (``pair, gain``)."""
+    spark = texts.sparkSession
+    counts = stored(count_words(texts).withColumn("n", F.col("kept") + F.col("held")).where("n > 0"), "word-counts")
+    listed = _most_frequent(counts, LISTED_WORDS)[0].toArrow()
+    listed = listed.take(np.argsort(np.asarray(listed.column("word")).view(np.uint64)))
+    total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("kept", "n")), F.count("*").alias("kinds")).first()
+    tokens, kinds = total["kept"], total["kinds"]
+
+    level = F.when(F.col("kept") > 0, F.round(F.log2("kept") * 16)).alias("level")
+    seen = counts.where("held > 0").groupBy(level).agg(F.sum("held").alias("held")).toPandas()
+    share = np.exp2(seen["level"].astype(float) / 16).fillna(0).to_numpy() / max(tokens, 1)
+    known = learn_weights(np.column_stack([share, np.full(len(seen), 1 / (kinds + 1))]), seen["held"].to_numpy(float), np.zeros(len(seen), np.int64))[0, 0]
+    first = Mix(tokens, kinds, float(np.clip(known, 0, _MOST)), np.zeros(1))
+
+    words = spark.sparkContext.broadcast(np.asarray(listed.column("word")).view(np.uint64))
+    sides = spark.sparkContext.broadcast({c: np.asarray(listed.column(c)) for c in ("kept", "n")})
+    pairs = stored(count_pairs(texts, words), "pair-counts")
+
+    def count_of(batch: pa.RecordBatch, side: str, kind: str) -> np.ndarray:
+        code, rare = np.asarray(batch.column(side)), pc.fill_null(batch.column(f"{side}_{kind}"), 0).to_numpy(zero_copy_only=False)
+        out = rare.copy()
+        out[code >= 0] = sides.value[kind][code[code >= 0]]
+        return out
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, context = np.asarray(batch.column("kept")), count_of(batch, "before", "kept")
+            ratio = pair / np.maximum(context, 1) / first.alone(count_of(batch, "word", "kept"))
+            level = np.where(pair > 0, np.round(16 * np.log2(np.maximum(ratio, 1e-30))), _NEVER).astype(np.int64)
+            cell, at = np.unique(np.column_stack([bits(context), level]), axis=0, return_inverse=True)
+            held = np.bincount(at.ravel(), np.asarray(batch.column("held")), len(cell))
+            yield pa.record_batch([pa.array(cell[:, 0]), pa.array(cell[:, 1]), pa.array(held)], ["bucket", "level", "held"])
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return _with_rare(_with_rare(rows, counts, "before"), counts, "word")
+
+    cells = joined(pairs.where("held > 0")).mapInArrow(totals, "bucket long, level long, held double").groupBy("bucket", "level").agg(F.sum("held").alias("held")).toPandas()
+    ratio = np.where(cells["level"] == _NEVER, 0, np.exp2(cells["level"].to_numpy(float) / 16))
+    follows = learn_weights(np.column_stack([ratio, np.ones(len(cells))]), cells["held"].to_numpy(float), cells["bucket"].to_numpy(np.int64))[:, 0]
+    follows = np.clip(follows, 0, _MOST)
+    follows[0] = 0
+    mix = first._replace(tokens=total["n"], follows=follows)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.asarray(batch.column("n"))
+            gain = mix.gain(n, count_of(batch, "before", "n"), count_of(batch, "word", "n")).astype(np.float32)
+            yield pa.record_batch([pa.array(_pair_ids(np.asarray(batch.column("before")), np.asarray(batch.column("word")))), pa.array(gain)], ["pair", "gain"])
+
+    common, others = (joined(rows).mapInArrow(gains, "pair long, gain float") for rows in _most_frequent(pairs.withColumn("n", F.col("kept") + F.col("held")), LISTED_PAIRS))
+    return mix, listed, counts.select("word", "n"), common.toArrow().sort_by("pair"), others
 
 
 def score_texts(docs: DataFrame, part: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,45 +243,49 @@ def score_texts(docs: DataFrame, part: Column, key: str = "doc_id", text: str =
     are unknown.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.coalesce(part, F.lit(2)).cast("int").alias("part"))
-    model, counts = learn_model(texts.select("text", "part"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    smoothed = float(model.tokens + model.kinds + 1)
+    mix, listed, counts, common, others = learn_model(texts.select("text", "part"))
+    tables = {"word": np.asarray(listed.column("word")).view(np.uint64), "n": np.asarray(listed.column("n")), "pair": np.asarray(common.column("pair")), "gain": np.asarray(common.column("gain"))}
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    smoothed = float(mix.tokens + mix.kinds + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        base = np.log10((model.counts + 1) / smoothed)
-        within = np.where(model.classes > 0, 0.0, np.log10((1 - model.unknown) * model.counts / max(model.shared, 1)))
+        words, counts, pairs, gain = (shared.value[k] for k in ("word", "n", "pair", "gain"))
+        base, term = np.log10((counts + 1) / smoothed), mix.token(counts)
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 tokens, n = tokens_of(part.column(1)), len(part)
-                place = model.find(tokens.word)
-                before, now = _steps(model, tokens, place)
-                listed = place >= 0
-                score = np.bincount(tokens.row, model.log_class[before, now], n)
-                score += np.bincount(tokens.row[listed], within[place[listed]], n)
-                sums = (np.bincount(tokens.row, minlength=n), np.bincount(tokens.row[listed], minlength=n), np.bincount(tokens.row[listed], base[place[listed]], n).astype(float), score)
-                rare = tokens.word[~listed].view(np.int64)
-                ends = np.searchsorted(tokens.row[~listed], np.arange(n + 1))
-                yield pa.record_batch([part.column(0), part.column(2), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare))], ["id", "part", "n_tokens", "n_known", "base_score", "score", "rare"])
+                before, now = _steps(words, tokens)
+                pair = _pair_ids(before, now)
+                place, row = _find(pairs, pair), tokens.row
+                listed, common = now >= 0, place >= 0
+                score = np.bincount(row[listed], term[now[listed]], n) + np.bincount(row[common], gain[place[common]], n)
+                sums = (np.bincount(row, minlength=n), np.bincount(row[listed], minlength=n), np.bincount(row[listed], base[now[listed]], n).astype(float), score.astype(float))
+                lists = []
+                for values, of in ((tokens.word.view(np.int64), ~listed), (pair, ~common)):
+                    ends = np.searchsorted(row[of], np.arange(n + 1))
+                    lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[of])))
+                yield pa.record_batch([part.column(0), part.column(2), *map(pa.array, sums), *lists], ["id", "part", "n_tokens", "n_known", "base_score", "score", "rare", "pairs"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    scored = texts.mapInArrow(run, f"id {id_type}, part int, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+    scored = texts.mapInArrow(run, f"id {id_type}, part int, n_tokens long, n_known long, base_score double, score double, rare array<long>, pairs array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    n = F.coalesce("n", F.lit(0))
+    digits = F.when(n > 0, F.least(F.length(F.bin(n)), F.lit(len(mix.follows) - 1))).otherwise(0)
+    alone = n * (mix.known / max(mix.tokens, 1)) + (1 - mix.known) / (mix.kinds + 1)
+    term = F.log10(alone) + F.get(F.array(*(F.lit(float(x)) for x in np.log10(1 - mix.follows))), digits)
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    known = F.log10((1 - model.unknown) * F.col("n") / max(model.shared, 1))
-    rare = rare.groupBy("row").agg(
-        F.count("n").alias("known"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / smoothed)).alias("base"),
-        F.sum(F.coalesce(known, F.lit(float(np.log10(model.unknown))))).alias("more"),
-    )
+    rare = rare.select("row", F.when(n > 0, 1).otherwise(0).alias("known"), F.log10((n + 1) / smoothed).alias("base"), term.alias("more"))
+    pairs = scored.select("row", F.explode("pairs").alias("pair")).join(others, "pair")
+    pairs = pairs.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").cast("double").alias("more"))
+    rare = rare.unionByName(pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(
         "id",
         (~F.col("part").isin(0, 1)).alias("held_out"),
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(mix.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("base", zero)).alias("base_score"),
         (F.col("score") + F.coalesce("more", zero)).alias("score"),
     )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from replyscope.llm import scoring
-from replyscope.llm.scoring import interpolate, score_texts
+from replyscope.llm.scoring import Mix, score_texts
 from tests.llm.helpers import documents
 
 
@@ -49,12 +49,28 @@ def test_counts_and_base_score(spark, monkeypatch, listed):
 def test_probabilities_add_up_and_contexts_help():
     r = np.random.default_rng(1)
     follow = r.dirichlet(np.full(30, 0.1), 30)
-    kept, held, fresh = (np.array([r.multinomial(n, p) for p in follow]) for n in (300, 60, 60))
-    kept[5] = held[5] = 0
-    mixed = interpolate(kept, held)
-    assert mixed.sum(axis=1) == pytest.approx(np.ones(30))
-    alone = (kept + held).sum(axis=0) / (kept + held).sum()
-    assert (fresh * np.log(mixed)).sum() > (fresh * np.log(alone + 1e-6)).sum()
+    seen, fresh = (np.array([r.multinomial(n, p) for p in follow]) for n in (360, 60))
+    seen[5] = 0
+    context, word = seen.sum(axis=1), seen.sum(axis=0)
+    mix = Mix(int(word.sum()), 30, 0.99, np.array([0, *[0.9] * 9]))
+    gain = mix.gain(seen, np.maximum(context, 1)[:, None], word)
+    mixed = 10 ** (np.log10(mix.alone(word)) + np.log10(1 - mix.weight(context))[:, None] + gain)
+    assert mixed.sum(axis=1) + (1 - mix.weight(context)) * mix.alone(0) == pytest.approx(np.ones(30))
+    assert (fresh * np.log(mixed)).sum() > (fresh * np.log(word / word.sum() + 1e-6)).sum()
+
+
+@pytest.mark.parametrize("listed", [None, 40])
+def test_pairs_of_infrequent_words_count(spark, monkeypatch, listed):
+    if listed:
+        monkeypatch.setattr(scoring, "LISTED_WORDS", listed)
+        monkeypatch.setattr(scoring, "LISTED_PAIRS", listed)
+    r = random.Random(7)
+    pairs = [(f"a{k}", f"b{k}") for k in range(3000)]
+    texts = [" ".join(w for p in r.sample(pairs, 30) for w in p) for _ in range(700)]
+    texts += [" ".join(f"a{k} b{k}" for k in range(50)), " ".join(f"a{k} b{k + 1}" for k in range(50))]
+    part = F.when(F.col("doc_id") >= 700, 2).when(F.col("doc_id") % 7 == 3, 1).otherwise(0)
+    usual, mixed_up = (x["score"] for x in score_texts(documents(spark, texts), part).where("held_out").orderBy("id").collect())
+    assert usual > mixed_up + 50
 
 
 def test_nothing_to_learn_from(spark):
