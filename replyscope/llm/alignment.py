@@ -14,17 +14,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replyscope.llm.byte_tokens import ByteEncoder
+from replyscope.llm.byte_tokens import load_tokenizer
 from replyscope.llm.storage import stored
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -32,6 +31,9 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 _SEGMENT = 1_000_000
+_MOST_WORDS = 400_000
+#: A word begins with a space that follows no other white space.
+_WORDS = re.compile(r" [^ ]*(?:(?<!\S) [^ ]*)*")
 _CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 
 
@@ -54,25 +56,6 @@ def common_ends(short: list[int], long: list[int]) -> tuple[list[int], list[int]
     return in_short, in_long
 
 
-class PieceEncoder:
-    """Ids of texts that begin with a space by a sentencepiece model, which adds that space itself.
-
-    No piece of the model may have a space after another character, so no token crosses the start of a word.
-    """
-
-    def __init__(self, path: str):
-        import sentencepiece
-
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in pieces):
-            raise ValueError(f"pieces that cross words: {path}")
-        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode([t[1:] for t in texts], num_threads=1)
-
-
 def linkable_pairs(a_bytes: list[bytes], b_bytes: list[bytes]) -> np.ndarray:
     """Every pair of ids whose tokens can end together, as ``a * len(b_bytes) + b``, ascending."""
     found = set()
@@ -99,48 +82,70 @@ def _byte_entries(tokenizer) -> list[bytes]:
     return entries
 
 
+def _piece_entries(model) -> list[bytes]:
+    """The bytes of each id. No piece may have a space after another character: then no token crosses the start of a word."""
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    if any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in pieces):
+        raise ValueError("the model has pieces that cross words")
+    return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
+
+
+#: The groups of a word: written out, the links as bytes, and the number of tokens on either side.
+Aligned = tuple[bytes, bytes, int, int]
+
+
 class Aligner:
-    """Tokenises texts with both tokenizers and groups their tokens."""
+    """Groups the tokens of words. Neither tokenizer has tokens that cross the start of a word, so a word's groups are always the same."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.a, self.b = ByteEncoder(byte_file, plain_specials=True), PieceEncoder(piece_file)
-        self.a_bytes, self.b_bytes = _byte_entries(self.a.tokenizer), self.b.bytes
+        import sentencepiece
+
+        self.a, self.b = load_tokenizer(byte_file, plain_specials=True), sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self.a_bytes, self.b_bytes = _byte_entries(self.a), _piece_entries(self.b)
         self.pairs = linkable_pairs(self.a_bytes, self.b_bytes)
         self.written = [f"{i}{sign}".encode() for sign in ",|;" for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
-
-    def encode(self, segments: list[str]) -> list[tuple[list[int], list[int]] | None]:
-        """Ids of each segment by both tokenizers, or None if either doesn't give back its bytes."""
-        found = []
-        for text, a, b in zip(segments, self.a.encode(segments), self.b.encode(segments)):
-            a, content = array("I", a).tolist(), text.encode()
-            same = b"".join(map(self.a_bytes.__getitem__, a)) == content == b"".join(map(self.b_bytes.__getitem__, b))
-            found.append((a, b) if same else None)
-        return found
-
-    def groups(self, a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The last token of each group on either side, as places in the two lists."""
-        ends = [list(accumulate(map(len, map(table.__getitem__, ids)))) for table, ids in ((self.a_bytes, a), (self.b_bytes, b))]
+        self.table: dict[str, Aligned | None] = {}
+
+    def align(self, words: set[str]) -> None:
+        """Make sure that the table has these words. One whose bytes a tokenizer doesn't give back has no groups. A full table is emptied."""
+        if len(self.table) + len(words) > _MOST_WORDS:
+            self.table.clear()
+        new = [w for w in words if w not in self.table]
+        for at in range(0, len(new), 10_000):
+            some = new[at : at + 10_000]
+            a = [found.ids for found in self.a.encode_batch_fast(some, add_special_tokens=False)]
+            b = self.b.encode([w[1:] for w in some], num_threads=1)  # the model adds the first space, but not to an empty text
+            b = [ids or [self.b.piece_to_id(_SPACE)] for ids in b]
+            same = [b"".join(map(self.a_bytes.__getitem__, x)) == w.encode() == b"".join(map(self.b_bytes.__getitem__, y)) for w, x, y in zip(some, a, b)]
+            self.table.update((w, None) for w, s in zip(some, same) if not s)
+            self._group(*([x for x, s in zip(column, same) if s] for column in (some, a, b)))
+
+    def _group(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> None:
+        """Align the tokens of many words, laid end to end."""
+        n_a, n_b = [*map(len, a)], [*map(len, b)]
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        ends_a, ends_b = (list(accumulate(map(len, map(table.__getitem__, ids.tolist())))) for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
         if len(a) <= len(b):
-            in_a, in_b = common_ends(ends[0], ends[1])
+            in_a, in_b = common_ends(ends_a, ends_b)
         else:
-            in_b, in_a = common_ends(ends[1], ends[0])
-        return np.array(in_a, np.int64), np.array(in_b, np.int64)
-
-    def write(self, a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> bytes:
-        """The groups as text: ids joined by commas, a bar between the two sides, a semicolon after each group."""
-        size = len(self.written) // 3
-        out = np.empty(len(a) + len(b), np.int64)
+            in_b, in_a = common_ends(ends_b, ends_a)
+        in_a, in_b = np.array(in_a, np.int64), np.array(in_b, np.int64)
+        links = np.searchsorted(self.pairs, a[in_a] * len(self.b_bytes) + b[in_b]).astype(np.int32)
+        # A group's tokens on one side are those since the last common end. Its a tokens come after all b tokens of earlier groups.
         many_a, many_b = np.diff(in_a, prepend=-1), np.diff(in_b, prepend=-1)
         at_a = np.arange(len(a)) + np.repeat(in_b + 1 - many_b, many_a)
         at_b = np.arange(len(b)) + np.repeat(in_a + 1, many_b)
+        out = np.empty(len(a) + len(b), np.int64)
         out[at_a], out[at_b] = a, b
-        out[at_a[in_a]] += size
-        out[at_b[in_b]] += 2 * size
-        return b"".join(map(self.written.__getitem__, out.tolist()))
-
-    def links(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Places of linked id pairs among ``pairs``."""
-        return np.searchsorted(self.pairs, a * len(self.b_bytes) + b).astype(np.int32)
+        out[at_a[in_a]] += len(self.written) // 3
+        out[at_b[in_b]] += len(self.written) // 3 * 2
+        written = [*map(self.written.__getitem__, out.tolist())]
+        ends = np.cumsum(n_a)
+        last = np.searchsorted(in_a, ends - 1) + 1
+        first_token, first_link = 0, 0
+        for word, x, y, upto in zip(words, n_a, n_b, last.tolist()):
+            self.table[word] = b"".join(written[first_token : first_token + x + y]), links[first_link:upto].tobytes(), x, y
+            first_token, first_link = first_token + x + y, upto
 
 
 def _segments(text: str) -> Iterator[str]:
@@ -163,34 +168,49 @@ def _aligner(byte_tokenizer: str, piece_tokenizer: str) -> Aligner:
     return _aligners[files]
 
 
-def _aligned(aligner: Aligner, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, str]]:
-    """Token numbers, links and digest of the groups for each text. A text that can't be aligned has no tokens."""
-    split = [list(_segments(" " + t)) if t else [] for t in texts]
-    found = iter(aligner.encode([s for segments in split for s in segments]))
-    for segments in split:
-        parts = [next(found) for _ in segments]
-        n_a, n_b, links, digest = 0, 0, [np.zeros(0, np.int32)], hashlib.sha256()
-        if not parts or None in parts:
-            yield 0, 0, links[0], ""
-            continue
-        for k, (a, b) in enumerate(parts):
-            in_a, in_b = aligner.groups(a, b)
-            a, b = np.array(a, np.int64), np.array(b, np.int64)
-            written = aligner.write(a, b, in_a, in_b)
-            digest.update(written if k < len(parts) - 1 else written[:-1])
-            links.append(aligner.links(a[in_a], b[in_b]))
-            n_a, n_b = n_a + len(a), n_b + len(b)
-        yield n_a, n_b, np.concatenate(links), digest.hexdigest()
-
-
-def _blocks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts together are of bounded size, or single rows."""
-    ends = np.cumsum(np.diff(np.frombuffer(batch.column(column).cast(pa.large_string()).buffers()[1], np.int64)[batch.column(column).offset :][: len(batch) + 1]))
-    at = 0
-    while at < len(batch):
-        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SEGMENT, side="right")))
-        yield batch.slice(at, upto - at)
-        at = upto
+class Progress:
+    """What is known of a text so far: token numbers, links and the digest of its groups. A text that can't be aligned has no tokens."""
+
+    def __init__(self):
+        self.n_a, self.n_b, self.links, self.groups, self.digest, self.aligned = 0, 0, [], b"", hashlib.sha256(), True
+
+    def add(self, words: list[Aligned | None]) -> None:
+        if None in words:
+            self.aligned = False
+        if self.aligned:
+            groups, links, n_a, n_b = zip(*words)
+            self.digest.update(self.groups)
+            self.groups = b"".join(groups)
+            self.links.append(b"".join(links))
+            self.n_a, self.n_b = self.n_a + sum(n_a), self.n_b + sum(n_b)
+
+    def result(self) -> tuple[int, int, bytes, str]:
+        if not self.aligned or not self.groups:
+            return 0, 0, b"", ""
+        self.digest.update(self.groups[:-1])
+        return self.n_a, self.n_b, b"".join(self.links), self.digest.hexdigest()
+
+
+def align_texts(aligner: Aligner, texts: Iterable[str]) -> list[tuple[int, int, bytes, str]]:
+    """Token numbers, links and digest of the groups for each text. New words are aligned together for many texts."""
+    found, waiting, size = [], [], 0
+
+    def settle() -> None:
+        aligner.align(set().union(*(words for _, words in waiting)))
+        for text, words in waiting:
+            text.add([*map(aligner.table.__getitem__, words)])
+        waiting.clear()
+
+    for text in texts:
+        found.append(Progress())
+        for segment in _segments(" " + text) if text else ():
+            waiting.append((found[-1], _WORDS.findall(segment)))
+            size += len(segment)
+            if size > _SEGMENT:
+                settle()
+                size = 0
+    settle()
+    return [text.result() for text in found]
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str = BYTE_TOKENIZER, piece_tokenizer: str = PIECE_TOKENIZER, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,10 +226,11 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str = BYTE_TOKENIZER, piece_to
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_tokenizer, piece_tokenizer)
         for batch in batches:
-            for part in _blocks(batch, 1):
-                n_a, n_b, links, digest = zip(*_aligned(aligner, part.column(1).to_pylist()))
-                offsets = np.cumsum([0, *map(len, links)]).astype(np.int32)
-                columns = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(links))), pa.array(digest)]
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                n_a, n_b, links, digest = zip(*align_texts(aligner, (text.as_py() for text in part.column(1))))
+                offsets = np.cumsum([0, *map(len, links)]) // 4
+                columns = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int32))), pa.array(digest)]
                 yield pa.record_batch([part.column(0), *columns], ["id", "n_a", "n_b", "links", "groups_sha256"])
 
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))

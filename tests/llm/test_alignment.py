@@ -81,9 +81,10 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     r = random.Random(8)
     texts = ["".join(r.choice("  \n.ab cé") for _ in range(r.randrange(1, 400))) for _ in range(200)]
     aligner = alignment._aligner(BYTE_TOKENIZER, PIECE_TOKENIZER)
-    whole = [(a, b, links.tolist(), digest) for a, b, links, digest in alignment._aligned(aligner, texts)]
+    whole = alignment.align_texts(aligner, texts)
     monkeypatch.setattr(alignment, "_SEGMENT", 20)
-    assert whole == [(a, b, links.tolist(), digest) for a, b, links, digest in alignment._aligned(aligner, texts)]
+    monkeypatch.setattr(alignment, "_MOST_WORDS", 50)
+    assert whole == alignment.align_texts(aligner, texts)
 
 
 def test_galloping_finds_all_common_values():
