@@ -29,6 +29,9 @@ _MARKER = r"^[^\p{L}\p{N}]{0,8}(\p{L}[\p{L} ]{0,19})[^\p{L}\p{N}\s]*[:>\]|]+\s*"
 _VALUES = (MARKERS, 16, 4, 3)
 
 
+UNKNOWN_ROLE = "unknown"
+
+
 class RoleModel(NamedTuple):
     """Log probabilities; state ``2 * r`` begins role ``r`` and ``2 * r + 1`` goes on with it."""
 
@@ -51,11 +54,9 @@ def line_features(text: Column) -> Column:
 
 
 def learn_roles(lines: DataFrame, conversation: str = "conv_id", line: str = "line", text: str = "text", role: str = "role", begins: str = "begins") -> RoleModel:
-    """Count states and what they show in labelled lines. Lines without a role are left out."""
+    """Count states and what they show in labelled lines. Lines without a role are left out. Without labelled lines every turn has the role ``unknown``."""
     rows = lines.where(F.col(role).isNotNull()).select(F.col(conversation).alias("c"), F.col(line).alias("l"), F.col(role).alias("role"), F.coalesce(F.col(begins), F.lit(False)).alias("begins"), line_features(F.coalesce(F.col(text), F.lit(""))).alias("f"))
-    roles = sorted(r["role"] for r in rows.select("role").distinct().collect())
-    if not roles:
-        raise ValueError("no labelled lines")
+    roles = sorted(r["role"] for r in rows.select("role").distinct().collect()) or [UNKNOWN_ROLE]
     place = {name: k for k, name in enumerate(roles)}
     shows = [np.full((2 * len(roles), n), 0.5 / n**0.5) for n in _VALUES]
     for r in rows.select("role", "begins", F.posexplode("f").alias("k", "value")).groupBy("role", "begins", "k", "value").count().collect():

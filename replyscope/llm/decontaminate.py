@@ -26,9 +26,11 @@ CONTAINMENT = 0.8
 MISS_RATE = 1e-4
 ITEMS_PER_PASS = 20_000
 
-#: Each function orders hash values by their distance from one of these, which are spread over all values.
-_SEEDS = (np.arange(64, dtype=np.uint64) * np.uint64(2**58)) ^ np.random.default_rng(5).integers(0, 2**58, 64, dtype=np.uint64)
-_SEEDS = _SEEDS[np.argsort([int(f"{k:06b}"[::-1], 2) for k in range(64)])]
+
+def _seeds(n: int) -> np.ndarray:
+    """Each function orders hash values by their distance from one of these. Any number of them is spread over all values."""
+    turns = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio
+    return turns ^ np.random.default_rng(5).integers(0, 2**32, n, dtype=np.uint64)
 
 
 def hash_functions(largest: int, containment: float, miss_rate: float = MISS_RATE) -> int:
@@ -39,7 +41,7 @@ def hash_functions(largest: int, containment: float, miss_rate: float = MISS_RAT
     smallest = largest // 2 + 1
     shared = containment * smallest
     similarity = shared / (2 * largest + smallest - shared)
-    return min(len(_SEEDS), math.ceil(math.log(miss_rate) / math.log(1 - similarity)))
+    return math.ceil(math.log(miss_rate) / math.log(1 - similarity))
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -63,7 +65,7 @@ class ItemIndex:
             members = np.flatnonzero((sizes <= largest) & (sizes > largest // 2))
             if len(members):
                 n = hash_functions(largest, containment)
-                values = np.array([[(self.items[i] ^ seed).min() for seed in _SEEDS[:n]] for i in members])
+                values = np.array([[(self.items[i] ^ seed).min() for seed in _seeds(n)] for i in members])
                 tables = []
                 for column in values.T:
                     order = np.argsort(column, kind="stable")
@@ -80,7 +82,7 @@ class ItemIndex:
             owner = np.repeat(rows, blocks)
             begin = np.repeat(first, blocks) + largest * (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
             joined = np.flatnonzero(owner[1:] == owner[:-1])
-            for seed, (values, members) in zip(_SEEDS, tables):
+            for seed, (values, members) in zip(_seeds(len(tables)), tables):
                 least = np.minimum.reduceat(hashes ^ seed, begin)
                 least[joined] = np.minimum(least[joined], least[joined + 1])
                 low, high = np.searchsorted(values, least), np.searchsorted(values, least, side="right")

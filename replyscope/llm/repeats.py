@@ -2,11 +2,11 @@
 
 A suffix is first put in a bucket by its leading bytes. A bucket's identifier for twice the length
 is made from two identifiers: the suffix's own and that of the suffix one length further on. So
-each refinement reuses the last one, and 400-byte buckets are reached in nine steps without
+each refinement reuses the last one, and the buckets of whole windows are reached in a few steps without
 comparing text. Buckets of equal text have equal identifiers in every document, hence no task
 needs another's text.
 
-Only a few suffixes are shuffled. Among the 144-byte buckets in reach of a 400-byte window, the
+Only a few suffixes are shuffled. Among the shorter buckets in reach of a window, the
 smallest identifier is the window's anchor. Neighbouring windows share anchors, and equal windows
 have equal ones. Windows of an anchor that occurs once in the corpus can't repeat. Where a whole
 run of windows repeats, one identifier proves it. At the edges of a repeated passage the run is
@@ -28,8 +28,6 @@ from replyscope.llm.storage import discard, stored
 
 WINDOW = 400
 _SHORT, _LONG = 16, 128
-_ANCHOR = _SHORT + _LONG
-_REACH = WINDOW - _ANCHOR + 1
 _BLOCK = 1 << 19
 _PLACE = np.uint64((1 << 21) - 1)
 
@@ -44,56 +42,67 @@ def _refined(near: np.ndarray, far: np.ndarray) -> np.ndarray:
     return out
 
 
+def _anchor_part(window: int) -> int:
+    """An anchor has this many bytes and 16 more. Those of short windows are short, so that enough neighbours still share one."""
+    return _LONG if window >= WINDOW else 32
+
+
 class Buckets:
     """Bucket identifiers of every suffix of a stretch of bytes."""
 
-    def __init__(self, data: np.ndarray):
-        ids, length = _BYTES[data], 1
+    def __init__(self, data: np.ndarray, window: int = WINDOW):
+        ids, length, part = _BYTES[data], 1, _anchor_part(window)
+        self.steps = [*range(_LONG, window - _LONG, _LONG), window - _LONG]
         while length < _LONG:
             if length == _SHORT:
                 short = ids
+            if length == part:
+                near = ids
             ids = _refined(ids[:-length], ids[length:])
             length *= 2
         self.long = ids
-        self.anchor = mix(_refined(ids[: len(data) - _ANCHOR + 1], short[_LONG:]))
+        self.anchor = mix(_refined((ids if part == _LONG else near)[: len(data) - part - _SHORT + 1], short[part:]))
 
     def window(self, at: np.ndarray) -> np.ndarray:
-        """Identifiers of the 400-byte windows that start at the given places."""
-        return mix(_refined(_refined(self.long[at], self.long[at + _LONG]), self.anchor[at + 2 * _LONG]))
+        """Identifiers of the windows that start at the given places, refined by later offsets until they cover each window."""
+        ids = self.long[at]
+        for step in self.steps:
+            ids = _refined(ids, self.long[at + step])
+        return mix(ids)
 
 
-def _stretches(offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _stretches(offsets: np.ndarray, window: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch into stretches of bounded length: first and last byte, then rows and first byte of each that hold windows.
 
     A longer text is cut between windows; the next stretch begins with the first window not yet seen.
     """
-    rows = np.flatnonzero(np.diff(offsets) >= WINDOW)
+    rows = np.flatnonzero(np.diff(offsets) >= window)
     at = 0
     while at < len(rows):
         begin = offsets[rows[at]]
         upto = max(at + 1, int(np.searchsorted(offsets[rows + 1], begin + _BLOCK, side="right")))
         if upto == at + 1 and offsets[rows[at] + 1] - begin > _BLOCK:
-            for cut in range(begin, offsets[rows[at] + 1] - WINDOW + 1, _BLOCK):
-                yield cut, min(cut + _BLOCK + WINDOW - 1, offsets[rows[at] + 1]), rows[at : at + 1], np.array([cut])
+            for cut in range(begin, offsets[rows[at] + 1] - window + 1, _BLOCK):
+                yield cut, min(cut + _BLOCK + window - 1, offsets[rows[at] + 1]), rows[at : at + 1], np.array([cut])
         else:
             yield begin, offsets[rows[upto - 1] + 1], rows[at:upto], offsets[rows[at:upto]]
         at = upto
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+def window_runs(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
     """Runs of neighbouring windows with one anchor: row, first and last start in the text, anchor bucket, run identifier."""
-    found = []
-    for begin, end, rows, first in _stretches(offsets):
-        buckets = Buckets(data[begin:end])
+    found, reach = [], window - _anchor_part(window) - _SHORT + 1
+    for begin, end, rows, first in _stretches(offsets, window):
+        buckets = Buckets(data[begin:end], window)
         place = np.arange(len(buckets.anchor), dtype=np.uint64)
         least = (buckets.anchor & ~_PLACE) | place
         width = 1
-        while 2 * width <= _REACH:
+        while 2 * width <= reach:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
-        if width < _REACH:
-            least = np.minimum(least[: len(least) - (_REACH - width)], least[_REACH - width :])
-        count = np.minimum(offsets[rows + 1], end) - first - WINDOW + 1
+        if width < reach:
+            least = np.minimum(least[: len(least) - (reach - width)], least[reach - width :])
+        count = np.minimum(offsets[rows + 1], end) - first - window + 1
         starts = np.arange(int(count.sum())) + np.repeat(first - begin - (np.cumsum(count) - count), count)
         anchor = (least[starts] & _PLACE).astype(np.int64)
         change = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
@@ -110,11 +119,11 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.xxhash64(F.col(key), F.col(text)).alias("row"), F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
 
-def _runs(texts: DataFrame) -> DataFrame:
+def _runs(texts: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            row, low, high, bucket, run = window_runs(data, offsets)
+            row, low, high, bucket, run = window_runs(data, offsets, window)
             columns = [batch.column(0).take(pa.array(row)), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(bucket.view(np.int64)), pa.array(run.view(np.int64))]
             yield pa.record_batch(columns, ["row", "low", "high", "bucket", "run"])
 
@@ -140,7 +149,7 @@ def _refine_runs(runs: DataFrame) -> DataFrame:
     return runs.where("alike").withColumn("repeated", F.lit(True)).select(*places).union(mixed.select(*places)).union(witness.select(*places))
 
 
-def _single_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
+def _single_windows(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """Start of every repeated window within open runs: ``row, low``.
 
     Windows that repeat within a batch are settled there, and one of them is sent on for all. So
@@ -159,14 +168,14 @@ def _single_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
             rows, starts, ids = [], [], []
             for k in range(0, len(low), 1024):
                 i, a, b = owner[k : k + 1024], low[k : k + 1024], high[k : k + 1024]
-                size = b - a + WINDOW
+                size = b - a + window
                 begin = np.cumsum(size) - size
                 piece = data[np.arange(int(size.sum())) + np.repeat(offsets[i] + a - begin, size)]
                 count = b - a + 1
                 step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
                 rows.append(np.repeat(i, count))
                 starts.append(np.repeat(a, count) + step)
-                ids.append(Buckets(piece).window(np.repeat(begin, count) + step))
+                ids.append(Buckets(piece, window).window(np.repeat(begin, count) + step))
             rows, starts, ids = map(np.concatenate, (rows, starts, ids))
             order = np.argsort(ids, kind="stable")
             same = ids[order[1:]] == ids[order[:-1]]
@@ -183,16 +192,16 @@ def _single_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return windows.withColumn("repeated", F.col("repeated") | met).where("repeated").select("row", "low")
 
 
-def _merged(low: np.ndarray, high: np.ndarray) -> list[tuple[int, int]]:
+def _merged(low: np.ndarray, high: np.ndarray, window: int) -> list[tuple[int, int]]:
     """Byte ranges covered by windows that start from ``low`` to ``high``, joined where they touch."""
     order = np.argsort(low, kind="stable")
-    low, reach = low[order], np.maximum.accumulate(high[order] + WINDOW)
+    low, reach = low[order], np.maximum.accumulate(high[order] + window)
     new = np.flatnonzero(np.r_[True, low[1:] > reach[:-1]])
     return list(zip(low[new].tolist(), reach[np.r_[new[1:] - 1, len(low) - 1]].tolist()))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
-    """Cut every byte that lies in a 400-byte string which also starts anywhere else in ``docs``.
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", whole_characters: bool = False, window: int = WINDOW) -> DataFrame:
+    """Cut every byte that lies in a string of ``window`` bytes, 128 at least, which also starts anywhere else in ``docs``.
 
     Returns ``id, kept, removed`` for every row: the remaining bytes joined, and the cut byte
     ranges ``(low, high)`` in order. All strings are judged on the input, so every copy is cut.
@@ -211,7 +220,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", who
                     ranges = []
                     if spans.is_valid:
                         low, high = (np.asarray(c) for c in spans.values.flatten())
-                        ranges = _merged(low, high)
+                        ranges = _merged(low, high, window)
                         edges = [0, *(x for pair in ranges for x in pair), len(content)]
                         content = b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2]))
                         if whole_characters:
@@ -221,10 +230,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", who
                 yield pa.record_batch([part.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))], ["id", "kept", "removed"])
 
     texts = _identified(docs, key, text)
-    found = stored(_runs(texts), "repeat-runs")
+    found = stored(_runs(texts, window), "repeat-runs")
     runs = stored(_refine_runs(found), "repeat-places")
     discard(found)
-    starts = _single_windows(texts, runs).select("row", "low", F.col("low").alias("high"))
+    starts = _single_windows(texts, runs, window).select("row", "low", F.col("low").alias("high"))
     spans = runs.where("repeated").select("row", "low", "high").union(starts).groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     places = ArrayType(StructType([StructField("low", LongType()), StructField("high", LongType())]))
     schema = StructType([texts.schema["id"], StructField("kept", BinaryType()), StructField("removed", places)])

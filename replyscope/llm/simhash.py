@@ -60,7 +60,7 @@ def fingerprints_of(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.
 
 
 def simhash_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id, fingerprint`` (as a signed long) of every row."""
+    """``id, fingerprint`` (as a signed long) of every row. An id may be a struct."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +68,7 @@ def simhash_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text
                 part = batch.slice(at, 256)
                 yield pa.record_batch([part.column(0), pa.array(fingerprints_of(part.column(1), shingle_words).view(np.int64))], ["id", "fingerprint"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(run, "id long, fingerprint long")
+    return docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, fingerprint long")
 
 
 def _turned(fingerprint: np.ndarray, block: np.ndarray) -> np.ndarray:

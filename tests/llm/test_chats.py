@@ -62,3 +62,10 @@ def test_blocks_give_the_states_of_one_pass(model):
         ends = _chain([block_scores(model, part, k == 0) for k, part in enumerate(parts)])
         joined = np.concatenate([best_states(model, part, ends[k - 1] if k else None, ends[k]) for k, part in enumerate(parts)])
         assert joined.tolist() == best_states(model, f, None, None).tolist()
+
+
+def test_without_labelled_lines(spark):
+    empty = spark.createDataFrame([], LABELLED)
+    lines = spark.createDataFrame([("a", 0, "User: hello"), ("a", 1, "there")], "conv_id string, line long, text string")
+    assert {r["role"] for r in parse_transcripts(lines, learn_roles(empty)).collect()} == {"unknown"}
+    assert parse_transcripts(empty, learn_roles(empty)).collect() == []

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from replyscope.llm import decontaminate
-from replyscope.llm.decontaminate import find_items
+from replyscope.llm.decontaminate import find_items, hash_functions
 from tests.llm.helpers import documents, words
 
 
@@ -46,3 +46,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_items(documents(spark, [words(20, 1)]), items).collect() == []
     assert find_items(documents(spark, []), items).collect() == []
+
+
+def test_low_shares_of_an_item_are_found_too(spark):
+    assert hash_functions(64, 0.3) > 64
+    items = [words(64, 100 + k) for k in range(60)]
+    texts = [words(400, 200 + k) + " " + " ".join(item.split()[:28]) + " " + words(400, 300 + k) for k, item in enumerate(items)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_items(documents(spark, texts), table, containment=0.3)
+    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(60)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, drop_near_duplicates, run
 from tests.llm.helpers import documents, words
 
 
@@ -40,3 +40,21 @@ def test_stages(spark, tmp_path):
     assert set(left[3]) == set(left[2]) - {first + 2}
     packed = run(spark, str(tmp_path)).collect()
     assert {row["doc_id"] for row in packed} == set(left[3])
+
+
+def test_near_duplicates_are_judged_by_row(spark):
+    texts = [words(80, 1), words(80, 2), words(80, 1), words(80, 3)]
+    docs = documents(spark, texts).selectExpr("CASE WHEN doc_id = 3 THEN NULL WHEN doc_id = 2 THEN 5 ELSE 4 END AS doc_id", "text", "lang", "source", "n_chars")
+    kept = drop_near_duplicates(spark, docs.union(docs), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(4, texts[0]), (4, texts[1]), (0, texts[3])])
+    assert drop_near_duplicates(spark, docs.where("false"), "").collect() == []
+
+
+def test_passages_of_over_fifty_words_are_cut(spark):
+    passage = words(52, 7)
+    texts = [words(60, k) + " " + passage + " " + words(60, 10 + k) for k in range(2)] + [words(60, 30) + " " + words(20, 7)]
+    left = {r["doc_id"]: r["text"] for r in cut_repeated_passages(spark, documents(spark, texts), "").collect()}
+    for k in range(2):  # the letters that all made-up words share may go with the passage
+        assert left[k].startswith(words(60, k)[:-1]) and left[k].endswith(words(60, 10 + k)[1:])
+        assert len(left[k]) <= len(texts[k]) - len(passage)
+    assert left[2] == texts[2]

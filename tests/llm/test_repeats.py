@@ -1,4 +1,4 @@
-"""Removal of repeated 400-byte strings against a version that compares every window."""
+"""Removal of repeated strings against a version that compares every window."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from replyscope.llm import repeats
 from replyscope.llm.arrays import text_bytes
@@ -15,15 +16,15 @@ from replyscope.llm.repeats import remove_repeats
 from tests.llm.helpers import documents, words
 
 
-def slow(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
+def slow(texts: list[str | None], window: int = 400) -> list[tuple[int, int, int, str]]:
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    seen = Counter(d[i : i + window] for d in data for i in range(len(d) - window + 1))
     out = []
     for d in data:
         covered = np.zeros(len(d) + 2, dtype=bool)
-        for i in range(len(d) - 399):
-            if seen[d[i : i + 400]] > 1:
-                covered[i + 1 : i + 401] = True
+        for i in range(len(d) - window + 1):
+            if seen[d[i : i + window]] > 1:
+                covered[i + 1 : i + window + 1] = True
         kept = bytes(np.frombuffer(d, np.uint8)[~covered[1:-1]])
         out.append((len(d), int(covered.sum()), int((covered[1:] & ~covered[:-1]).sum()), hashlib.sha256(kept).hexdigest()))
     return out
@@ -54,10 +55,11 @@ def test_long_texts_are_cut_between_windows(monkeypatch):
         assert starts == [(r, s) for r, t in enumerate(texts.to_pylist()) for s in range(len(t or "") - 399)]
 
 
-def test_matches_a_plain_version(spark):
+@pytest.mark.parametrize("window", [400, 240, 129])
+def test_matches_a_plain_version(spark, window):
     texts = made_up_texts()
-    got = {r["id"]: r for r in remove_repeats(documents(spark, texts).repartition(5)).collect()}
-    for i, (size, removed, spans, digest) in enumerate(slow(texts)):
+    got = {r["id"]: r for r in remove_repeats(documents(spark, texts).repartition(5), window=window).collect()}
+    for i, (size, removed, spans, digest) in enumerate(slow(texts, window)):
         row = got[i]
         cut = sum(s["high"] - s["low"] for s in row["removed"])
         assert (len(row["kept"]) + cut, cut, len(row["removed"]), hashlib.sha256(row["kept"]).hexdigest()) == (size, removed, spans, digest), i
