@@ -18,6 +18,10 @@ from replyscope.llm.storage import stored
 from replyscope.llm.toxicity import CATEGORIES, classify_toxicity
 
 
+#: Nearly every passage of more than fifty words is longer than this.
+PASSAGE_BYTES = 240
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't count as toxic."""
     found = classify_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), CATEGORIES, whole_rows=True)
@@ -25,15 +29,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group. Documents without an id stay."""
-    others = simhash_groups(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, that with the smallest id. Null ids are the smallest.
+
+    Rows count, not ids: of different texts under one id each is judged by itself, and of rows that are equal in all columns one stays.
+    """
+    row = F.struct("doc_id", F.xxhash64(*docs.columns).alias("row"))
+    first = simhash_groups(docs.withColumn("doc_id", row)).where("id = component_id").groupBy("id").count()
+    first = stored(first.select("id.row", F.col("id.doc_id").alias("first_id"), "count"), "corpus-firsts")
+    found = docs.withColumn("row", row["row"]).join(first, "row").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    once, repeated = found.where("count = 1"), found.where("count > 1").dropDuplicates(["doc_id", "row"])
+    return once.union(repeated).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without the passages that it shares with others or repeats itself."""
     rest = F.struct(*(c for c in docs.columns if c != "text"))
-    cut = remove_repeats(docs.select(rest.alias("rest"), "text"), key="rest", whole_characters=True)
+    cut = remove_repeats(docs.select(rest.alias("rest"), "text"), key="rest", whole_characters=True, window=PASSAGE_BYTES)
     cut = cut.select("id.*", F.col("kept").cast("string").alias("text"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
