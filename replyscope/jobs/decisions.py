@@ -13,8 +13,9 @@ from replyscope.operators.quality import enforce_row_counts, enforce_unique_key
 from replyscope.operators.ranking import best_row
 from replyscope.plans import decide as plan
 from replyscope.plans import ingest as ingest_plan
+from replyscope.sources.log_store import LogVersion
 from replyscope.sources.tables import Tables, table_path
-from replyscope.workspace import RunRecord, new_run_dir, run_micros
+from replyscope.workspace import RunRecord, new_run_dir
 
 
 def pending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +118,8 @@ def action_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
         df.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    plan.account_plan(rows, t.accounts, t.account_info, None, DEFAULT, materialize=store).write.parquet(
-        f"{out}/account_plan")
-    stored = spark.read.parquet(f"{out}/account_plan")
+    eligible = store(ops.eligible_candidates(rows, t.accounts, t.account_info, DEFAULT), "eligible")
+    stored = store(plan.account_plan(rows, eligible, None, DEFAULT, materialize=store), "account_plan")
     outbox = ops.action_outbox(stored.select("user", "status_id", "text_post", "too_long"), DEFAULT)
     outbox.write.mode("overwrite").partitionBy("action").parquet(f"{out}/outbox")
     return spark.read.parquet(f"{out}/outbox").select("user", "status_id", "seq", "action", "text_post")
@@ -164,11 +164,13 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decision cycle; writes the new log, the last-post snapshot and the outbox."""
+    """One decision cycle; writes the changed rows, the last-post snapshot and the outbox, and reads the new log."""
     t = Tables(spark, data_dir)
     out = new_run_dir(spark, "decision")
-    paths = plan.run_decision(spark, t.score_log, t.accounts, t.account_info, t.receipts, DEFAULT, out)
-    return spark.read.parquet(paths.log_path)
+    log = LogVersion.landed(spark, table_path(data_dir, "score_log"))
+    log = plan.run_decision(log, t.accounts, t.account_info, t.receipts, DEFAULT, out).log
+    log.save(f"{out}/version")
+    return log.read()
 
 
 def daily_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -178,14 +180,14 @@ def daily_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) ->
     since, and its log and announcements replace those of the first run.
     """
     t, runs = Tables(spark, data_dir), RunRecord(spark, "daily", data_dir)
-    out, now = new_run_dir(spark, "daily"), run_micros(params.now)
-    earlier = [folder for at, folder in runs.finished().items() if at < now]
-    base = [f"{earlier[-1]}/decision/score_log" if earlier else table_path(data_dir, "score_log")]
-    ingest_plan.run_ingest(spark, t.timeline, t.reply_pages, base, f"{out}/appended", t.accounts, params, f"{out}/ingest")
-    grown = ingest_plan.read_log(spark, base, f"{out}/appended")
-    plan.run_decision(spark, grown, t.accounts, t.account_info, t.receipts, params, f"{out}/decision")
+    out, before = new_run_dir(spark, "daily"), runs.before(params.now)
+    log = LogVersion.load(spark, f"{before}/version") if before else LogVersion.landed(spark, table_path(data_dir, "score_log"))
+    log = ingest_plan.run_ingest(t.timeline, t.reply_pages, log, t.accounts, params, f"{out}/ingest").log
+    log = plan.run_decision(log, t.accounts, t.account_info, t.receipts, params, f"{out}/decision").log
+    log = log.compacted(f"{out}/merged")
+    log.save(f"{out}/version")
     runs.record(params.now, out)
-    return spark.read.parquet(f"{out}/decision/score_log")
+    return log.read()
 
 
 # Reference SQL (DuckDB, tables registered as views under their names, session zone UTC).

@@ -12,8 +12,9 @@ from replyscope.operators.ranking import best_row
 from replyscope.plans import ingest as plan
 from replyscope.sources import cache, fetch, pages
 from replyscope.schemas import LOG_COLS
+from replyscope.sources.log_store import LogVersion
 from replyscope.sources.tables import Tables, table_path
-from replyscope.workspace import RunRecord, new_run_dir, run_micros
+from replyscope.workspace import RunRecord, new_run_dir
 
 
 def worst_ratio_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +31,14 @@ def worst_ratio_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_once(spark: SparkSession, data_dir: str, label: str, params: Params, backfill: bool) -> DataFrame:
-    """Run one cycle over the landed log and what runs for earlier times appended; it replaces a run for the same time."""
+    """Run one cycle over the log that the last run for an earlier time left; it replaces a run for the same time."""
     t, runs = Tables(spark, data_dir), RunRecord(spark, label, data_dir)
-    out, now = new_run_dir(spark, label), run_micros(params.now)
-    log = [table_path(data_dir, "score_log"), *(f"{folder}/appended" for at, folder in runs.finished().items() if at < now)]
-    plan.run_ingest(spark, t.timeline, t.reply_pages, log, f"{out}/appended", t.accounts, params, out, backfill=backfill)
+    out, before = new_run_dir(spark, label), runs.before(params.now)
+    log = LogVersion.load(spark, f"{before}/version") if before else LogVersion.landed(spark, table_path(data_dir, "score_log"))
+    result = plan.run_ingest(t.timeline, t.reply_pages, log, t.accounts, params, out, backfill=backfill)
+    result.log.compacted(f"{out}/merged").save(f"{out}/version")
     runs.record(params.now, out)
-    return spark.read.parquet(f"{out}/appended").select(*LOG_COLS)
+    return result.new_rows
 
 
 def ingest_cycle(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,8 +55,8 @@ INVARIANT_RULES = {
 }
 
 
-def log_invariants(log: DataFrame) -> DataFrame:
-    """Rows breaking each of the seven decision-state rules, in one pass."""
+def invariant_counts() -> list[Column]:
+    """How many rows break each of the seven decision-state rules, as aggregates ``r1`` to ``r7``."""
     considered, posted = F.col("considered"), F.col("posted")
     text_post, sid_post = F.col("text_post"), F.col("status_id_post")
     broken = {
@@ -68,9 +68,18 @@ def log_invariants(log: DataFrame) -> DataFrame:
         6: (posted == 1) & text_post.isNotNull() & (text_post == ""),
         7: (posted == 0) & text_post.isNotNull() & (text_post != ""),
     }
-    counts = log.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{k}") for k, cond in broken.items()])
-    stacked = counts.select(
-        F.inline(F.array(*[F.struct(F.lit(k).alias("rule"), F.col(f"r{k}").alias("n")) for k in broken]))
+    return [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{k}") for k, cond in broken.items()]
+
+
+def invariant_report(counts: dict[str, int]) -> list[dict]:
+    """Counts ``r1`` to ``r7``, observed while rows were written, as the report of each rule."""
+    return [{"rule": k, "n": counts[f"r{k}"], "ok": counts[f"r{k}"] == 0} for k in INVARIANT_RULES]
+
+
+def log_invariants(log: DataFrame) -> DataFrame:
+    """Rows breaking each of the seven decision-state rules, in one pass."""
+    stacked = log.agg(*invariant_counts()).select(
+        F.inline(F.array(*[F.struct(F.lit(k).alias("rule"), F.col(f"r{k}").alias("n")) for k in INVARIANT_RULES]))
     )
     return stacked.select(F.col("rule").cast("int"), F.col("n").cast("long"), (F.col("n") == 0).alias("ok"))
 
@@ -131,6 +140,6 @@ def enforce_row_counts(first: DataFrame, second: DataFrame, equal: bool = True,
 
 __all__ = [
     "CheckFailed", "duplicate_keys", "enforce_log_invariants", "enforce_row_counts",
-    "enforce_unique_key", "is_blank", "log_invariants", "require_columns", "row_count_comparison",
+    "enforce_unique_key", "invariant_counts", "invariant_report", "is_blank", "log_invariants", "require_columns", "row_count_comparison",
     "schema_report",
 ]

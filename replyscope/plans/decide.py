@@ -1,15 +1,15 @@
 """The decision cycle: choose, describe and record one announcement per account.
 
-The per-account plan (gates, winner, message, delivery result) is one row
-per account; the log is then updated in a single pass by joining it to
-that table on ``user``, so the log is shuffled once and never self-joined.
+The per-account plan (winner, message, delivery result) is one row per
+account.  Joined to the eligible rows, it gives the rows that change; the
+rest of the log stays as it is (see ``replyscope.sources.log_store``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.config import NOT_POSTED, Params
@@ -18,40 +18,42 @@ from replyscope.operators.decisions import (
     compose_message,
     eligible_rows,
     gated_accounts,
-    is_pending,
     message_kind,
-    passes_reach,
     pick_winner,
 )
-from replyscope.operators.quality import enforce_log_invariants
 from replyscope.operators.snapshots import last_post
 from replyscope.schemas import LOG_COLS
+from replyscope.sources.log_store import CHANGES_SCHEMA, LogVersion, apply_changes, row_identity, write_part
 
 
 @dataclass
 class Decision:
-    log: DataFrame
+    """What a cycle decides: changed rows of ``before``, each account's message and the actions to deliver."""
+
+    before: DataFrame
+    changes: DataFrame
     messages: DataFrame
     outbox: DataFrame
 
+    @property
+    def log(self) -> DataFrame:
+        """The whole log after the cycle."""
+        return apply_changes(self.before, self.changes)
+
 
 def _keep(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def account_plan(rows: DataFrame, accounts: DataFrame, account_info: DataFrame, receipts: DataFrame | None,
-                 params: Params, as_written: bool = False, materialize=None) -> DataFrame:
-    """One row per gated account: follower count, winner columns, message and
-    whether it may be delivered (not too long, no failed delivery).
+def account_plan(rows: DataFrame, eligible: DataFrame, receipts: DataFrame | None, params: Params,
+                 as_written: bool = False, materialize=_keep) -> DataFrame:
+    """One row per account with eligible rows: winner columns, message and whether it may be delivered
+    (not too long, no failed delivery).
 
-    ``materialize(df, name)`` may store the eligible rows and the message
-    kinds, so that each later step plans and runs a small query.
+    ``materialize(df, name)`` may store the message kinds, so that each later step plans and runs a small query.
     """
-    keep = materialize or _keep
-    pending, gate = gated_accounts(rows, accounts, account_info, params)
-    eligible = keep(eligible_rows(pending, gate, params), "eligible")
     winners = pick_winner(eligible.select(*LOG_COLS))
-    kinds = keep(message_kind(rows, winners, params, as_written), "message_kinds")
+    kinds = materialize(message_kind(rows, winners, params, as_written), "message_kinds")
     messages = compose_message(kinds, params)
     if receipts is not None:
         failed = receipts.filter(F.col("status_id_post") == NOT_POSTED).select("status_id").distinct()
@@ -59,37 +61,29 @@ def account_plan(rows: DataFrame, accounts: DataFrame, account_info: DataFrame,
     else:
         messages = messages.withColumn("_failed", F.lit(None).cast("boolean"))
     w_cols = [c for c in LOG_COLS if c not in ("user", "status_id", "ratio")]
-    followers = eligible.select("user", "followers_count").distinct()
-    return followers.join(messages, "user", "inner").join(
+    return messages.join(
         winners.select("user", *[F.col(c).alias(f"_w_{c}") for c in w_cols]), "user", "inner"
     ).withColumn("deliver", ~F.col("too_long") & F.col("_failed").isNull()).drop("_failed")
 
 
-def apply_plan(rows: DataFrame, plan: DataFrame, params: Params) -> DataFrame:
-    """Update the log in one pass from the per-account plan."""
+def changed_rows(eligible: DataFrame, plan: DataFrame, params: Params) -> DataFrame:
+    """The eligible rows of accounts with a deliverable message, in their new state and beside the identity of the old one."""
     w_cols = [c for c in LOG_COLS if c != "user"]
     p = plan.filter(F.col("deliver")).select(
-        "user", "followers_count", F.col("text_post").alias("_message"),
+        "user", F.col("text_post").alias("_message"),
         F.col("status_id").alias("_w_status_id"), F.col("ratio").alias("_w_ratio"),
         *[F.col(f"_w_{c}") for c in w_cols if c not in ("status_id", "ratio")])
-    joined = rows.join(p, "user", "left")
-    den = F.col("favorite_count") + F.col("retweet_count")
-    eligible_now = (
-        F.col("_message").isNotNull()
-        & F.coalesce(is_pending(), F.lit(False))
-        & passes_reach(den, F.col("followers_count"), params.reach_min_frac)
-    )
-    same = F.lit(True)
+    rows = eligible.select(*LOG_COLS, *row_identity()).join(p, "user", "inner")
+    wins = F.lit(True)
     for c in w_cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
-    is_winner = eligible_now & same
-    return joined.select(
-        *[c for c in LOG_COLS if c not in ("considered", "posted", "text_post", "timestamp_post")],
-        F.when(eligible_now, F.lit(1)).otherwise(F.col("considered")).alias("considered"),
-        F.when(is_winner, F.lit(1)).when(eligible_now, F.lit(0)).otherwise(F.col("posted")).alias("posted"),
-        F.when(is_winner, F.col("_message")).when(eligible_now, F.lit("")).otherwise(F.col("text_post")).alias("text_post"),
-        F.when(eligible_now, F.lit(params.now)).otherwise(F.col("timestamp_post")).alias("timestamp_post"),
-    ).select(*LOG_COLS)
+        wins = wins & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+    state = {
+        "considered": F.lit(1),
+        "posted": F.when(wins, F.lit(1)).otherwise(F.lit(0)),
+        "text_post": F.when(wins, F.col("_message")).otherwise(F.lit("")),
+        "timestamp_post": F.lit(params.now),
+    }
+    return rows.select(*[state[c].alias(c) if c in state else F.col(c) for c in CHANGES_SCHEMA.fieldNames()])
 
 
 def decide(log: DataFrame, accounts: DataFrame, account_info: DataFrame, receipts: DataFrame | None,
@@ -100,48 +94,44 @@ def decide(log: DataFrame, accounts: DataFrame, account_info: DataFrame, receipt
     eligible rows are passed over, all at ``now``.  An account whose
     winner failed delivery (a receipt of ``-42``) or whose message is over
     280 characters keeps its rows unchanged.  With ``params.post`` false
-    (a dry run) the log is returned unchanged.  ``materialize(df, name)``
-    may store the small per-account plan so that it is computed once.
+    (a dry run) nothing changes.  ``materialize(df, name)`` may store the
+    eligible rows and the small per-account plan so that they are computed once.
     """
     rows = log.dropDuplicates()
-    plan = materialize(
-        account_plan(rows, accounts, account_info, receipts, params, as_written,
-                     materialize=None if materialize is _keep else materialize),
-        "account_plan")
+    pending, gate = gated_accounts(rows, accounts, account_info, params)
+    eligible = materialize(eligible_rows(pending, gate, params), "eligible")
+    plan = materialize(account_plan(rows, eligible, receipts, params, as_written, materialize), "account_plan")
     messages = plan.select("user", "status_id", "ratio", "kind", "text_post", "too_long")
     outbox = action_outbox(plan.filter(F.col("deliver")).select("user", "status_id", "text_post", "too_long"), params)
+    changes = changed_rows(eligible, plan, params)
     if not params.post:
-        return Decision(rows, messages, outbox.filter(F.lit(False)))
-    return Decision(apply_plan(rows, plan, params), messages, outbox)
+        changes, outbox = changes.filter(F.lit(False)), outbox.filter(F.lit(False))
+    return Decision(rows, changes, messages, outbox)
 
 
 @dataclass
 class DecisionOutputs:
-    log_path: str
+    log: LogVersion
+    changes_path: str
     last_post_path: str
     outbox_path: str
 
 
-def run_decision(spark: SparkSession, log: DataFrame, accounts: DataFrame, account_info: DataFrame,
-                 receipts: DataFrame | None, params: Params, out_dir: str, check: bool = True) -> DecisionOutputs:
-    """Run one cycle and write the new log, the last-post snapshot and the outbox.
+def run_decision(log: LogVersion, accounts: DataFrame, account_info: DataFrame, receipts: DataFrame | None,
+                 params: Params, out_dir: str) -> DecisionOutputs:
+    """Run one cycle and write the changed rows, the last-post snapshot and the outbox.
 
-    Each output is a new folder, since a Parquet table cannot be
-    overwritten while it is being read.  The new log is checked against
-    the seven state rules after the write (rule 3 only warns).
+    Only rows of accounts that decide are written; the log itself is read, never copied. The changed
+    rows are checked against the seven state rules during the write.
     """
+    spark = log.spark
+
     def store(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        return spark.read.parquet(f"{out_dir}/{name}")
-
-    d = decide(log, accounts, account_info, receipts, params, materialize=store)
-    log_path = f"{out_dir}/score_log"
-    d.log.write.mode("overwrite").parquet(log_path)
-    new_log = spark.read.parquet(log_path)
-    if check:
-        enforce_log_invariants(new_log, warn_only=(3,), fail=False)
-    lp_path = f"{out_dir}/last_post"
-    last_post(new_log).write.mode("overwrite").parquet(lp_path)
-    outbox_path = f"{out_dir}/outbox"
-    d.outbox.write.mode("overwrite").partitionBy("action").parquet(outbox_path)
-    return DecisionOutputs(log_path, lp_path, outbox_path)
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+    d = decide(log.read(), accounts, account_info, receipts, params, materialize=store)
+    new_log = log.with_part(write_part(d.changes, f"{out_dir}/changes", changes=True))
+    last_post(new_log.read()).write.mode("overwrite").parquet(f"{out_dir}/last_post")
+    d.outbox.write.mode("overwrite").partitionBy("action").parquet(f"{out_dir}/outbox")
+    return DecisionOutputs(new_log, f"{out_dir}/changes", f"{out_dir}/last_post", f"{out_dir}/outbox")

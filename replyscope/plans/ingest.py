@@ -8,10 +8,9 @@ reply counts on that same key, so the post side is not shuffled again.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.config import Params
@@ -20,8 +19,9 @@ from replyscope.operators.ranking import top_k
 from replyscope.operators.scoring import init_log_state, stored_ratio, to_log_schema
 from replyscope.operators.snapshots import first_scrape, last_scrape
 from replyscope.operators.timeline import consolidate_posts, is_original, mature_posts, tracked
-from replyscope.schemas import RAW_TIMELINE_SCHEMA, TIMELINE_COLS
+from replyscope.schemas import LOG_SCHEMA, RAW_TIMELINE_SCHEMA, TIMELINE_COLS
 from replyscope.sources.fetch import account_posts, backfill_cursor
+from replyscope.sources.log_store import LogVersion, write_part
 from replyscope.sources.pages import latest_reply_counts
 from replyscope.functions import id_num
 
@@ -110,49 +110,30 @@ def failed_counts(raw: DataFrame, pages: DataFrame, params: Params, latest: Data
 
 @dataclass
 class IngestResult:
+    log: LogVersion
     new_rows: DataFrame
-    cycle_path: str
     cursor_path: str
     report_path: str
 
 
-def read_log(spark: SparkSession, log_paths: list[str], appended: str | None = None) -> DataFrame:
-    """The log as its existing parts plus the cycles appended under ``appended``."""
-    from replyscope.schemas import LOG_SCHEMA
-    from replyscope.streaming.ingest_stream import _exists
-
-    cols = LOG_SCHEMA.fieldNames()
-    parts = [spark.read.schema(LOG_SCHEMA).parquet(p).select(*cols) for p in log_paths]
-    if appended and _exists(spark, appended):
-        parts.append(spark.read.schema(LOG_SCHEMA).parquet(appended).select(*cols))
-    if not parts:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    log = parts[0]
-    for p in parts[1:]:
-        log = log.unionByName(p)
-    return log
-
-
-def run_ingest(spark: SparkSession, raw: DataFrame, pages: DataFrame, log_paths: list[str], appended: str,
-               accounts: DataFrame, params: Params, out_dir: str, backfill: bool = False,
-               previous_cursor: str | None = None) -> IngestResult:
-    """Append this cycle's scored posts to the log and write the cursor snapshot
-    and the failed-count report (this cycle's candidates per account) under
-    ``out_dir``.
-
-    The log is its existing parts (``log_paths``) plus the folder
-    ``appended``, which gets one partition per cycle, so earlier data is
-    never copied.  Rerunning, or restarting after a stop, adds no post
-    twice: the new rows are anti-joined against the log as it stands, and a
-    cycle's partition becomes visible only when its write commits.  Only
-    the candidates' pages are parsed, once per cycle.  With ``previous_cursor`` the new cursor
-    snapshot is that snapshot updated with this cycle's rows, instead of a
-    pass over the whole log.
+def run_ingest(raw: DataFrame, pages: DataFrame, log: LogVersion, accounts: DataFrame, params: Params, out_dir: str,
+               backfill: bool = False, previous_cursor: str | None = None) -> IngestResult:
+    """Write this cycle's scored posts as a new part of the log, beside the cursor snapshot and
+    the failed-count report (this cycle's candidates per account), all under ``out_dir``.
+
+    Earlier parts are never copied, and a forward cycle reads only those that may hold one of its posts.
+    A run that starts from the version this one returns adds no post twice.  Only the candidates'
+    pages are parsed, once per cycle.  With ``previous_cursor`` the new cursor snapshot is that
+    snapshot updated with this cycle's rows, instead of a pass over the whole log.
     """
+    spark = log.spark
     validate_timeline(raw)
-    log = read_log(spark, log_paths, appended)
-    find = backfill_candidates if backfill else forward_candidates
-    candidates = find(raw, log, accounts, params)
+    if backfill:
+        candidates = backfill_candidates(raw, log.added(), accounts, params)
+    else:
+        sid = id_num("status_id")
+        span = mature_posts(raw.filter(is_original()), params).agg(F.min(sid), F.max(sid)).first()
+        candidates = forward_candidates(raw, log.added(*span), accounts, params)
     candidates.write.mode("overwrite").parquet(f"{out_dir}/candidates")
     candidates = spark.read.parquet(f"{out_dir}/candidates")
     latest = candidate_counts(candidates, pages)
@@ -161,21 +142,13 @@ def run_ingest(spark: SparkSession, raw: DataFrame, pages: DataFrame, log_paths:
         F.count_if(F.coalesce(F.col("failed"), F.lit(True))).alias("n_failed"),
     ).select("user", "n_posts", "n_failed", (F.col("n_posts") - F.col("n_failed")).alias("n_scored"))
     counts = latest.filter(~F.col("failed")).select("status_id", "reply_count")
-    rows = _score(candidates, counts, params)
-    kind = "backfill" if backfill else "forward"
-    cycle = f"cycle={params.now.strftime('%Y%m%dT%H%M%S')}-{kind}-{uuid.uuid4().hex[:8]}"
-    cycle_path = f"{appended}/{cycle}"
-    rows.write.mode("append").parquet(cycle_path)
-    new_rows = spark.read.parquet(cycle_path).select(*TIMELINE_COLS, "reply_count", "ratio", "timestamp_scrape",
-                                                     "considered", "posted", "status_id_post", "text_post",
-                                                     "timestamp_post")
+    part = write_part(_score(candidates, counts, params), f"{out_dir}/rows")
+    new_rows = spark.read.schema(LOG_SCHEMA).parquet(part.folder)
+    log = log.with_part(part)
     snapshot = first_scrape if backfill else last_scrape
-    if previous_cursor:
-        cursor = snapshot(spark.read.parquet(previous_cursor).unionByName(new_rows))
-    else:
-        cursor = snapshot(read_log(spark, log_paths, appended))
+    cursor = snapshot(spark.read.parquet(previous_cursor).unionByName(new_rows) if previous_cursor else log.added())
     cursor_path = f"{out_dir}/{'first_scrape' if backfill else 'last_scrape'}"
     cursor.write.mode("overwrite").parquet(cursor_path)
     report_path = f"{out_dir}/failed_counts"
     report.write.mode("overwrite").parquet(report_path)
-    return IngestResult(new_rows, cycle_path, cursor_path, report_path)
+    return IngestResult(log, new_rows, cursor_path, report_path)

@@ -69,6 +69,10 @@ class RunRecord:
         """Folder of the last finished run for each run time, earliest time first."""
         return {at: folder for at, (_, folder) in self._latest().items()}
 
+    def before(self, now: datetime) -> str | None:
+        """Folder of the last finished run for the latest time before ``now``, if there is one."""
+        return next((folder for at, folder in reversed(self.finished().items()) if at < run_micros(now)), None)
+
     def _latest(self) -> dict[int, tuple[int, str]]:
         """How often each run time was run again, and the folder of its last run."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
