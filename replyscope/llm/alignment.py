@@ -31,8 +31,9 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 _SEGMENT = 1_000_000
-_MOST_WORDS = 400_000
+_MOST_WORDS = 340_000
 #: A word begins with a space that follows no other white space.
+_LONG_SPACE = re.compile(r"\s ")
 _WORDS = re.compile(r" [^ ]*(?:(?<!\S) [^ ]*)*")
 _CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 
@@ -102,21 +103,23 @@ class Aligner:
 
         self.a, self.b = load_tokenizer(byte_file, plain_specials=True), sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.a_bytes, self.b_bytes = _byte_entries(self.a), _piece_entries(self.b)
+        if len({*filter(lambda token: len(token) == 1, self.a_bytes)}) < 256:
+            raise ValueError(f"a vocabulary without all bytes: {byte_file}")  # with them, no text loses any
         self.pairs = linkable_pairs(self.a_bytes, self.b_bytes)
         self.written = [f"{i}{sign}".encode() for sign in ",|;" for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self.table: dict[str, Aligned | None] = {}
 
     def align(self, words: set[str]) -> None:
-        """Make sure that the table has these words. One whose bytes a tokenizer doesn't give back has no groups. A full table is emptied."""
+        """Make sure that the table has these words, each without its first space. One that the model doesn't give back has no groups. A full table is emptied."""
         if len(self.table) + len(words) > _MOST_WORDS:
             self.table.clear()
-        new = [w for w in words if w not in self.table]
+        new = list(words.difference(self.table))
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            a = [found.ids for found in self.a.encode_batch_fast(some, add_special_tokens=False)]
-            b = self.b.encode([w[1:] for w in some], num_threads=1)  # the model adds the first space, but not to an empty text
+            a = [found.ids for found in self.a.encode_batch_fast([" " + w for w in some], add_special_tokens=False)]
+            b = self.b.encode(some, num_threads=1)  # the model adds the space itself, but not to an empty text
             b = [ids or [self.b.piece_to_id(_SPACE)] for ids in b]
-            same = [b"".join(map(self.a_bytes.__getitem__, x)) == w.encode() == b"".join(map(self.b_bytes.__getitem__, y)) for w, x, y in zip(some, a, b)]
+            same = [b"".join(map(self.b_bytes.__getitem__, ids)) == b" " + w.encode() for w, ids in zip(some, b)]
             self.table.update((w, None) for w, s in zip(some, same) if not s)
             self._group(*([x for x, s in zip(column, same) if s] for column in (some, a, b)))
 
@@ -148,6 +151,13 @@ class Aligner:
             first_token, first_link = first_token + x + y, upto
 
 
+def _words(segment: str) -> list[str]:
+    """The words of a text that begins with a space, each without its first space."""
+    if _LONG_SPACE.search(segment):
+        return [w[1:] for w in _WORDS.findall(segment)]
+    return segment[1:].split(" ")
+
+
 def _segments(text: str) -> Iterator[str]:
     """A text in pieces of bounded size, cut where a space follows a word. No token of either kind crosses such a place."""
     at = 0
@@ -204,7 +214,7 @@ def align_texts(aligner: Aligner, texts: Iterable[str]) -> list[tuple[int, int,
     for text in texts:
         found.append(Progress())
         for segment in _segments(" " + text) if text else ():
-            waiting.append((found[-1], _WORDS.findall(segment)))
+            waiting.append((found[-1], _words(segment)))
             size += len(segment)
             if size > _SEGMENT:
                 settle()
