@@ -3,8 +3,9 @@
 Pages of a host are made from one template. Their trees are aligned in pairs by simple tree
 matching: the largest set of nodes that correspond in label, nesting and order, around those whose
 content is equal. Text that stays the same between different articles belongs to the template and
-is dropped, wherever it stands. Text that varies is kept, except menus, adverts, comments and the
-like, which are told by their element or class. Where too few pages can be compared, an element
+is dropped. Within an element marked as the article, that takes most articles of the host, as a few
+may share a line of their own; a heading there goes only if nothing of its section is left. Text that
+varies is kept, except menus, adverts, comments and the like, which are told by their element or class. Where too few pages can be compared, an element
 marked as the article decides.
 """
 
@@ -31,6 +32,7 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _BLOCKS = set("html head body address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
 #: Elements that a new one of the given kind closes, if they are open within the same container.
@@ -277,6 +279,37 @@ def _spared(varying: list[Node]) -> set[Node]:
     return {up for up, n in size.items() if 2 * n > total}
 
 
+def _widespread(texts: list[dict[Node, str]]) -> set[tuple[str, str]]:
+    """Slots with a text that most articles hold there. Copies of an article, told by its longest text, count once."""
+    holders: dict[tuple[str, str], set[str]] = {}
+    articles = set()
+    for page in texts:
+        body = [node.text for node in page if any(up.main for up in _ancestors(node))]
+        if body:
+            article = max(body, key=len)
+            articles.add(article)
+            for node, path in page.items():
+                holders.setdefault((path, node.text), set()).add(article)
+    return {key for key, found in holders.items() if 2 * len(found) > len(articles)}
+
+
+def _varying(page: dict[Node, str], template: set[tuple[str, str]], widespread: set[tuple[str, str]]) -> list[Node]:
+    """Text nodes of a page that don't belong to the template."""
+    out, below = [], 0  # level of what is kept next: that of a heading, or one under all headings for text
+    for node, path in reversed(page.items()):
+        above = list(_ancestors(node))
+        inside = any(up.main for up in above)
+        level = next((int(up.tag[1]) for up in above if up.tag in _HEADINGS), 7)
+        shared = (path, node.text) in template
+        if shared and inside:
+            shared = (path, node.text) in widespread and (level == 7 or below <= level)
+        if not shared:
+            out.append(node)
+            if inside and not _is_other(node):
+                below = level
+    return out[::-1]
+
+
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of each page of one host."""
     trees = [parse(page) for page in pages]
@@ -295,9 +328,10 @@ def main_texts(pages: list[str]) -> list[str]:
             if p.text == q.text:
                 constant[texts[k][p], p.text] += 1
     template = {key for key, n in constant.items() if n > 1 and 2 * n > aligned[key]}
+    widespread = _widespread(texts) if template else set()
     out = []
     for page in texts:
-        varying = [node for node, path in page.items() if (path, node.text) not in template]
+        varying = _varying(page, template, widespread)
         spared = _spared(varying)
         kept = [node for node in varying if not _is_other(node, spared)]
         if compared < 2:

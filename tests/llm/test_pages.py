@@ -45,6 +45,25 @@ def test_what_stays_the_same_within_articles_is_dropped():
     assert main_texts(pages) == ["\n".join([words(3, 999 + k), *(words(9, 50 * k + i) for i in range(2 + k % 4))]) for k in range(8)]
 
 
+def test_headings_and_lines_that_articles_share_are_kept():
+    def recipe(k: int) -> list[str]:
+        shared = ["Serve at once."] if k in (2, 3, 4) else []
+        return [words(3, k), "Ingredients", words(20, 50 + k), "Method", "First", words(30, 90 + k), *shared]
+
+    def markup(lines: list[str]) -> str:
+        tags = {"Ingredients": "h2", "Method": "h2", "First": "h3"}
+        body = "".join(f"<{tags.get(x, 'p')}>{x}</{tags.get(x, 'p')}>" for x in lines)
+        return f"<p>We never sleep.</p><article>{body}<h2>Stay in touch</h2><p>Tell your friends.</p></article>"
+
+    assert main_texts([markup(recipe(k)) for k in range(9)]) == ["\n".join(recipe(k)) for k in range(9)]
+
+
+def test_only_other_pages_tell_an_unnamed_menu():
+    pages = [f"<div><p>Home<p>Prices</div><div><p>{words(20, k)}</div>" for k in range(4)]
+    assert main_texts(pages) == [words(20, k) for k in range(4)]
+    assert main_texts(pages[:1]) == [f"Home\nPrices\n{words(20, 0)}"]
+
+
 def test_names_around_the_article_do_not_exclude_it():
     shells = [
         '<body class="has-sidebar"><article>{}</article>',
