@@ -141,10 +141,10 @@ def non_winners(log: DataFrame) -> DataFrame:
     (null equal to null); other observations of the winning post stay."""
     pending = pending_posts(log)
     winner = pick_winner(pending)
-    w = winner.select("user", *[F.col(c).alias(f"w_{c}") for c in LOG_COLS if c != "user"])
+    w = winner.select("user", F.lit(True).alias("has_winner"), *[F.col(c).alias(f"w_{c}") for c in LOG_COLS if c != "user"])
     joined = pending.join(w, "user", "left")
     same = _same_row("w_", [c for c in LOG_COLS if c != "user"])
-    return joined.filter(F.col("w_status_id").isNull() | ~same).select(*LOG_COLS)
+    return joined.filter(F.col("has_winner").isNull() | ~same).select(*LOG_COLS)
 
 
 def past_announcements(log: DataFrame) -> DataFrame:

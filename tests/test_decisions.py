@@ -207,3 +207,9 @@ def test_failed_delivery_and_dry_run_leave_rows_unchanged(spark):
     assert dry.filter(F.col("considered") == 1).count() == 0
     again = decide(decide(log, acc, info, None, DEFAULT).log, acc, info, None, DEFAULT).log
     assert again.filter(F.col("posted") == 1).count() == 1
+
+
+def test_a_winner_without_an_id_is_left_out_like_any_other(spark):
+    rows = [log_row(status_id=None, reply=9), log_row(status_id="5", reply=2), log_row(user=None, status_id="6", reply=2)]
+    assert {r.status_id for r in ops.non_winners(log_df(spark, rows)).collect()} >= {"5"}
+    assert all(r.status_id is not None for r in ops.non_winners(log_df(spark, rows)).collect())
