@@ -14,7 +14,7 @@ from replyscope.sources import cache, fetch, pages
 from replyscope.schemas import LOG_COLS
 from replyscope.sources.log_store import LogVersion
 from replyscope.sources.tables import Tables, table_path
-from replyscope.workspace import RunRecord, new_run_dir
+from replyscope.workspace import RunRecord, lasting_dir, new_run_dir
 
 
 def worst_ratio_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +112,12 @@ def init_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_timeline_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the mature original timeline as one dataset per account and read it back."""
+    """Put each account's mature original timeline in place of its earlier copy, and read the cache back."""
     tl = Tables(spark, data_dir).timeline
     rows = timeline.mature_posts(tl.filter(F.col("screen_name").isNotNull() & timeline.is_original()), DEFAULT)
     posts = timeline.consolidate_posts(rows).select(*timeline.TIMELINE_COLS)
-    path = new_run_dir(spark, "timeline_cache")
-    cache.write_timeline_cache(posts, path)
+    path = lasting_dir(spark, "timeline-cache", data_dir)
+    cache.write_timeline_cache(posts, path, cache.buckets_for(tl.count()))
     return cache.read_timeline_cache(spark, path)
 
 

@@ -3,7 +3,8 @@
 Output goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``; when that is unset it goes under the warehouse
 folder (``spark.sql.warehouse.dir``).  Every run writes to a fresh folder of
-its own, so nothing is ever deleted or overwritten across runs.
+its own, so nothing is ever deleted or overwritten across runs.  What lasts
+from run to run lies in a folder that belongs to the data it was made from.
 """
 
 from __future__ import annotations
@@ -31,6 +32,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{output_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, label: str, data_dir: str) -> str:
+    """The folder that all runs over one data folder share."""
+    return f"{output_root(spark)}/{label}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark can read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def materialize(df, label: str = "stage"):
     """Cut lineage: store ``df`` once so every later use sees the same rows.
 
@@ -63,7 +75,7 @@ class RunRecord:
 
     @property
     def path(self) -> str:
-        return f"{output_root(self.spark)}/{self.label}-runs-{hashlib.sha256(self.data_dir.encode()).hexdigest()[:12]}"
+        return lasting_dir(self.spark, f"{self.label}-runs", self.data_dir)
 
     def finished(self) -> dict[int, str]:
         """Folder of the last finished run for each run time, earliest time first."""
@@ -75,8 +87,7 @@ class RunRecord:
 
     def _latest(self) -> dict[int, tuple[int, str]]:
         """How often each run time was run again, and the folder of its last run."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        if not exists(self.spark, self.path):
             return {}
         rows = self.spark.read.schema(_RUNS).parquet(self.path)
         last = F.max(F.struct(F.coalesce("again", F.lit(0)).alias("again"), "folder")).alias("last")
