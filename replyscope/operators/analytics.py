@@ -8,6 +8,7 @@ constant key, and global ranks use the range-partitioned ``rank_within``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import factorial, pi
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -243,8 +244,7 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
 
     Bandwidth ``0.9 * min(sd, IQR / 1.34) * n^-0.2`` with exact quartiles
     from a distributed rank.  Points are first collapsed to distinct times
-    with a weight, so the kernel sum grows with the number of distinct
-    seconds, not with the number of posts.
+    with a weight, and those to cells far narrower than the bandwidth.
     """
     replies = timeline.filter(F.col("reply_to_status_id").isNotNull()).groupBy("status_id").agg(
         F.max(F.struct("fetched_at", "created_at")).alias("_p"))
@@ -281,17 +281,41 @@ def reply_time_density(timeline: DataFrame, grid_size: int = 512) -> DataFrame:
     params = bw_src.select("_n", "_lo", "_hi",
                            (F.lit(0.9) * base * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"))
     step = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / F.lit(grid_size - 1)).otherwise(F.lit(0.0))
-    grid = _with_total(ranked.select("x", "_c"), params.filter(F.col("_n") > 0)).select(
-        "x", "_c", "_n", "_h",
-        F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))).alias("grid_index"),
-        F.col("_lo"), step.alias("_step"),
-    ).withColumn("g", F.col("_lo") + F.col("grid_index") * F.col("_step"))
-    z = (F.col("g") - F.col("x")) / F.col("_h")
-    kernel = F.exp(F.lit(-0.5) * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)
-    return grid.groupBy("grid_index").agg(
-        F.first("g").alias("x"),
-        (F.sum(F.col("_c") * kernel) / (F.first("_n") * F.first("_h"))).alias("density"),
-    ).select(F.col("grid_index").cast("int"), "x", "density")
+    params = params.filter(F.col("_n") > 0).withColumn("_step", step)
+    index = F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))).alias("grid_index")
+    sums = _kernel_sums(_with_total(ranked.select("x", "_c"), params).filter(F.col("x").isNotNull()), grid_size)
+    return params.select("*", index).join(sums, "grid_index", "left").select(
+        F.col("grid_index").cast("int"),
+        (F.col("_lo") + F.col("grid_index") * F.col("_step")).alias("x"),
+        (F.coalesce("_sum", F.lit(0.0)) / (F.col("_n") * F.col("_h") * F.lit((2 * pi) ** 0.5))).alias("density"))
+
+
+_CELLS_A_BANDWIDTH, _REACH, _TERMS = 8, 39.0, 24
+
+
+def _kernel_sums(points: DataFrame, grid_size: int) -> DataFrame:
+    """Per grid point, the sum of ``exp(-z * z / 2)`` over all points, by a fast Gauss transform.
+
+    Times are gathered into cells of an eighth of the bandwidth. A cell keeps the terms of a power
+    series around its middle, which stand for all its points wherever the kernel is evaluated. Beyond
+    39 bandwidths the kernel is zero in double precision. So the number of pairs of cells and grid
+    points is bounded, however many points there are, and the result equals the plain sum to about 1e-12.
+    """
+    h = F.col("_h")
+    placed = points.withColumn("cell", F.round((F.col("x") - F.col("_lo")) * F.lit(_CELLS_A_BANDWIDTH) / h)).withColumn(
+        "u", (F.col("x") - F.col("_lo")) / h - F.col("cell") / F.lit(_CELLS_A_BANDWIDTH))
+    weight = F.col("_c") * F.exp(F.lit(-0.5) * F.col("u") * F.col("u"))
+    terms = [F.sum(weight * F.pow("u", F.lit(k)) / F.lit(float(factorial(k)))).alias(f"m{k}") for k in range(_TERMS)]
+    cells = placed.groupBy("cell", "_h", "_step").agg(*terms).withColumn("_at", F.col("cell") / F.lit(_CELLS_A_BANDWIDTH) * h)
+    flat, reach, last = F.col("_step") <= 0, h * F.lit(_REACH), F.lit(grid_size - 1)
+    cells = cells.withColumn("_from", F.when(flat, 0).otherwise(F.greatest(F.ceil((F.col("_at") - reach) / F.col("_step")), F.lit(0)))).withColumn(
+        "_to", F.when(flat, last).otherwise(F.least(F.floor((F.col("_at") + reach) / F.col("_step")), last)))
+    near = cells.filter(F.col("_from") <= F.col("_to")).withColumn("grid_index", F.explode(F.sequence("_from", "_to"))).withColumn(
+        "t", (F.col("grid_index") * F.col("_step") - F.col("_at")) / h)
+    series = F.col(f"m{_TERMS - 1}")
+    for k in reversed(range(_TERMS - 1)):
+        series = series * F.col("t") + F.col(f"m{k}")
+    return near.groupBy("grid_index").agg(F.sum(F.exp(F.lit(-0.5) * F.col("t") * F.col("t")) * series).alias("_sum"))
 
 
 def account_ratio_trend(log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pytest
 
 from replyscope.operators.analytics import cadence_trend_linear, cadence_trend_loess, reply_time_density
 from replyscope.schemas import RAW_TIMELINE_SCHEMA
@@ -58,16 +59,21 @@ def test_linear_fit_and_degenerate_case(spark):
     assert one.n == 2 and one.slope is None and one.r2 is None
 
 
-def test_density_matches_formula(spark):
-    rng = np.random.default_rng(5)
-    base = datetime(2024, 3, 1, tzinfo=timezone.utc)
-    secs = np.sort(rng.integers(0, 90 * 86400, 300))
+def replies(spark, secs, base=datetime(2024, 3, 1, tzinfo=timezone.utc)):
     rows = [("1", "a", base + timedelta(seconds=int(s)), str(1000 + i), 1, 0, "t", False, "77", base)
             for i, s in enumerate(secs)]
     rows += [("1", "a", base, "5", 1, 0, "t", False, None, base)]
-    got = sorted(reply_time_density(spark.createDataFrame(rows, RAW_TIMELINE_SCHEMA)).collect(),
-                 key=lambda r: r.grid_index)
-    x = base.timestamp() + secs.astype(float)
+    return spark.createDataFrame(rows, RAW_TIMELINE_SCHEMA), base.timestamp() + np.asarray(secs, float)
+
+
+@pytest.mark.parametrize("shape", ["even", "few far from many", "repeated"])
+def test_density_matches_formula(spark, shape):
+    rng = np.random.default_rng(5)
+    secs = {"even": np.sort(rng.integers(0, 90 * 86400, 300)),
+            "few far from many": np.r_[0, rng.integers(4_000_000, 4_000_900, 600), 7_000_000, 9_000_001],
+            "repeated": np.repeat(rng.integers(0, 10**6, 40), 9)}[shape]
+    timeline, x = replies(spark, secs)
+    got = sorted(reply_time_density(timeline).collect(), key=lambda r: r.grid_index)
     n = len(x)
     iqr = np.percentile(x, 75) - np.percentile(x, 25)
     h = 0.9 * min(np.std(x, ddof=1), iqr / 1.34) * n ** -0.2
@@ -77,3 +83,12 @@ def test_density_matches_formula(spark):
     for r, g, w in zip(got, grid, want):
         assert abs(r.x - g) < 1e-3
         assert abs(r.density - w) <= 1e-9 * max(w, 1e-300) + 1e-18
+
+
+def test_density_of_one_time_and_of_none(spark):
+    timeline, x = replies(spark, [5, 5, 5])
+    got = reply_time_density(timeline).collect()
+    assert len(got) == 512 and {r.x for r in got} == {x[0]}
+    h = 0.9 * x[0] * 3 ** -0.2
+    assert all(abs(r.density * h * np.sqrt(2 * np.pi) - 1) < 1e-9 for r in got)
+    assert reply_time_density(replies(spark, [])[0]).collect() == []
