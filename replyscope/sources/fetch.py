@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.functions import status_num, id_num
+from replyscope.operators.joins import drop_partnerless, heavy_keys, split_join
 from replyscope.operators.ranking import best_row, top_k
 from replyscope.operators.timeline import consolidate_posts
 from replyscope.schemas import TIMELINE_COLS
@@ -81,25 +82,25 @@ def mention_search(raw: DataFrame, accounts: DataFrame, log: DataFrame, cap: int
     the ``cap`` newest per account.
 
     Words are exploded and equi-joined to the handles, so matching scales
-    with the data instead of testing every handle against every text.
+    with the data instead of testing every handle against every text. Words
+    that are no handle are dropped before the shuffle. Accounts that very many
+    posts name, and posts that very many reply to, are split over tasks.
     """
     handles = accounts.filter(F.col("toscrape") == 1).select("user").distinct()
     rows = raw.filter(F.col("is_retweet") == F.lit(False))
     posts = consolidate_posts(rows).select(
         "status_id", F.col("user").alias("author"), "created_at", "text", "reply_to_status_id"
     )
+    names = handles.select("user", F.lower(F.col("user")).alias("word")).filter(F.col("word") != "")
     words = posts.select(
         "status_id", F.explode(F.array_distinct(F.split(F.lower(F.col("text")), WORD_SPLIT))).alias("word")
-    ).filter(F.col("word") != "")
-    by_name = words.join(
-        handles.select("user", F.lower(F.col("user")).alias("word")), "word", "inner"
-    ).select("user", "status_id")
-    own = account_posts(raw).select("user", F.col("status_id").alias("reply_to_status_id"))
-    by_reply = posts.filter(F.col("reply_to_status_id").isNotNull()).join(
-        own, "reply_to_status_id", "inner"
-    ).join(handles, "user", "left_semi").select("user", "status_id")
+    )
+    by_name = split_join(drop_partnerless(words, names, "word"), names, "word").select("user", "status_id")
+    own = account_posts(raw).join(handles, "user", "left_semi").select("user", F.col("status_id").alias("reply_to_status_id"))
+    replies = posts.filter(F.col("reply_to_status_id").isNotNull()).select("status_id", "reply_to_status_id")
+    by_reply = split_join(replies, own, "reply_to_status_id", heavy=heavy_keys(rows, "reply_to_status_id")).select("user", "status_id")
     matches = by_name.unionByName(by_reply).distinct()
-    bounded = matches.join(forward_cursor(log), "user", "left").filter(
+    bounded = split_join(matches, forward_cursor(log), "user", "left").filter(
         F.col("cursor").isNull() | (id_num("status_id") > F.col("cursor"))
     )
     kept = top_k(bounded, ["user"], NEWEST_ID, cap)
