@@ -5,10 +5,10 @@ likely it is by itself; the latter mixes its share of all tokens with an even ch
 of the first part depends on how often the token before was seen. Weights are learned by
 expectation-maximisation on counts from a part of the training texts that the estimates don't use.
 
-The logarithm of the mix is a term for each token plus a gain for each pair that was seen in
-training, so counts of words and of pairs can be joined to the texts apart from each other. Only
-tables of fixed size reach the driver or every task: the most frequent words and pairs, and
-totals by rounded estimates. All others are joined.
+Texts are gathered into blocks. A block asks once for the counts of its distinct words and pairs: the
+requests are shuffled by ranges of their hashes, added up, and answered in the order they were asked.
+So counts of the whole corpus reach each text without a table of words or pairs in any one place, and
+a frequent pair costs no more than one number for each block. Only totals of fixed size reach the driver.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replyscope.llm.arrays import BLANK, LOWER, find_words, hash_words, text_bytes
+from replyscope.llm.arrays import mix as mix_bits
 from replyscope.llm.storage import stored
 
-LISTED_WORDS = 1 << 18
-LISTED_PAIRS = 1 << 20
-_END = np.uint64(0x656E64)
-_RARE = -(1 << 63)
+#: Bytes of text in a block, and bytes of text for each range of hashes.
+BLOCK_BYTES = 4 << 20
+RANGE_BYTES = 8 << 20
+_END = np.uint64(0x656E64 << 8)
+_PAIR = np.uint64(1)
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _MOST = 1 - 1e-6
 _NEVER = -(1 << 20)
@@ -53,14 +54,6 @@ def tokens_of(column: pa.Array) -> Tokens:
     return Tokens(word, np.repeat(np.arange(rows), length))
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Place of each key in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
-
-
 def bits(n: np.ndarray) -> np.ndarray:
     """Binary digits of each count, by which contexts share a weight; none for 0."""
     return np.ceil(np.log2(np.asarray(n) + 1.0)).astype(np.int64)
@@ -81,14 +74,10 @@ class Mix(NamedTuple):
     def weight(self, context: np.ndarray) -> np.ndarray:
         return self.follows[np.minimum(bits(context), len(self.follows) - 1)]
 
-    def token(self, n: np.ndarray) -> np.ndarray:
-        """Term of a token: as the next one, and as the context of another."""
-        return np.log10(self.alone(n)) + np.log10(1 - self.weight(n))
-
-    def gain(self, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Term of a pair that was seen."""
+    def follow(self, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Probability of a word after a context, from the counts of the pair and of both."""
         w = self.weight(context)
-        return np.log10(1 + w * pair / context / ((1 - w) * self.alone(word)))
+        return w * pair / np.maximum(context, 1) + (1 - w) * self.alone(word)
 
 
 def learn_weights(estimates: np.ndarray, held: np.ndarray, bucket: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -108,129 +97,143 @@ def learn_weights(estimates: np.ndarray, held: np.ndarray, bucket: np.ndarray, r
     return weights
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, kept, held``: training occurrences of each hashed word in the two parts. Input: ``text, part`` (0, 1; 2 is not counted)."""
+class Keys(NamedTuple):
+    """The distinct words and pairs of a block in the order of their hashes, and where each token's are."""
+
+    key: np.ndarray
+    count: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    before: np.ndarray  # the word before; an end also comes before the first token of a text
+    row: np.ndarray
+
+
+def keys_of(texts: pa.Array) -> Keys:
+    tokens = tokens_of(texts)
+    word, n = tokens.word & ~_PAIR, len(tokens.word)
+    first = np.r_[True, tokens.row[1:] != tokens.row[:-1]]
+    before = np.where(first, n - 1, np.arange(n) - 1)
+    pair = mix_bits(word[before] * _FIRST + word * _SECOND) | _PAIR
+    key, at, count = np.unique(np.concatenate([word, pair]), return_inverse=True, return_counts=True)
+    return Keys(key, count, at[:n], at[n:], at[before], tokens.row)
+
+
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+
+def gather_blocks(texts: DataFrame) -> DataFrame:
+    """``block, part, ids, texts, size``: texts of one part in blocks of bounded size. A longer text has its own. Input: ``id, text, part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(part: int) -> pa.RecordBatch:
+            rows, size = pa.Table.from_batches(held[part]).combine_chunks(), sizes[part]
+            held[part], sizes[part] = [], 0
+            lists = [_lists([0, len(rows)], pa.concat_arrays(rows.column(c).chunks)) for c in ("id", "text")]
+            return pa.record_batch([pa.array([part], pa.int32()), *lists, pa.array([size])], ["part", "ids", "texts", "size"])
+
+        held, sizes = {0: [], 1: [], 2: []}, {0: 0, 1: 0, 2: 0}
         for batch in batches:
-            part = np.asarray(batch.column(1))
-            tokens = tokens_of(batch.column(0))
-            for k in (0, 1):
-                word, n = np.unique(tokens.word[part[tokens.row] == k], return_counts=True)
-                zero = np.zeros(len(n), np.int64)
-                yield pa.record_batch([pa.array(word.view(np.int64)), *((pa.array(n), pa.array(zero)) if k == 0 else (pa.array(zero), pa.array(n)))], ["word", "kept", "held"])
+            parts, length = np.asarray(batch.column(2)), pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False) + 1
+            for part in held:
+                at = np.flatnonzero(parts == part)
+                piece = np.cumsum(length[at]) // BLOCK_BYTES
+                for rows in np.split(at, np.flatnonzero(np.diff(piece)) + 1) if len(at) else []:
+                    held[part].append(batch.take(pa.array(rows)))
+                    sizes[part] += int(length[rows].sum())
+                    if sizes[part] >= BLOCK_BYTES:
+                        yield block(part)
+        yield from (block(part) for part in held if held[part])
 
-    return texts.mapInArrow(run, "word long, kept long, held long").groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    blocks = texts.select("id", "text", "part").mapInArrow(run, f"part int, ids array<{id_type}>, texts array<string>, size long")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _codes(words: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Place of listed words; others have their hash, made negative."""
-    at = _find(words, word)
-    return np.where(at >= 0, at, word.view(np.int64) | _RARE)
+def ask_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """``range, block, part, keys, counts``: a block's keys and how often it has each, by ranges of hashes (a power of two)."""
+    shift = np.uint64(64 - (ranges.bit_length() - 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, part, texts in zip(batch.column(0), batch.column(1), batch.column(2)):
+                keys = keys_of(texts.values)
+                place = (keys.key >> shift).astype(np.int64)
+                start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+                ends, n = np.r_[start, len(place)], len(start)
+                yield pa.record_batch(
+                    [pa.array(place[start]), pa.array(np.full(n, block.as_py())), pa.array(np.full(n, part.as_py(), np.int32)), _lists(ends, keys.key.view(np.int64)), _lists(ends, keys.count.astype(np.int32))],
+                    ["range", "block", "part", "keys", "counts"],
+                )
+
+    return blocks.select("block", "part", "texts").mapInArrow(run, "range long, block long, part int, keys array<long>, counts array<int>")
 
 
-def _pair_ids(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (before.view(np.uint64) * _FIRST + word.view(np.uint64) * _SECOND).view(np.int64)
+def _levels(values: np.ndarray) -> np.ndarray:
+    """Values rounded to a sixteenth of a binary digit, by which totals are kept."""
+    return np.where(values > 0, np.round(16 * np.log2(np.maximum(values, 1e-30))), _NEVER).astype(np.int64)
 
 
-def _steps(words: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Code before each token, and its own. An end also comes before the first token of a text."""
-    now = _codes(words, tokens.word)
-    before = np.r_[0, now[:-1]]
-    before[np.r_[True, tokens.row[1:] != tokens.row[:-1]]] = _codes(words, np.array([_END]))[0]
-    return before, now
+def _values(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels == _NEVER, 0, np.exp2(levels / 16))
 
 
-def count_pairs(texts: DataFrame, words: Broadcast) -> DataFrame:
-    """``before, word, kept, held``: training occurrences of each pair of neighbours, by their codes."""
+def answer_counts(asked: DataFrame) -> DataFrame:
+    """``block, part, range, kept, n``: for each key asked, its count in part 0 and in both training parts.
+
+    One row of each range also has totals of its words: ``kinds, kept_tokens, tokens``, and held-out counts by level of the kept one.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, counts = (pc.list_flatten(table.column(c)).to_numpy() for c in ("keys", "counts"))
+        length = pc.list_value_length(table.column("keys")).to_numpy()
+        part = np.repeat(table.column("part").to_numpy(), length)
+        key, at = np.unique(keys, return_inverse=True)
+        kept, held = (np.bincount(at, counts * (part == k), len(key)).astype(np.int64) for k in (0, 1))
+        n, word = kept + held, key & 1 == 0
+        level, of = np.unique(_levels(kept[word]), return_inverse=True)
+        totals = [(n[word] > 0).sum(), kept[word].sum(), n[word].sum()]
+        ends, once = np.r_[0, np.cumsum(length)], np.arange(len(table)) == 0
+        upto = np.r_[0, np.full(len(table), len(level))]
+        lists = {"kept": _lists(ends, kept[at]), "n": _lists(ends, n[at]), "levels": _lists(upto, level), "level_held": _lists(upto, np.bincount(of, held[word], len(level)).astype(float))}
+        sums = {name: pa.array(np.where(once, x, 0).astype(np.int64)) for name, x in zip(("kinds", "kept_tokens", "tokens"), totals)}
+        return pa.table({**{c: table.column(c) for c in ("block", "part", "range")}, **lists, **sums})
+
+    schema = "block long, part int, range long, kept array<long>, n array<long>, levels array<long>, level_held array<double>, kinds long, kept_tokens long, tokens long"
+    return asked.groupBy("range").applyInArrow(run, schema)
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame, count: str) -> DataFrame:
+    """Blocks with the counts of all their keys, in order."""
+    found = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", F.col(count).alias("n")))).alias("found"))
+    return blocks.join(found.select("block", F.flatten("found.n").alias("n")), "block").select("ids", "part", "texts", "n")
+
+
+def learn_mix(blocks: DataFrame, answers: DataFrame) -> Mix:
+    """Weights that make part 1 most likely under the counts of part 0; the mix then applies to the counts of both."""
+    total = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("kinds", "kept_tokens", "tokens"))).first()
+    pairs = answers.select(F.explode(F.arrays_zip("levels", "level_held")).alias("x")).groupBy("x.levels").agg(F.sum("x.level_held").alias("held"))
+    seen = pairs.where("held > 0").toPandas()
+    share = _values(seen["levels"].to_numpy(float)) / max(total["kept_tokens"], 1)
+    known = learn_weights(np.column_stack([share, np.full(len(seen), 1 / (total["kinds"] + 1))]), seen["held"].to_numpy(float), np.zeros(len(seen), np.int64))[0, 0]
+    first = Mix(total["kept_tokens"], total["kinds"], float(np.clip(known, 0, _MOST)), np.zeros(1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 4096):
-                piece = batch.slice(at, 4096)
-                tokens = tokens_of(piece.column(0))
-                part = np.asarray(piece.column(1))[tokens.row]
-                before, now = _steps(words.value, tokens)
-                before, now, part = before[part < 2], now[part < 2], part[part < 2]
-                _, first, pair = np.unique(_pair_ids(before, now), return_index=True, return_inverse=True)
-                held = np.bincount(pair, part, len(first)).astype(np.int64)
-                kept = np.bincount(pair, minlength=len(first)) - held
-                yield pa.record_batch([pa.array(x) for x in (before[first], now[first], kept, held)], ["before", "word", "kept", "held"])
-
-    found = texts.mapInArrow(run, "before long, word long, kept long, held long")
-    return found.groupBy("before", "word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
-
-
-def _with_rare(pairs: DataFrame, counts: DataFrame, side: str) -> DataFrame:
-    """Add the counts of rare words on one side of the pairs; listed ones, which may be in very many pairs, need no join."""
-    rare = counts.select(F.col("word").bitwiseOR(F.lit(_RARE)).alias(side), F.col("kept").alias(f"{side}_kept"), F.col("n").alias(f"{side}_n"))
-    return pairs.where(F.col(side) >= 0).unionByName(pairs.where(F.col(side) < 0).join(rare, side), allowMissingColumns=True)
-
-
-def _most_frequent(table: DataFrame, room: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with the highest ``n``, at most ``room``, and the others. Rows of about equal ``n`` stay together."""
-    level, least = F.floor(F.log2("n") * 16), None
-    for row in table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["level"]
-    chosen = level >= least if least is not None else F.lit(False)
-    return table.where(chosen), table.where(~chosen)
-
-
-def learn_model(texts: DataFrame) -> tuple[Mix, pa.Table, DataFrame, pa.Table, DataFrame]:
-    """The weights, the listed words with their counts, the counts of all words, and the gains of the most frequent and of all other pairs (``pair, gain``)."""
-    spark = texts.sparkSession
-    counts = stored(count_words(texts).withColumn("n", F.col("kept") + F.col("held")).where("n > 0"), "word-counts")
-    listed = _most_frequent(counts, LISTED_WORDS)[0].toArrow()
-    listed = listed.take(np.argsort(np.asarray(listed.column("word")).view(np.uint64)))
-    total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("kept", "n")), F.count("*").alias("kinds")).first()
-    tokens, kinds = total["kept"], total["kinds"]
-
-    level = F.when(F.col("kept") > 0, F.round(F.log2("kept") * 16)).alias("level")
-    seen = counts.where("held > 0").groupBy(level).agg(F.sum("held").alias("held")).toPandas()
-    share = np.exp2(seen["level"].astype(float) / 16).fillna(0).to_numpy() / max(tokens, 1)
-    known = learn_weights(np.column_stack([share, np.full(len(seen), 1 / (kinds + 1))]), seen["held"].to_numpy(float), np.zeros(len(seen), np.int64))[0, 0]
-    first = Mix(tokens, kinds, float(np.clip(known, 0, _MOST)), np.zeros(1))
-
-    words = spark.sparkContext.broadcast(np.asarray(listed.column("word")).view(np.uint64))
-    sides = spark.sparkContext.broadcast({c: np.asarray(listed.column(c)) for c in ("kept", "n")})
-    pairs = stored(count_pairs(texts, words), "pair-counts")
-
-    def count_of(batch: pa.RecordBatch, side: str, kind: str) -> np.ndarray:
-        code, rare = np.asarray(batch.column(side)), pc.fill_null(batch.column(f"{side}_{kind}"), 0).to_numpy(zero_copy_only=False)
-        out = rare.copy()
-        out[code >= 0] = sides.value[kind][code[code >= 0]]
-        return out
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, context = np.asarray(batch.column("kept")), count_of(batch, "before", "kept")
-            ratio = pair / np.maximum(context, 1) / first.alone(count_of(batch, "word", "kept"))
-            level = np.where(pair > 0, np.round(16 * np.log2(np.maximum(ratio, 1e-30))), _NEVER).astype(np.int64)
-            cell, at = np.unique(np.column_stack([bits(context), level]), axis=0, return_inverse=True)
-            held = np.bincount(at.ravel(), np.asarray(batch.column("held")), len(cell))
-            yield pa.record_batch([pa.array(cell[:, 0]), pa.array(cell[:, 1]), pa.array(held)], ["bucket", "level", "held"])
-
-    def joined(rows: DataFrame) -> DataFrame:
-        return _with_rare(_with_rare(rows, counts, "before"), counts, "word")
-
-    cells = joined(pairs.where("held > 0")).mapInArrow(totals, "bucket long, level long, held double").groupBy("bucket", "level").agg(F.sum("held").alias("held")).toPandas()
-    ratio = np.where(cells["level"] == _NEVER, 0, np.exp2(cells["level"].to_numpy(float) / 16))
+            for texts, n in zip(batch.column(2), batch.column(3)):
+                keys, n = keys_of(texts.values), n.values.to_numpy()
+                context = n[keys.before]
+                level = _levels(n[keys.pair] / np.maximum(context, 1) / first.alone(n[keys.word]))
+                cell, held = np.unique(np.column_stack([bits(context), level]), axis=0, return_counts=True)
+                yield pa.record_batch([pa.array(cell[:, 0]), pa.array(cell[:, 1]), pa.array(held)], ["bucket", "level", "held"])
+
+    held_out = _with_answers(blocks.where("part = 1"), answers.where("part = 1"), "kept")
+    cells = held_out.mapInArrow(run, "bucket long, level long, held long").groupBy("bucket", "level").agg(F.sum("held").alias("held")).toPandas()
+    ratio = _values(cells["level"].to_numpy(float))
     follows = learn_weights(np.column_stack([ratio, np.ones(len(cells))]), cells["held"].to_numpy(float), cells["bucket"].to_numpy(np.int64))[:, 0]
     follows = np.clip(follows, 0, _MOST)
     follows[0] = 0
-    mix = first._replace(tokens=total["n"], follows=follows)
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = np.asarray(batch.column("n"))
-            gain = mix.gain(n, count_of(batch, "before", "n"), count_of(batch, "word", "n")).astype(np.float32)
-            yield pa.record_batch([pa.array(_pair_ids(np.asarray(batch.column("before")), np.asarray(batch.column("word")))), pa.array(gain)], ["pair", "gain"])
-
-    common, others = (joined(rows).mapInArrow(gains, "pair long, gain float") for rows in _most_frequent(pairs.withColumn("n", F.col("kept") + F.col("held")), LISTED_PAIRS))
-    return mix, listed, counts.select("word", "n"), common.toArrow().sort_by("pair"), others
+    return first._replace(tokens=total["tokens"], follows=follows)
 
 
 def score_texts(docs: DataFrame, part: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -239,56 +242,29 @@ def score_texts(docs: DataFrame, part: Column, key: str = "doc_id", text: str =
     Part 0 gives the estimates, part 1 their weights, then both together the final estimates; other
     rows are only scored. Returns ``id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``; scores are log10 probabilities, the base one from single words with one added to each
-    count. Null texts count as empty, which leaves the end token. Without training rows all words
-    are unknown.
+    count. Null texts count as empty, which leaves the end token. Repeated rows are counted and scored
+    each by itself. Without training rows all words are unknown.
     """
-    texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.coalesce(part, F.lit(2)).cast("int").alias("part"))
-    mix, listed, counts, common, others = learn_model(texts.select("text", "part"))
-    tables = {"word": np.asarray(listed.column("word")).view(np.uint64), "n": np.asarray(listed.column("n")), "pair": np.asarray(common.column("pair")), "gain": np.asarray(common.column("gain"))}
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    part = F.when(part.isin(0, 1), part).otherwise(2).cast("int")
+    blocks = stored(gather_blocks(docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), part.alias("part"))), "text-blocks")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    answers = stored(answer_counts(ask_counts(blocks, 1 << max(1, (size // RANGE_BYTES).bit_length()))), "counts")
+    mix = learn_mix(blocks, answers)
     smoothed = float(mix.tokens + mix.kinds + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, pairs, gain = (shared.value[k] for k in ("word", "n", "pair", "gain"))
-        base, term = np.log10((counts + 1) / smoothed), mix.token(counts)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                tokens, n = tokens_of(part.column(1)), len(part)
-                before, now = _steps(words, tokens)
-                pair = _pair_ids(before, now)
-                place, row = _find(pairs, pair), tokens.row
-                listed, common = now >= 0, place >= 0
-                score = np.bincount(row[listed], term[now[listed]], n) + np.bincount(row[common], gain[place[common]], n)
-                sums = (np.bincount(row, minlength=n), np.bincount(row[listed], minlength=n), np.bincount(row[listed], base[now[listed]], n).astype(float), score.astype(float))
-                lists = []
-                for values, of in ((tokens.word.view(np.int64), ~listed), (pair, ~common)):
-                    ends = np.searchsorted(row[of], np.arange(n + 1))
-                    lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[of])))
-                yield pa.record_batch([part.column(0), part.column(2), *map(pa.array, sums), *lists], ["id", "part", "n_tokens", "n_known", "base_score", "score", "rare", "pairs"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    scored = texts.mapInArrow(run, f"id {id_type}, part int, n_tokens long, n_known long, base_score double, score double, rare array<long>, pairs array<long>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    n = F.coalesce("n", F.lit(0))
-    digits = F.when(n > 0, F.least(F.length(F.bin(n)), F.lit(len(mix.follows) - 1))).otherwise(0)
-    alone = n * (mix.known / max(mix.tokens, 1)) + (1 - mix.known) / (mix.kinds + 1)
-    term = F.log10(alone) + F.get(F.array(*(F.lit(float(x)) for x in np.log10(1 - mix.follows))), digits)
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    rare = rare.select("row", F.when(n > 0, 1).otherwise(0).alias("known"), F.log10((n + 1) / smoothed).alias("base"), term.alias("more"))
-    pairs = scored.select("row", F.explode("pairs").alias("pair")).join(others, "pair")
-    pairs = pairs.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").cast("double").alias("more"))
-    rare = rare.unionByName(pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
-    zero = F.lit(0)
-    return scored.join(rare, "row", "left").select(
-        "id",
-        (~F.col("part").isin(0, 1)).alias("held_out"),
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"),
-        F.lit(mix.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more", zero)).alias("score"),
-    )
+            for ids, part, texts, n in zip(*batch.columns):
+                keys, n, rows = keys_of(texts.values), n.values.to_numpy(), len(texts)
+                word = n[keys.word]
+                score = np.log10(mix.follow(n[keys.pair], n[keys.before], word))
+                sums = [np.bincount(keys.row, x, rows) for x in (None, word > 0, np.log10((word + 1) / smoothed), score)]
+                sums = [pa.array(x.astype(kind)) for x, kind in zip(sums, (np.int64, np.int64, float, float))]
+                yield pa.record_batch([ids.values, pa.array(np.full(rows, part.as_py() == 2)), *sums], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    id_type = docs.schema[key].dataType.simpleString()
+    scored = _with_answers(blocks, answers, "n").mapInArrow(run, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(mix.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
