@@ -28,7 +28,7 @@ from replyscope.llm.storage import stored
 
 #: Bytes of text in a block, and bytes of text for each range of hashes.
 BLOCK_BYTES = 4 << 20
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 16 << 20
 _END = np.uint64(0x656E64 << 8)
 _PAIR = np.uint64(1)
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -118,19 +118,47 @@ def keys_of(texts: pa.Array) -> Keys:
     return Keys(key, count, at[:n], at[n:], at[before], tokens.row)
 
 
+def pack_bytes(data: np.ndarray) -> bytes:
+    """Compressed bytes after their length."""
+    return len(data).to_bytes(8, "little") + (pa.compress(data, codec="zstd", asbytes=True) if len(data) else b"")
+
+
+def unpack_bytes(packed: pa.BinaryScalar) -> np.ndarray:
+    packed = packed.as_buffer()
+    size = int.from_bytes(packed[:8], "little")
+    return np.frombuffer(pa.decompress(packed[8:], size, codec="zstd") if size else b"", np.uint8)
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones and so on, as the high ones are mostly zero."""
+    return pack_bytes(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).ravel())
+
+
+def unpack_numbers(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(unpack_bytes(packed).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _texts(length: pa.BinaryScalar, data: pa.BinaryScalar) -> pa.Array:
+    """The texts of a block."""
+    offsets = np.r_[0, np.cumsum(unpack_numbers(length))]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(unpack_bytes(data)))
+
+
 def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 def gather_blocks(texts: DataFrame) -> DataFrame:
-    """``block, part, ids, texts, size``: texts of one part in blocks of bounded size. A longer text has its own. Input: ``id, text, part``."""
+    """``block, part, ids, length, data, size``: texts of one part in compressed blocks of bounded size. A longer text has its own. Input: ``id, text, part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(part: int) -> pa.RecordBatch:
             rows, size = pa.Table.from_batches(held[part]).combine_chunks(), sizes[part]
             held[part], sizes[part] = [], 0
-            lists = [_lists([0, len(rows)], pa.concat_arrays(rows.column(c).chunks)) for c in ("id", "text")]
-            return pa.record_batch([pa.array([part], pa.int32()), *lists, pa.array([size])], ["part", "ids", "texts", "size"])
+            data, offsets = text_bytes(pa.concat_arrays(rows.column("text").chunks))
+            packed = (pa.array([x], pa.binary()) for x in (pack_numbers(np.diff(offsets)), pack_bytes(data)))
+            ids = _lists([0, len(rows)], pa.concat_arrays(rows.column("id").chunks))
+            return pa.record_batch([pa.array([part], pa.int32()), ids, *packed, pa.array([size])], ["part", "ids", "length", "data", "size"])
 
         held, sizes = {0: [], 1: [], 2: []}, {0: 0, 1: 0, 2: 0}
         for batch in batches:
@@ -146,27 +174,29 @@ def gather_blocks(texts: DataFrame) -> DataFrame:
         yield from (block(part) for part in held if held[part])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    blocks = texts.select("id", "text", "part").mapInArrow(run, f"part int, ids array<{id_type}>, texts array<string>, size long")
+    blocks = texts.select("id", "text", "part").mapInArrow(run, f"part int, ids array<{id_type}>, length binary, data binary, size long")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def ask_counts(blocks: DataFrame, ranges: int) -> DataFrame:
-    """``range, block, part, keys, counts``: a block's keys and how often it has each, by ranges of hashes (a power of two)."""
+    """``range, block, part, keys, counts``: the steps between a block's keys and how often it has each, by ranges of hashes (a power of two)."""
     shift = np.uint64(64 - (ranges.bit_length() - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, part, texts in zip(batch.column(0), batch.column(1), batch.column(2)):
-                keys = keys_of(texts.values)
+            for block, part, length, data in zip(*batch.columns):
+                keys = keys_of(_texts(length, data))
                 place = (keys.key >> shift).astype(np.int64)
                 start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-                ends, n = np.r_[start, len(place)], len(start)
+                n, steps = len(start), np.diff(keys.key, prepend=np.uint64(0)).view(np.int64)
+                steps[start] = keys.key[start].view(np.int64)
+                cells = ([pack_numbers(x) for x in np.split(values, start[1:])] for values in (steps, keys.count))
                 yield pa.record_batch(
-                    [pa.array(place[start]), pa.array(np.full(n, block.as_py())), pa.array(np.full(n, part.as_py(), np.int32)), _lists(ends, keys.key.view(np.int64)), _lists(ends, keys.count.astype(np.int32))],
+                    [pa.array(place[start]), pa.array(np.full(n, block.as_py())), pa.array(np.full(n, part.as_py(), np.int32)), *(pa.array(x, pa.binary()) for x in cells)],
                     ["range", "block", "part", "keys", "counts"],
                 )
 
-    return blocks.select("block", "part", "texts").mapInArrow(run, "range long, block long, part int, keys array<long>, counts array<int>")
+    return blocks.select("block", "part", "length", "data").mapInArrow(run, "range long, block long, part int, keys binary, counts binary")
 
 
 def _levels(values: np.ndarray) -> np.ndarray:
@@ -185,28 +215,34 @@ def answer_counts(asked: DataFrame) -> DataFrame:
     """
 
     def run(table: pa.Table) -> pa.Table:
-        keys, counts = (pc.list_flatten(table.column(c)).to_numpy() for c in ("keys", "counts"))
-        length = pc.list_value_length(table.column("keys")).to_numpy()
-        part = np.repeat(table.column("part").to_numpy(), length)
+        keys = [np.cumsum(unpack_numbers(x)) for x in table.column("keys")]
+        counts = np.concatenate([unpack_numbers(x) for x in table.column("counts")])
+        ends = np.cumsum([len(x) for x in keys])
+        part, keys = np.repeat(table.column("part").to_numpy(), np.diff(ends, prepend=0)), np.concatenate(keys)
         key, at = np.unique(keys, return_inverse=True)
         kept, held = (np.bincount(at, counts * (part == k), len(key)).astype(np.int64) for k in (0, 1))
         n, word = kept + held, key & 1 == 0
         level, of = np.unique(_levels(kept[word]), return_inverse=True)
         totals = [(n[word] > 0).sum(), kept[word].sum(), n[word].sum()]
-        ends, once = np.r_[0, np.cumsum(length)], np.arange(len(table)) == 0
+        once = np.arange(len(table)) == 0
         upto = np.r_[0, np.full(len(table), len(level))]
-        lists = {"kept": _lists(ends, kept[at]), "n": _lists(ends, n[at]), "levels": _lists(upto, level), "level_held": _lists(upto, np.bincount(of, held[word], len(level)).astype(float))}
+        found = {name: pa.array([pack_numbers(x) for x in np.split(values[at], ends[:-1])], pa.binary()) for name, values in (("kept", kept), ("n", n))}
+        lists = {"levels": _lists(upto, level), "level_held": _lists(upto, np.bincount(of, held[word], len(level)).astype(float))}
         sums = {name: pa.array(np.where(once, x, 0).astype(np.int64)) for name, x in zip(("kinds", "kept_tokens", "tokens"), totals)}
-        return pa.table({**{c: table.column(c) for c in ("block", "part", "range")}, **lists, **sums})
+        return pa.table({**{c: table.column(c) for c in ("block", "part", "range")}, **found, **lists, **sums})
 
-    schema = "block long, part int, range long, kept array<long>, n array<long>, levels array<long>, level_held array<double>, kinds long, kept_tokens long, tokens long"
+    schema = "block long, part int, range long, kept binary, n binary, levels array<long>, level_held array<double>, kinds long, kept_tokens long, tokens long"
     return asked.groupBy("range").applyInArrow(run, schema)
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, count: str) -> DataFrame:
-    """Blocks with the counts of all their keys, in order."""
+    """Blocks with the counts of all their keys, as lists in order."""
     found = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", F.col(count).alias("n")))).alias("found"))
-    return blocks.join(found.select("block", F.flatten("found.n").alias("n")), "block").select("ids", "part", "texts", "n")
+    return blocks.join(found.select("block", F.col("found.n").alias("n")), "block").select("ids", "part", "length", "data", "n")
+
+
+def _counted(length: pa.BinaryScalar, data: pa.BinaryScalar, n: pa.ListScalar) -> tuple[Keys, np.ndarray]:
+    return keys_of(_texts(length, data)), np.concatenate([unpack_numbers(x) for x in n.values])
 
 
 def learn_mix(blocks: DataFrame, answers: DataFrame) -> Mix:
@@ -220,8 +256,8 @@ def learn_mix(blocks: DataFrame, answers: DataFrame) -> Mix:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts, n in zip(batch.column(2), batch.column(3)):
-                keys, n = keys_of(texts.values), n.values.to_numpy()
+            for block in zip(*batch.columns[2:]):
+                keys, n = _counted(*block)
                 context = n[keys.before]
                 level = _levels(n[keys.pair] / np.maximum(context, 1) / first.alone(n[keys.word]))
                 cell, held = np.unique(np.column_stack([bits(context), level]), axis=0, return_counts=True)
@@ -254,8 +290,8 @@ def score_texts(docs: DataFrame, part: Column, key: str = "doc_id", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, part, texts, n in zip(*batch.columns):
-                keys, n, rows = keys_of(texts.values), n.values.to_numpy(), len(texts)
+            for ids, part, *block in zip(*batch.columns):
+                (keys, n), rows = _counted(*block), len(ids)
                 word = n[keys.word]
                 score = np.log10(mix.follow(n[keys.pair], n[keys.before], word))
                 sums = [np.bincount(keys.row, x, rows) for x in (None, word > 0, np.log10((word + 1) / smoothed), score)]
