@@ -27,7 +27,7 @@ from replyscope.llm.arrays import mix as mix_bits
 from replyscope.llm.storage import stored
 
 #: Bytes of text in a block, and bytes of text for each range of hashes.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 RANGE_BYTES = 16 << 20
 _END = np.uint64(0x656E64 << 8)
 _PAIR = np.uint64(1)
@@ -182,19 +182,19 @@ def ask_counts(blocks: DataFrame, ranges: int) -> DataFrame:
     """``range, block, part, keys, counts``: the steps between a block's keys and how often it has each, by ranges of hashes (a power of two)."""
     shift = np.uint64(64 - (ranges.bit_length() - 1))
 
+    def ask(block: int, part: int, length: pa.BinaryScalar, data: pa.BinaryScalar) -> pa.RecordBatch:
+        key, count = keys_of(_texts(length, data))[:2]
+        place = (key >> shift).astype(np.int64)
+        start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+        n, steps = len(start), np.diff(key, prepend=np.uint64(0)).view(np.int64)
+        steps[start] = key[start].view(np.int64)
+        cells = (pa.array([pack_numbers(x) for x in np.split(values, start[1:])], pa.binary()) for values in (steps, count))
+        return pa.record_batch([pa.array(place[start]), pa.array(np.full(n, block)), pa.array(np.full(n, part, np.int32)), *cells], ["range", "block", "part", "keys", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, part, length, data in zip(*batch.columns):
-                keys = keys_of(_texts(length, data))
-                place = (keys.key >> shift).astype(np.int64)
-                start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-                n, steps = len(start), np.diff(keys.key, prepend=np.uint64(0)).view(np.int64)
-                steps[start] = keys.key[start].view(np.int64)
-                cells = ([pack_numbers(x) for x in np.split(values, start[1:])] for values in (steps, keys.count))
-                yield pa.record_batch(
-                    [pa.array(place[start]), pa.array(np.full(n, block.as_py())), pa.array(np.full(n, part.as_py(), np.int32)), *(pa.array(x, pa.binary()) for x in cells)],
-                    ["range", "block", "part", "keys", "counts"],
-                )
+            for block, part, *texts in zip(*batch.columns):
+                yield ask(block.as_py(), part.as_py(), *texts)
 
     return blocks.select("block", "part", "length", "data").mapInArrow(run, "range long, block long, part int, keys binary, counts binary")
 
@@ -261,6 +261,7 @@ def learn_mix(blocks: DataFrame, answers: DataFrame) -> Mix:
                 context = n[keys.before]
                 level = _levels(n[keys.pair] / np.maximum(context, 1) / first.alone(n[keys.word]))
                 cell, held = np.unique(np.column_stack([bits(context), level]), axis=0, return_counts=True)
+                del keys, n, context, level
                 yield pa.record_batch([pa.array(cell[:, 0]), pa.array(cell[:, 1]), pa.array(held)], ["bucket", "level", "held"])
 
     held_out = _with_answers(blocks.where("part = 1"), answers.where("part = 1"), "kept")
@@ -296,6 +297,7 @@ def score_texts(docs: DataFrame, part: Column, key: str = "doc_id", text: str =
                 score = np.log10(mix.follow(n[keys.pair], n[keys.before], word))
                 sums = [np.bincount(keys.row, x, rows) for x in (None, word > 0, np.log10((word + 1) / smoothed), score)]
                 sums = [pa.array(x.astype(kind)) for x, kind in zip(sums, (np.int64, np.int64, float, float))]
+                del keys, n, word, score
                 yield pa.record_batch([ids.values, pa.array(np.full(rows, part.as_py() == 2)), *sums], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     id_type = docs.schema[key].dataType.simpleString()
