@@ -16,7 +16,7 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,12 @@ _SPACE = "▁"
 _SEGMENT = 1_000_000
 _MOST_WORDS = 340_000
 #: A word begins with a space that follows no other white space.
-_LONG_SPACE = re.compile(r"\s ")
-_WORDS = re.compile(r" [^ ]*(?:(?<!\S) [^ ]*)*")
+_WORD = r"[^ ]*(?:(?<!\S) [^ ]*)*"
+_WORDS = re.compile(f" {_WORD}")
+_LETTERS, _SIGNS = "0-9A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+#: Words cut between Latin letters or digits and signs or a line's end. What doesn't fit stays whole up to the next word.
+_PARTS = re.compile(rf"[ ']?[{_LETTERS}]++(?=[ \n'{_SIGNS}]|\Z)|(?: ?[{_SIGNS}]++\n?|\n)(?=[{_LETTERS}])| ?[{_SIGNS}]++(?= |\Z)|.{_WORD}", re.DOTALL)
+_ACROSS = re.compile(rf"[{_LETTERS}][\n'{_SIGNS}]|[\n'{_SIGNS}][{_LETTERS}]|\n")
 _CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 
 
@@ -91,12 +95,18 @@ def _piece_entries(model) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
 
 
-#: The groups of a word: written out, the links as bytes, and the number of tokens on either side.
+def _parts(model) -> re.Pattern:
+    """How words are cut into parts that share no token. If the model has pieces of both letters or digits and signs, or with a line's end, words stay whole."""
+    pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
+    return _WORDS if any(map(_ACROSS.search, pieces)) else _PARTS
+
+
+#: The groups of a part of a word: written out, the links as bytes, and the number of tokens on either side.
 Aligned = tuple[bytes, bytes, int, int]
 
 
 class Aligner:
-    """Groups the tokens of words. Neither tokenizer has tokens that cross the start of a word, so a word's groups are always the same."""
+    """Groups the tokens of words, or of their parts. Neither tokenizer has tokens that cross from one to the next, so a part's groups are always the same."""
 
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
@@ -105,35 +115,50 @@ class Aligner:
         self.a_bytes, self.b_bytes = _byte_entries(self.a), _piece_entries(self.b)
         if len({*filter(lambda token: len(token) == 1, self.a_bytes)}) < 256:
             raise ValueError(f"a vocabulary without all bytes: {byte_file}")  # with them, no text loses any
+        self.sizes = [np.array([*map(len, table)], np.int64) for table in (self.a_bytes, self.b_bytes)]
         self.pairs = linkable_pairs(self.a_bytes, self.b_bytes)
         self.written = [f"{i}{sign}".encode() for sign in ",|;" for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.split = _parts(self.b).findall
         self.table: dict[str, Aligned | None] = {}
 
-    def align(self, words: set[str]) -> None:
-        """Make sure that the table has these words, each without its first space. One that the model doesn't give back has no groups. A full table is emptied."""
-        if len(self.table) + len(words) > _MOST_WORDS:
-            self.table.clear()
-        new = list(words.difference(self.table))
+    def align(self, parts: set[str]) -> None:
+        """Make sure that the table has these parts. One that the model doesn't give back has no groups. A full table keeps only these."""
+        if len(self.table) + len(parts) > _MOST_WORDS:
+            self.table = {w: self.table[w] for w in parts if w in self.table}
+        new = list(parts.difference(self.table))
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            a = [found.ids for found in self.a.encode_batch_fast([" " + w for w in some], add_special_tokens=False)]
-            b = self.b.encode(some, num_threads=1)  # the model adds the space itself, but not to an empty text
-            b = [ids or [self.b.piece_to_id(_SPACE)] for ids in b]
-            same = [b"".join(map(self.b_bytes.__getitem__, ids)) == b" " + w.encode() for w, ids in zip(some, b)]
+            b = self._pieces(some)
+            same = [b"".join(map(self.b_bytes.__getitem__, ids)) == w.encode() for w, ids in zip(some, b)]
             self.table.update((w, None) for w, s in zip(some, same) if not s)
-            self._group(*([x for x, s in zip(column, same) if s] for column in (some, a, b)))
-
-    def _group(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> None:
-        """Align the tokens of many words, laid end to end."""
-        n_a, n_b = [*map(len, a)], [*map(len, b)]
+            self._group(*([x for x, s in zip(column, same) if s] for column in (some, b)))
+
+    def _pieces(self, parts: list[str]) -> list[list[int]]:
+        """The model's ids of each part. It adds a space itself, but not to an empty text. A line's end keeps that space from parts without one."""
+        before = len(self.b.encode("\n"))
+        found = self.b.encode([w[1:] if w[0] == " " else "\n" + w for w in parts], num_threads=1)
+        return [(ids or [self.b.piece_to_id(_SPACE)]) if w[0] == " " else ids[before:] for w, ids in zip(parts, found)]
+
+    def _group(self, parts: list[str], b: list[list[int]]) -> None:
+        """Align the tokens of many parts, laid end to end."""
+        n_b = [*map(len, b)]
+        # The byte-level tokenizer is faster on a few words at once.
+        plain = [w[0] == " " and w[-1].isalpha() for w in parts]
+        order = sorted(range(len(parts)), key=plain.__getitem__)
+        parts, b, n_b = ([column[i] for i in order] for column in (parts, b, n_b))
+        single = len(parts) - sum(plain)
+        texts = parts[:single] + ["".join(parts[i : i + 16]) for i in range(single, len(parts), 16)]
+        a = [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
-        ends_a, ends_b = (list(accumulate(map(len, map(table.__getitem__, ids.tolist())))) for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        ends_a, ends_b = (np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b)))
+        last_b = np.cumsum(n_b) - 1
+        last_a = np.searchsorted(ends_a, ends_b[last_b])
         if len(a) <= len(b):
-            in_a, in_b = common_ends(ends_a, ends_b)
+            in_a, in_b = common_ends(ends_a.tolist(), ends_b.tolist())
         else:
-            in_b, in_a = common_ends(ends_b, ends_a)
+            in_b, in_a = common_ends(ends_b.tolist(), ends_a.tolist())
         in_a, in_b = np.array(in_a, np.int64), np.array(in_b, np.int64)
-        links = np.searchsorted(self.pairs, a[in_a] * len(self.b_bytes) + b[in_b]).astype(np.int32)
+        links = np.searchsorted(self.pairs, a[in_a] * len(self.b_bytes) + b[in_b]).astype(np.int32).tobytes()
         # A group's tokens on one side are those since the last common end. Its a tokens come after all b tokens of earlier groups.
         many_a, many_b = np.diff(in_a, prepend=-1), np.diff(in_b, prepend=-1)
         at_a = np.arange(len(a)) + np.repeat(in_b + 1 - many_b, many_a)
@@ -143,21 +168,13 @@ class Aligner:
         out[at_a[in_a]] += len(self.written) // 3
         out[at_b[in_b]] += len(self.written) // 3 * 2
         written = [*map(self.written.__getitem__, out.tolist())]
-        ends = np.cumsum(n_a)
-        last = np.searchsorted(in_a, ends - 1) + 1
+        upto_link = (np.searchsorted(in_a, last_a) + 1) * 4
         first_token, first_link = 0, 0
-        for word, x, y, upto in zip(words, n_a, n_b, last.tolist()):
-            self.table[word] = b"".join(written[first_token : first_token + x + y]), links[first_link:upto].tobytes(), x, y
+        for part, x, y, upto in zip(parts, np.diff(last_a, prepend=-1).tolist(), n_b, upto_link.tolist()):
+            self.table[part] = b"".join(written[first_token : first_token + x + y]), links[first_link:upto], x, y
             first_token, first_link = first_token + x + y, upto
 
 
-def _words(segment: str) -> list[str]:
-    """The words of a text that begins with a space, each without its first space."""
-    if _LONG_SPACE.search(segment):
-        return [w[1:] for w in _WORDS.findall(segment)]
-    return segment[1:].split(" ")
-
-
 def _segments(text: str) -> Iterator[str]:
     """A text in pieces of bounded size, cut where a space follows a word. No token of either kind crosses such a place."""
     at = 0
@@ -214,7 +231,7 @@ def align_texts(aligner: Aligner, texts: Iterable[str]) -> list[tuple[int, int,
     for text in texts:
         found.append(Progress())
         for segment in _segments(" " + text) if text else ():
-            waiting.append((found[-1], _words(segment)))
+            waiting.append((found[-1], aligner.split(segment)))
             size += len(segment)
             if size > _SEGMENT:
                 settle()

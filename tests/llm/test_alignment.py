@@ -87,6 +87,28 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     assert whole == alignment.align_texts(aligner, texts)
 
 
+def test_words_with_other_signs_are_not_aligned_again(monkeypatch):
+    aligner = alignment._aligner(BYTE_TOKENIZER, PIECE_TOKENIZER)
+    monkeypatch.setattr(aligner, "table", {})
+    plain = words(300, 3)
+    alignment.align_texts(aligner, [plain])
+    known = len(aligner.table)
+    alignment.align_texts(aligner, [plain.replace(" ", sign + " ") for sign in (",", ".", "!", ";")])
+    assert len(aligner.table) <= known + 5
+
+
+def test_parts_of_words_give_the_same_as_whole_words(monkeypatch):
+    r = random.Random(12)
+    bits = [" ", " ", "  ", "\n", "\n\n", "\t", "'", "'s", "don", "The", "été", ".", ",", "--", "(", ")", "²", "3", "\xa0", "▁", "ß", "слово", "日本", "e\u0301", "\0"]
+    texts = ["".join(r.choice(bits) for _ in range(r.randrange(1, 25))) for _ in range(2000)]
+    aligner = alignment._aligner(BYTE_TOKENIZER, PIECE_TOKENIZER)
+    parts = alignment.align_texts(aligner, texts)
+    assert [(a, b, len(links) // 4, digest) for a, b, links, digest in parts] == [(row[1], row[2], row[3], row[6]) for row in expected(texts)]
+    monkeypatch.setattr(aligner, "table", {})
+    monkeypatch.setattr(aligner, "split", alignment._WORDS.findall)
+    assert parts == alignment.align_texts(aligner, texts)
+
+
 def test_galloping_finds_all_common_values():
     r = random.Random(6)
     for _ in range(2000):
